@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of a symbol: white space (ASCII and Unicode
-# separators) and the zero-width characters U+200B, U+200C, U+200D, U+2060, U+FEFF.
-_EDGE = r"[\s\p{Z}\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
-_EDGE_PATTERN = rf"^{_EDGE}+|{_EDGE}+$"
+# Characters stripped from both ends of a symbol: ASCII white space, Unicode separators
+# and the zero-width characters U+200B, U+200C, U+200D, U+2060, U+FEFF. Written so the
+# same pattern means the same in Java and RE2 (DuckDB) regular expressions.
+_EDGE = r"[ \t\n\x0B\f\r\p{Z}\x{200B}\x{200C}\x{200D}\x{2060}\x{FEFF}]"
+EDGE_PATTERN = rf"^{_EDGE}+|{_EDGE}+$"
+_EDGE_PATTERN = EDGE_PATTERN
 
 
 def normalize_symbol(col: Column | str) -> Column:
@@ -21,6 +23,11 @@ def normalize_symbol(col: Column | str) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
+def normalize_symbol_sql(expr: str) -> str:
+    """DuckDB SQL of :func:`normalize_symbol` for reference queries."""
+    return f"NULLIF(upper(regexp_replace({expr}, '{EDGE_PATTERN}', '', 'g')), '')"
+
+
 def distinct_symbols(df: DataFrame, col: str = "symbol") -> DataFrame:
     """Distinct normalised symbols of a symbol list, NULL and blank dropped."""
     return (df.select(normalize_symbol(col).alias("symbol"))

@@ -97,17 +97,26 @@ def generate_advice(prompts: DataFrame,
 
 def route_advice(decisions: DataFrame,
                  generator: Callable[[str], str] | None = None) -> DataFrame:
-    """Per symbol: route, advice and advice_source; PASS is advised, the rest reviewed.
+    """``decisions`` plus route, advice and advice_source; PASS is advised, the rest reviewed.
 
-    The two routes are disjoint and meet again in one frame (a union by name).
+    With the built-in template both routes are column expressions over the same rows,
+    so nothing upstream (forests included) is evaluated twice. With a caller's
+    generator the rows are checkpointed first, the PASS route goes through the
+    generator, and the two disjoint routes meet again in a union by name.
     """
-    advised = generate_advice(advice_prompts(decisions), generator).select(
+    passed = F.col("compliance_status").eqNullSafe(F.lit("PASS"))
+    route = rules.route("compliance_status")
+    if generator is None:
+        return decisions.withColumns({
+            "route": route,
+            "advice": F.when(passed, template_advice(F.col("symbol"), F.col("signal")))
+                       .otherwise(F.lit(rules.REVIEW_ADVICE)),
+            "advice_source": F.when(passed, F.lit("template")).otherwise(F.lit("review")),
+        })
+    rows = decisions.checkpoint()
+    generated = generate_advice(advice_prompts(rows), generator).select(
         "symbol", "advice", "advice_source")
-    advised = advised.join(decisions.select("symbol", "compliance_status"), "symbol")
-    reviewed = decisions.where(~F.col("compliance_status").eqNullSafe(F.lit("PASS"))).select(
-        "symbol", "compliance_status", F.lit(rules.REVIEW_ADVICE).alias("advice"),
-        F.lit("review").alias("advice_source"))
-    both = advised.unionByName(reviewed)
-    return both.select("symbol", "compliance_status",
-                       rules.route("compliance_status").alias("route"), "advice",
-                       "advice_source")
+    advised = rows.where(passed).join(generated, "symbol", "left")
+    reviewed = rows.where(~passed).withColumns({
+        "advice": F.lit(rules.REVIEW_ADVICE), "advice_source": F.lit("review")})
+    return advised.unionByName(reviewed).withColumn("route", route)

@@ -137,3 +137,79 @@ def resample(bars: DataFrame, interval: str = "1d") -> DataFrame:
                  F.max_by("close", "bar_date").alias("close"),
                  F.sum("volume").alias("volume"),
                  F.count(F.lit(1)).cast("int").alias("bars")))
+
+
+# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table ------------------------
+
+def curated_bars_sql(as_of=DEFAULT_AS_OF) -> str:
+    """SELECT of the curated bars as of a date, for use as a CTE body."""
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    return f"""
+    SELECT symbol, bar_date,
+           CASE WHEN isnan(open) THEN NULL ELSE open END AS open,
+           CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+           CASE WHEN isnan(low) THEN NULL ELSE low END AS low,
+           close, volume, received_at, feed
+    FROM (
+      SELECT *, row_number() OVER (
+               PARTITION BY symbol, bar_date
+               ORDER BY received_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+                        high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+                        feed DESC NULLS LAST) AS version
+      FROM (SELECT {normalize_symbol_sql('symbol')} AS symbol, bar_date, open, high, low,
+                   close, volume, received_at, feed
+            FROM daily_bars WHERE bar_date <= DATE '{as_of}') raw
+    ) v
+    WHERE version = 1 AND close IS NOT NULL AND NOT isnan(close) AND close > 0"""
+
+
+CURATED_BARS_SQL = f"SELECT * FROM ({curated_bars_sql()}) curated"
+
+CURATED_BARS_ALL_DATES_SQL = f"SELECT * FROM ({curated_bars_sql('9999-12-31')}) curated"
+
+COMPLETE_BARS_SQL = f"""
+SELECT symbol, bar_date, open, high, low, close, volume FROM ({curated_bars_sql()}) c
+WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND volume IS NOT NULL"""
+
+LOOKBACK_BARS_ONE_YEAR_SQL = f"""
+SELECT symbol, bar_date, open, high, low, close, volume FROM ({curated_bars_sql()}) c
+WHERE bar_date > DATE '{DEFAULT_AS_OF}' - INTERVAL 12 MONTH"""
+
+MARKET_SNAPSHOT_SQL = f"""
+SELECT symbol, bar_date, close AS last_close, open, high, low, volume FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) AS r
+  FROM ({curated_bars_sql()}) c) x
+WHERE r = 1"""
+
+WEEKLY_BARS_SQL = f"""
+SELECT symbol, CAST(date_trunc('week', bar_date) AS DATE) AS bucket_start,
+       arg_min_null(open, bar_date) AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, bar_date) AS close, sum(volume) AS volume,
+       CAST(count(*) AS INTEGER) AS bars
+FROM ({curated_bars_sql()}) c GROUP BY 1, 2"""
+
+
+def _quarantine_sql(as_of=DEFAULT_AS_OF) -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    return f"""
+SELECT symbol, bar_date, open, high, low, close, volume, received_at, feed, reason FROM (
+  SELECT *, CASE WHEN bar_date > DATE '{as_of}' THEN 'future'
+                 WHEN received_at < latest_at THEN 'superseded'
+                 WHEN newest_bad THEN 'bad_close'
+                 WHEN version > 1 THEN 'repeat' END AS reason
+  FROM (
+    SELECT *, bool_or(version = 1 AND (close IS NULL OR isnan(close) OR close <= 0))
+                OVER (PARTITION BY symbol, bar_date) AS newest_bad
+    FROM (
+      SELECT *, row_number() OVER (
+               PARTITION BY symbol, bar_date
+               ORDER BY received_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
+                        high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
+                        feed DESC NULLS LAST) AS version,
+             max(received_at) OVER (PARTITION BY symbol, bar_date) AS latest_at
+      FROM (SELECT {normalize_symbol_sql('symbol')} AS symbol, bar_date, open, high, low,
+                   close, volume, received_at, feed FROM daily_bars) raw) v) w) x
+WHERE reason IS NOT NULL"""
+
+
+BARS_QUARANTINE_SQL = _quarantine_sql()

@@ -5,11 +5,14 @@ with Gini splits, trying a random subset of ``max_features`` non-constant featur
 each node and growing until leaves are pure or cannot be split. A tree's class
 probabilities are the weighted class shares of the leaf; the forest averages them.
 
+All trees grow together, one depth level at a time: the split search for every open
+node of every tree is a handful of array operations over (node, sample) slots sorted
+by node and feature value, so the cost is a few NumPy calls per level instead of
+several per node.
+
 Classes are fixed to (-1, 0, 1), so a class missing from the training rows simply
 gets probability 0. Randomness comes from ``(seed, crc32(symbol))``, so a symbol's
-forest does not depend on how rows were partitioned or ordered (callers sort rows).
-
-This module is plain NumPy; ``tickerscope.operators.model`` runs it per symbol on Spark.
+forest does not depend on how rows were partitioned (callers sort rows by date).
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from dataclasses import dataclass
 import numpy as np
 
 CLASSES = np.array([-1, 0, 1])
-# Features closer than this are treated as equal when looking for split points.
+K = len(CLASSES)
+# Feature values closer than this are treated as equal when looking for split points.
 FEATURE_EPS = 1e-7
 
 
@@ -42,74 +46,166 @@ def class_index(labels: np.ndarray) -> np.ndarray:
     return np.asarray(labels, dtype=np.int64) + 1
 
 
-def grow_tree(X: np.ndarray, y: np.ndarray, rng: np.random.Generator,
-              max_features: int = 2) -> Tree:
-    """One fully grown Gini tree on a bootstrap sample of (X, y); y holds class indices."""
+def _segment_starts(sorted_keys: np.ndarray) -> np.ndarray:
+    """Start index of each run of equal keys in a sorted array."""
+    if len(sorted_keys) == 0:
+        return np.zeros(0, dtype=np.int64)
+    return np.flatnonzero(np.r_[True, sorted_keys[1:] != sorted_keys[:-1]])
+
+
+def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Generator,
+                max_features: int = 2) -> list[Tree]:
+    """Grows ``n_trees`` fully grown Gini trees on bootstrap samples of (X, y).
+
+    y holds class indices 0..2. Returns one :class:`Tree` per tree.
+    """
+    X = np.asarray(X, dtype="float64")
     n, n_features = X.shape
-    draws = np.bincount(rng.integers(0, n, n), minlength=n).astype("float64")
-    weighted = np.zeros((n, len(CLASSES)))
-    weighted[np.arange(n), y] = draws
-    feature, threshold, left, right, value = [], [], [], [], []
-
-    def new_node() -> int:
-        feature.append(-1)
-        threshold.append(0.0)
-        left.append(-1)
-        right.append(-1)
-        value.append(None)
-        return len(feature) - 1
-
-    stack = [(new_node(), np.nonzero(draws)[0])]
-    while stack:
-        node, ids = stack.pop()
-        w = weighted[ids]
-        counts = w.sum(axis=0)
-        value[node] = counts / counts.sum()
-        if len(ids) < 2 or np.count_nonzero(counts) <= 1:
-            continue
-        best = None
-        tried = 0
-        for f in rng.permutation(n_features):
-            x = X[ids, f]
-            order = np.argsort(x, kind="stable")
-            xs = x[order]
-            if xs[-1] <= xs[0] + FEATURE_EPS:
-                continue
-            tried += 1
-            cum = np.cumsum(w[order], axis=0)
-            left_c = cum[:-1]
-            right_c = cum[-1] - left_c
-            # Maximising sum(n_k^2)/n over both children minimises weighted Gini.
-            score = ((left_c ** 2).sum(axis=1) / left_c.sum(axis=1)
-                     + (right_c ** 2).sum(axis=1) / right_c.sum(axis=1))
-            score = np.where(xs[1:] > xs[:-1] + FEATURE_EPS, score, -np.inf)
-            p = int(np.argmax(score))
-            if best is None or score[p] > best[0]:
-                thr = (xs[p] + xs[p + 1]) / 2.0
-                if thr >= xs[p + 1]:
-                    thr = xs[p]
-                best = (score[p], f, thr, ids[order[:p + 1]], ids[order[p + 1:]])
-            if tried >= max_features:
-                break
-        if best is None:
-            continue
-        _, f, thr, left_ids, right_ids = best
-        feature[node], threshold[node] = int(f), float(thr)
-        lnode, rnode = new_node(), new_node()
-        left[node], right[node] = lnode, rnode
-        stack.append((rnode, right_ids))
-        stack.append((lnode, left_ids))
-    return Tree(np.array(feature, dtype=np.int32), np.array(threshold, dtype="float64"),
-                np.array(left, dtype=np.int32), np.array(right, dtype=np.int32),
-                np.vstack(value))
+    max_features = min(max_features, n_features)
+    draws = np.stack([np.bincount(rng.integers(0, n, n), minlength=n) for _ in range(n_trees)])
+    slot_tree, slot_sample = np.nonzero(draws)
+    slot_w = draws[slot_tree, slot_sample].astype("float64")
+    slot_onehot = np.zeros((len(slot_w), K))
+    slot_onehot[np.arange(len(slot_w)), y[slot_sample]] = slot_w
+
+    # Node table, grown level by level; root of tree t is node t.
+    node_tree = [np.arange(n_trees)]
+    feature = [np.full(n_trees, -1, dtype=np.int64)]
+    threshold = [np.zeros(n_trees)]
+    left = [np.full(n_trees, -1, dtype=np.int64)]
+    right = [np.full(n_trees, -1, dtype=np.int64)]
+    values = []
+    n_nodes = n_trees
+    slot_node = slot_tree.copy()
+    level_nodes = np.arange(n_trees)
+    level_offset = 0
+    open_slots = np.ones(len(slot_w), dtype=bool)
+
+    while len(level_nodes):
+        m = len(level_nodes)
+        s_idx = np.flatnonzero(open_slots)
+        local = slot_node[s_idx] - level_offset           # 0..m-1
+        onehot = slot_onehot[s_idx]
+        counts = np.stack([np.bincount(local, weights=onehot[:, k], minlength=m)
+                           for k in range(K)], axis=1)
+        values.append(counts / counts.sum(axis=1, keepdims=True))
+        n_samples = np.bincount(local, minlength=m)
+        splittable = (n_samples >= 2) & (np.count_nonzero(counts, axis=1) > 1)
+
+        xs_all = X[slot_sample[s_idx]]                    # (slots, F)
+        best_score = np.full((m, n_features), -np.inf)
+        best_thr = np.zeros((m, n_features))
+        lo = np.full((m, n_features), np.inf)
+        hi = np.full((m, n_features), -np.inf)
+        for f in range(n_features):
+            xf = xs_all[:, f]
+            order = np.lexsort((xf, local))
+            node_s = local[order]
+            x_s = xf[order]
+            cum = np.cumsum(onehot[order], axis=0)
+            starts = _segment_starts(node_s)
+            seg_node = node_s[starts]
+            ends = np.r_[starts[1:], len(node_s)] - 1
+            lo[seg_node, f] = x_s[starts]
+            hi[seg_node, f] = x_s[ends]
+            base = np.zeros((m, K))
+            base[seg_node] = np.where(starts[:, None] > 0, cum[starts - 1], 0.0)
+            total = np.zeros((m, K))
+            total[seg_node] = cum[ends] - base[seg_node]
+            left_c = cum - base[node_s]
+            right_c = total[node_s] - left_c
+            nl = left_c.sum(axis=1)
+            nr = right_c.sum(axis=1)
+            same_next = np.r_[node_s[1:] == node_s[:-1], False]
+            gap = np.r_[x_s[1:] > x_s[:-1] + FEATURE_EPS, False]
+            valid = same_next & gap
+            with np.errstate(divide="ignore", invalid="ignore"):
+                score = (left_c ** 2).sum(axis=1) / nl + (right_c ** 2).sum(axis=1) / nr
+            score = np.where(valid, score, -np.inf)
+            # Best position per node: highest score, first position among ties.
+            pick = np.lexsort((np.arange(len(score)), -score, node_s))
+            firsts = pick[_segment_starts(node_s[pick])]
+            nodes_f = node_s[firsts]
+            best_score[nodes_f, f] = score[firsts]
+            p = firsts
+            nxt = np.minimum(p + 1, len(x_s) - 1)
+            thr = (x_s[p] + x_s[nxt]) / 2.0
+            thr = np.where(thr >= x_s[nxt], x_s[p], thr)
+            best_thr[nodes_f, f] = thr
+
+        # Features tried per node: a random order, keeping the first max_features that
+        # are not constant in the node.
+        perm = np.argsort(rng.random((m, n_features)), axis=1)
+        nonconst = (hi > lo + FEATURE_EPS)[np.arange(m)[:, None], perm]
+        tried = nonconst & (np.cumsum(nonconst, axis=1) <= max_features)
+        scores_perm = np.where(tried, best_score[np.arange(m)[:, None], perm], -np.inf)
+        choice = np.argmax(scores_perm, axis=1)
+        chosen_f = perm[np.arange(m), choice]
+        chosen_score = scores_perm[np.arange(m), choice]
+        split = splittable & np.isfinite(chosen_score)
+
+        split_nodes = np.flatnonzero(split)
+        n_new = 2 * len(split_nodes)
+        lvl_feature = np.full(m, -1, dtype=np.int64)
+        lvl_thr = np.zeros(m)
+        lvl_left = np.full(m, -1, dtype=np.int64)
+        lvl_right = np.full(m, -1, dtype=np.int64)
+        lvl_feature[split_nodes] = chosen_f[split_nodes]
+        lvl_thr[split_nodes] = best_thr[split_nodes, chosen_f[split_nodes]]
+        child_base = level_offset + m  # children are numbered after this level
+        lvl_left[split_nodes] = child_base + 2 * np.arange(len(split_nodes))
+        lvl_right[split_nodes] = lvl_left[split_nodes] + 1
+        feature[-1] = lvl_feature
+        threshold[-1] = lvl_thr
+        left[-1] = lvl_left
+        right[-1] = lvl_right
+
+        # Move slots of split nodes to their children; close the others.
+        goes = split[local]
+        moving = s_idx[goes]
+        mv_local = local[goes]
+        x_split = X[slot_sample[moving], lvl_feature[mv_local]]
+        to_left = x_split <= lvl_thr[mv_local]
+        slot_node[moving] = np.where(to_left, lvl_left[mv_local], lvl_right[mv_local])
+        open_slots[s_idx[~goes]] = False
+
+        level_offset += m
+        n_nodes = level_offset + n_new
+        level_nodes = np.arange(level_offset, n_nodes)
+        if n_new:
+            child_tree = np.repeat(node_tree[-1][split_nodes], 2)
+            node_tree.append(child_tree)
+            feature.append(np.full(n_new, -1, dtype=np.int64))
+            threshold.append(np.zeros(n_new))
+            left.append(np.full(n_new, -1, dtype=np.int64))
+            right.append(np.full(n_new, -1, dtype=np.int64))
+
+    node_tree = np.concatenate(node_tree)
+    feature = np.concatenate(feature)
+    threshold = np.concatenate(threshold)
+    left = np.concatenate(left)
+    right = np.concatenate(right)
+    value = np.concatenate(values)
+    return _split_trees(node_tree, feature, threshold, left, right, value, n_trees)
+
+
+def _split_trees(node_tree, feature, threshold, left, right, value, n_trees) -> list[Tree]:
+    """Per-tree node arrays with local ids (root first) from the forest-wide table."""
+    trees = []
+    local_id = np.empty(len(node_tree), dtype=np.int64)
+    for t in range(n_trees):
+        ids = np.flatnonzero(node_tree == t)
+        local_id[ids] = np.arange(len(ids))
+        lft = np.where(left[ids] >= 0, local_id[np.maximum(left[ids], 0)], -1)
+        rgt = np.where(right[ids] >= 0, local_id[np.maximum(right[ids], 0)], -1)
+        trees.append(Tree(feature[ids].astype(np.int32), threshold[ids].copy(),
+                          lft.astype(np.int32), rgt.astype(np.int32), value[ids].copy()))
+    return trees
 
 
 def fit_forest(X: np.ndarray, labels: np.ndarray, seed: int, symbol: str,
                n_trees: int = 100, max_features: int = 2) -> list[Tree]:
-    rng = symbol_rng(seed, symbol)
-    y = class_index(labels)
-    X = np.asarray(X, dtype="float64")
-    return [grow_tree(X, y, rng, max_features) for _ in range(n_trees)]
+    return grow_forest(X, class_index(labels), n_trees, symbol_rng(seed, symbol), max_features)
 
 
 def tree_proba(tree: Tree, X: np.ndarray) -> np.ndarray:
@@ -128,7 +224,7 @@ def tree_proba(tree: Tree, X: np.ndarray) -> np.ndarray:
 def forest_proba(trees: list[Tree], X: np.ndarray) -> np.ndarray:
     """(rows, 3) mean class shares for labels -1, 0, 1."""
     X = np.asarray(X, dtype="float64")
-    total = np.zeros((len(X), len(CLASSES)))
+    total = np.zeros((len(X), K))
     for t in trees:
         total += tree_proba(t, X)
     return total / len(trees)

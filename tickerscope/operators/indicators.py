@@ -119,36 +119,36 @@ def ema(values: np.ndarray, span: int) -> np.ndarray:
     return out
 
 
-EMA_SCHEMA = ("symbol string, bar_date date, ema12 double, ema26 double, ema9 double, "
-              "macd_line double, macd_signal double, histogram double")
+EMA_COLUMNS = ["ema12", "ema26", "ema9", "macd_line", "macd_signal", "histogram"]
 
 
-def _ema_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("bar_date", kind="stable")
-    close = pdf["close"].to_numpy(dtype="float64")
+def _ema_frame(close: np.ndarray) -> dict[str, np.ndarray]:
     fast, slow = ema(close, FAST_SPAN), ema(close, SLOW_SPAN)
     line = fast - slow
     signal = ema(line, SIGNAL_SPAN)
-    return pd.DataFrame({
-        "symbol": pdf["symbol"].to_numpy(), "bar_date": pdf["bar_date"].to_numpy(),
-        "ema12": fast, "ema26": slow, "ema9": ema(close, SIGNAL_SPAN),
-        "macd_line": line, "macd_signal": signal, "histogram": line - signal,
-    })
+    return {"ema12": fast, "ema26": slow, "ema9": ema(close, SIGNAL_SPAN),
+            "macd_line": line, "macd_signal": signal, "histogram": line - signal}
 
 
-def ema_columns(bars: DataFrame) -> DataFrame:
-    """EMA12, EMA26 and EMA9 of closes plus MACD line, signal and histogram per bar.
+def add_ema(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``bars`` with EMA12, EMA26, EMA9 of closes and MACD line, signal and histogram.
 
     Each series is seeded with its input's first value, so the MACD signal starts at 0.
-    Only (symbol, bar_date, close) cross to Python, in Arrow batches.
+    One grouped pandas pass per symbol; the other columns pass through unchanged, so
+    no join back is needed and the pass reuses the symbol partitioning of earlier
+    windows (no extra exchange).
     """
-    return (bars.select("symbol", "bar_date", "close")
-            .groupBy("symbol").applyInPandas(_ema_group, EMA_SCHEMA))
-
-
-def with_ema(bars: DataFrame) -> DataFrame:
-    """``bars`` joined with :func:`ema_columns` on (symbol, bar_date).
+    wanted = columns or EMA_COLUMNS
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in bars.schema.fields]
+    schema = ", ".join(fields + [f"{c} double" for c in wanted])
+    names = bars.columns
+
+    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("bar_date", kind="stable").reset_index(drop=True)
+        series = _ema_frame(pdf["close"].to_numpy(dtype="float64"))
+        out = pdf[names].copy()
+        for c in wanted:
+            out[c] = series[c]
+        return out
 
-    Both sides are partitioned on ``symbol`` already, so the join adds no exchange.
-    """
-    return bars.join(ema_columns(bars), ["symbol", "bar_date"])
+    return bars.groupBy("symbol").applyInPandas(per_symbol, schema)

@@ -32,11 +32,10 @@ def feature_rows(bars: DataFrame) -> DataFrame:
          .withColumn("ma20", ind.sma_full("close", 20))
          .withColumn("rsi", ind.rsi_strict(14))
          .withColumn("volatility", ind.volatility_full("log_ret", 30)))
-    b = ind.with_forward_return(b)
-    macd = ind.ema_columns(bars).select("symbol", "bar_date",
-                                        F.col("macd_line").alias("macd"))
-    return b.join(macd, ["symbol", "bar_date"]).select(
-        "symbol", "bar_date", *FEATURES, "next_ret", "label")
+    b = ind.with_forward_return(b).select("symbol", "bar_date", "close", "ma5", "ma20", "rsi",
+                                          "volatility", "next_ret", "label")
+    b = ind.add_ema(b, ["macd_line"]).withColumnRenamed("macd_line", "macd")
+    return b.select("symbol", "bar_date", *FEATURES, "next_ret", "label")
 
 
 def training_set(bars: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -250,7 +250,7 @@ def forest_models(spark, data_dir, model_as_of=MODEL_AS_OF):
     t = _tables(spark, data_dir)
     clean = _clean(t, model_as_of)
     split = tr.chronological_split(tr.training_set(clean, model_as_of))
-    split = split.repartition(research.model_parallelism(spark), "symbol")
+    split = research.spread_symbols(split)
     trees_path, scaler_path = _model_paths(spark, data_dir, model_as_of)
     tr.scaler_stats(split).write.mode("overwrite").parquet(scaler_path)
     model.fit_forests(tr.apply_scaler(split, spark.read.parquet(scaler_path))).write.mode(

@@ -48,12 +48,20 @@ class ResearchInputs:
 
 
 def model_parallelism(spark: SparkSession) -> int:
-    """Tasks for the per-symbol forest stage: one slot per core of the cluster.
+    """Tasks for the per-symbol forest stage: one slot per core of the cluster."""
+    return max(int(spark.sparkContext.defaultParallelism), 1)
+
 
-    Forest input is a few kilobytes per symbol, so size-based coalescing would pack
-    every symbol into one task; a fixed count keeps the fits spread over all cores.
+def spread_symbols(rows: DataFrame) -> DataFrame:
+    """Range-partitions rows by symbol over every core before a per-symbol model stage.
+
+    Forest input is a few kilobytes per symbol while a fit costs CPU seconds, so
+    size-based coalescing of shuffle partitions would pack all symbols into one task.
+    A range partitioning with a fixed count is never coalesced, is never mistaken
+    for the earlier hash partitioning on symbol, and still groups each symbol in one
+    partition, so the grouped stage adds no exchange of its own.
     """
-    return max(int(spark.sparkContext.defaultParallelism), 1)
+    return rows.repartitionByRange(model_parallelism(rows.sparkSession), "symbol")
 
 
 def standardized_rows(clean: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -64,8 +72,7 @@ def standardized_rows(clean: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def scored_symbols(clean: DataFrame, as_of=DEFAULT_AS_OF, n_trees: int = model.N_TREES,
                    seed: int = model.SEED) -> DataFrame:
     """Per symbol: forest probabilities of its last labelled row and holdout counts."""
-    std = standardized_rows(clean, as_of)
-    std = std.repartition(model_parallelism(clean.sparkSession), "symbol")
+    std = spread_symbols(standardized_rows(clean, as_of))
     return model.fit_and_score(std, n_trees, seed)
 
 
@@ -125,9 +132,7 @@ def research_decisions(inputs: ResearchInputs, as_of=DEFAULT_AS_OF,
     base = (ctx.join(sig, "symbol", "left")
             .withColumn("risk_score", F.col("feature_data.risk_score")))
     judged = comp.compliance(base, inputs.restricted_symbols, inputs.risk_limits)
-    routed = adv.route_advice(judged, generator).select("symbol", "route", "advice",
-                                                        "advice_source")
-    return judged.join(routed, "symbol", "left")
+    return adv.route_advice(judged, generator)
 
 
 def audit_rows(decisions: DataFrame, run_id: str, run_ts) -> DataFrame:
