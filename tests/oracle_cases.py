@@ -1,6 +1,6 @@
 """Queries paired with the SQL statement of what they return."""
 
-from tickerscope.operators import bars
+from tickerscope.operators import audit, bars, compliance, coverage, filings, news, requests
 from tickerscope.plans import jobs, series
 
 CASES = {
@@ -27,4 +27,25 @@ CASES = {
     "ema_series": (jobs.ema_series, series.EMA_SERIES_SQL),
     "macd_line_series": (jobs.macd_line_series, series.MACD_LINE_SERIES_SQL),
     "macd_histogram_series": (jobs.macd_histogram_series, series.MACD_HISTOGRAM_SERIES_SQL),
+    "top_news": (jobs.top_news, news.TOP_NEWS_SQL),
+    "news_digest_run": (jobs.news_digest_run, news.NEWS_DIGEST_SQL),
+    "news_lines": (jobs.news_lines, news.NEWS_LINES_SQL),
+    "article_catalog": (jobs.article_catalog, news.ARTICLE_CATALOG_SQL),
+    "news_matches": (jobs.news_matches, news.NEWS_MATCHES_SQL),
+    "filings_filter": (jobs.filings_filter, filings.FILINGS_FILTER_SQL),
+    "recent_filings": (jobs.recent_filings, filings.RECENT_FILINGS_SQL),
+    "filings_digest_run": (jobs.filings_digest_run, filings.FILINGS_DIGEST_SQL),
+    "filing_lines": (jobs.filing_lines, filings.FILING_LINES_SQL),
+    "audit_dedupe": (jobs.audit_dedupe, audit.AUDIT_DEDUPE_SQL),
+    "latest_decisions": (jobs.latest_decisions, audit.LATEST_DECISIONS_SQL),
+    "review_queue": (jobs.review_queue, audit.REVIEW_QUEUE_SQL),
+    "decision_routes": (jobs.decision_routes, audit.DECISION_ROUTES_SQL),
+    "compliance_summary": (jobs.compliance_summary, audit.COMPLIANCE_SUMMARY_SQL),
+    "risk_limit_lookup": (jobs.risk_limit_lookup, audit.RISK_LIMIT_LOOKUP_SQL),
+    "compliance_recheck": (jobs.compliance_recheck, audit.COMPLIANCE_RECHECK_SQL),
+    "data_coverage": (jobs.data_coverage, coverage.DATA_COVERAGE_SQL),
+    "missing_symbols": (jobs.missing_symbols, coverage.MISSING_SYMBOLS_SQL),
+    "restricted_flags": (jobs.restricted_flags, compliance.RESTRICTED_FLAGS_SQL),
+    "request_validation": (jobs.request_validation, requests.REQUEST_VALIDATION_SQL),
+    "request_demand": (jobs.request_demand, requests.REQUEST_DEMAND_SQL),
 }

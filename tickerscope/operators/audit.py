@@ -93,3 +93,72 @@ def audit_json_lines(audit: DataFrame) -> DataFrame:
     """One JSON object per stored row with exactly the 16 audit fields (NULLs kept)."""
     line = F.to_json(F.struct(*AUDIT_COLUMNS), JSON_OPTIONS)
     return audit.select("run_id", "symbol", "logged_at", line.alias("line"))
+
+
+# ---- reference SQL (DuckDB) over the raw ``audit_log`` (and policy) tables -------------
+
+AUDIT_DEDUPE_SQL = """
+SELECT * FROM audit_log
+QUALIFY row_number() OVER (PARTITION BY run_id, symbol ORDER BY logged_at DESC) = 1"""
+
+LATEST_DECISIONS_SQL = """
+SELECT symbol, run_id, logged_at, signal, compliance_status, risk, decision_source, final_advice
+FROM audit_log
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY logged_at DESC, run_id DESC) = 1"""
+
+REVIEW_QUEUE_SQL = """
+SELECT symbol, run_id, logged_at, signal, compliance_status, compliance_reason,
+       'Manual review required due to compliance.' AS advice
+FROM audit_log
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY logged_at DESC, run_id DESC) = 1
+        AND compliance_status IS DISTINCT FROM 'PASS'"""
+
+DECISION_ROUTES_SQL = """
+SELECT DISTINCT ON (run_id, symbol, logged_at) run_id, symbol, logged_at, compliance_status,
+       CASE WHEN compliance_status IS NOT DISTINCT FROM 'PASS' THEN 'financial advisory'
+            ELSE 'human review' END AS route
+FROM audit_log"""
+
+COMPLIANCE_SUMMARY_SQL = f"""
+SELECT run_id, compliance_status, signal, count(*) AS symbols
+FROM ({AUDIT_DEDUPE_SQL}) d GROUP BY ALL"""
+
+RISK_LIMIT_LOOKUP_SQL = """
+SELECT d.run_id, d.symbol, d.logged_at, d.signal, coalesce(l.risk_limit, 7e-1) AS risk_limit,
+       d.feature_data.risk_score AS risk_score,
+       d.feature_data.risk_score > coalesce(l.risk_limit, 7e-1) AS exceeds
+FROM (SELECT DISTINCT ON (run_id, symbol, logged_at) * FROM audit_log) d
+LEFT JOIN risk_limits l ON coalesce(d.signal, 'HOLD') = l.signal"""
+
+
+def _recheck_sql() -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    return f"""
+WITH r AS (SELECT DISTINCT {normalize_symbol_sql('symbol')} AS symbol FROM restricted_symbols
+           WHERE {normalize_symbol_sql('symbol')} IS NOT NULL),
+d AS (SELECT d.run_id, d.symbol, d.logged_at, d.signal, d.feature_data.risk_score AS risk_score,
+             d.compliance_status AS recorded_status, r.symbol IS NOT NULL AS restricted,
+             coalesce(l.risk_limit, 7e-1) AS risk_limit
+      FROM (SELECT DISTINCT ON (run_id, symbol, logged_at) * FROM audit_log) d
+      LEFT JOIN r ON d.symbol = r.symbol
+      LEFT JOIN risk_limits l ON coalesce(d.signal, 'HOLD') = l.signal),
+s AS (SELECT *, CASE WHEN restricted THEN 'REVIEW'
+                     WHEN signal IS NULL OR risk_score IS NULL THEN 'REVIEW'
+                     WHEN risk_score > risk_limit THEN 'FAILED' ELSE 'PASS' END AS status,
+             CASE WHEN restricted THEN symbol || ' is in the restricted list and needs manual review.'
+                  WHEN signal IS NULL OR risk_score IS NULL
+                    THEN symbol || ' has insufficient data and needs manual review.'
+                  WHEN risk_score > risk_limit
+                    THEN 'Signal ''' || signal || ''' exceeds risk threshold ('
+                         || printf('%.2f', risk_score) || ' > ' || printf('%.2f', risk_limit) || ').'
+                  ELSE 'Signal ''' || signal || ''' passed compliance checks with risk score '
+                       || printf('%.2f', risk_score) || '.' END AS reason,
+             CASE WHEN risk_score IS NULL OR risk_score = 0 THEN 'N/A'
+                  ELSE printf('%.2f', risk_score) END AS risk
+      FROM d)
+SELECT run_id, symbol, logged_at, signal, risk_score, recorded_status, status, reason, risk,
+       recorded_status IS NOT DISTINCT FROM status AS agrees
+FROM s"""
+
+
+COMPLIANCE_RECHECK_SQL = _recheck_sql()

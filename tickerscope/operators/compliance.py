@@ -80,3 +80,17 @@ def compliance_columns(df: DataFrame, symbol: str = "symbol", signal: str = "sig
 def compliance(df: DataFrame, restricted: DataFrame, limits: DataFrame) -> DataFrame:
     """Full compliance stage over rows with symbol, signal and risk_score."""
     return compliance_columns(attach_risk_limit(flag_restricted(df, restricted), limits))
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _restricted_flags_sql() -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql as ns
+    from tickerscope.operators.news import _tracked_sql
+    return f"""
+WITH r AS (SELECT DISTINCT {ns('symbol')} AS symbol FROM restricted_symbols)
+SELECT t.symbol, r.symbol IS NOT NULL AS restricted
+FROM ({_tracked_sql()}) t LEFT JOIN r USING (symbol)"""
+
+
+RESTRICTED_FLAGS_SQL = _restricted_flags_sql()

@@ -60,3 +60,46 @@ def missing_symbols(tracked: DataFrame, bars: DataFrame, as_of=DEFAULT_AS_OF,
             .select("symbol", F.when(F.col("_has").isNull(), F.lit(0))
                     .otherwise(F.coalesce("_recent", F.lit(0))).cast("int").alias("bars"),
                     "reason"))
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _coverage_sql() -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql as ns
+    from tickerscope.operators.bars import curated_bars_sql
+    from tickerscope.operators.news import END_OF_AS_OF_SQL, _tracked_sql
+    return f"""
+WITH t AS ({_tracked_sql()}),
+r AS (SELECT DISTINCT {ns('symbol')} AS symbol FROM restricted_symbols),
+b AS (SELECT symbol, CAST(count(*) AS INTEGER) AS bars, min(bar_date) AS first_bar_date,
+             max(bar_date) AS last_bar_date FROM ({curated_bars_sql()}) c GROUP BY symbol),
+n AS (SELECT {ns('symbol')} AS symbol, count(DISTINCT fetch_id) AS news_fetches,
+             max(fetched_at) AS last_fetched_at
+      FROM news_articles WHERE fetched_at < {END_OF_AS_OF_SQL} GROUP BY 1),
+f AS (SELECT {ns('symbol')} AS symbol, count(DISTINCT filing_id) AS key_filings
+      FROM filings WHERE form_type IN ('10-K', '10-Q', '8-K') AND filed_at < {END_OF_AS_OF_SQL}
+      GROUP BY 1)
+SELECT t.symbol, coalesce(b.bars, 0) AS bars, b.first_bar_date, b.last_bar_date,
+       coalesce(n.news_fetches, 0) AS news_fetches, n.last_fetched_at,
+       coalesce(f.key_filings, 0) AS key_filings, r.symbol IS NOT NULL AS restricted
+FROM t LEFT JOIN b USING (symbol) LEFT JOIN n USING (symbol) LEFT JOIN f USING (symbol)
+LEFT JOIN r USING (symbol)"""
+
+
+def _missing_sql() -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+    from tickerscope.operators.news import _tracked_sql
+    return f"""
+WITH t AS ({_tracked_sql()}),
+c AS (SELECT symbol, count(*) AS all_bars,
+             count(*) FILTER (WHERE bar_date > DATE '{DEFAULT_AS_OF}' - INTERVAL 24 MONTH)
+               AS recent
+      FROM ({curated_bars_sql()}) x GROUP BY symbol)
+SELECT t.symbol, CAST(coalesce(c.recent, 0) AS INTEGER) AS bars,
+       CASE WHEN c.all_bars IS NULL THEN 'no_bars' ELSE 'too_few_bars' END AS reason
+FROM t LEFT JOIN c USING (symbol)
+WHERE c.all_bars IS NULL OR c.recent < {MIN_MODEL_BARS}"""
+
+
+DATA_COVERAGE_SQL = _coverage_sql()
+MISSING_SYMBOLS_SQL = _missing_sql()

@@ -102,3 +102,55 @@ def payload_filings_digest(tracked: DataFrame, responses: DataFrame, as_of=DEFAU
     lists = latest.select("symbol", "fetch_id", entries.alias("filings"))
     out = with_empty_filings(distinct_symbols(tracked).join(lists, "symbol", "left"))
     return out.select("symbol", "fetch_id", "filings", "filings_count")
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _key_filings_sql() -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    from tickerscope.operators.news import END_OF_AS_OF_SQL
+    forms = ", ".join(f"'{f}'" for f in KEY_FORMS)
+    return f"""SELECT filing_id, {normalize_symbol_sql('symbol')} AS symbol, form_type, filed_at,
+       title, description, link
+FROM (SELECT DISTINCT ON (filing_id) * FROM filings
+      WHERE form_type IN ({forms}) AND filed_at < {END_OF_AS_OF_SQL}) f"""
+
+
+def _tracked() -> str:
+    from tickerscope.operators.news import _tracked_sql
+    return _tracked_sql()
+
+
+FILINGS_FILTER_SQL = f"""
+SELECT k.* FROM ({_key_filings_sql()}) k WHERE k.symbol IN ({_tracked()})"""
+
+RECENT_FILINGS_SQL = f"""
+SELECT symbol, CAST(rank AS INTEGER) AS rank, filing_id, form_type, filed_at, title,
+       description, link
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY filed_at DESC, filing_id)
+                AS rank
+      FROM ({_key_filings_sql()}) k WHERE symbol IS NOT NULL) r
+WHERE rank <= {TOP_K}"""
+
+FILINGS_DIGEST_SQL = f"""
+WITH lists AS (
+  SELECT symbol, list(struct_pack(form_type := form_type, filed_at := filed_at, title := title,
+                                  description := description, link := link) ORDER BY rank)
+         AS filings
+  FROM ({RECENT_FILINGS_SQL}) r GROUP BY symbol)
+SELECT t.symbol, coalesce(l.filings, []) AS filings,
+       CAST(coalesce(len(l.filings), 0) AS INTEGER) AS filings_count
+FROM ({_tracked()}) t LEFT JOIN lists l USING (symbol)"""
+
+FILING_LINES_SQL = f"""
+WITH r AS (SELECT t.symbol, f.rank, f.form_type, f.filed_at, f.description, f.link
+           FROM ({_tracked()}) t LEFT JOIN ({RECENT_FILINGS_SQL}) f USING (symbol))
+SELECT symbol, CAST(rank AS INTEGER) AS line_no,
+       '[' || coalesce(form_type, 'N/A') || ' - '
+       || coalesce(strftime(filed_at, '%Y-%m-%dT%H:%M:%SZ'), 'N/A') || '] : '
+       || CASE WHEN coalesce(description, '') = '' THEN 'No description provided.'
+               ELSE description END
+       || chr(10) || 'Link: ' || coalesce(link, '#') AS text
+FROM r WHERE rank IS NOT NULL
+UNION ALL
+SELECT symbol, 0, 'No filings available.' FROM r WHERE rank IS NULL"""

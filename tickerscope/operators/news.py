@@ -131,3 +131,82 @@ def news_matches(tracked: DataFrame, articles: DataFrame) -> DataFrame:
     return (hits.groupBy("article_id", "symbol")
             .agg(F.coalesce(F.max("in_title"), F.lit(False)).alias("in_title"),
                  F.coalesce(F.max("in_description"), F.lit(False)).alias("in_description")))
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _tracked_sql() -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    return (f"SELECT DISTINCT {normalize_symbol_sql('symbol')} AS symbol FROM tracked_symbols "
+            f"WHERE {normalize_symbol_sql('symbol')} IS NOT NULL")
+
+
+def _norm(expr: str) -> str:
+    from tickerscope.functions.symbols import normalize_symbol_sql
+    return normalize_symbol_sql(expr)
+
+
+END_OF_AS_OF_SQL = "TIMESTAMPTZ '2027-01-01 00:00:00+00'"
+
+TOP_NEWS_SQL = f"""
+SELECT fetch_id, symbol, fetched_at, CAST(rank AS INTEGER) AS rank, position, article_id,
+       title, description
+FROM (SELECT fetch_id, {_norm('symbol')} AS symbol, fetched_at, position, article_id, title,
+             description, row_number() OVER (PARTITION BY fetch_id ORDER BY position) AS rank
+      FROM (SELECT DISTINCT ON (fetch_id, position) * FROM news_articles) a) r
+WHERE rank <= {TOP_K}"""
+
+NEWS_DIGEST_SQL = f"""
+WITH tracked AS ({_tracked_sql()}),
+a AS (SELECT DISTINCT ON (fetch_id, position) {_norm('symbol')} AS symbol, fetch_id,
+             fetched_at, position, title, description
+      FROM news_articles WHERE fetched_at < {END_OF_AS_OF_SQL}),
+latest AS (SELECT symbol, fetch_id FROM (SELECT DISTINCT symbol, fetch_id, fetched_at FROM a) f
+           WHERE symbol IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY symbol
+                                      ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+top AS (SELECT a.* FROM a JOIN latest USING (symbol, fetch_id)
+        QUALIFY row_number() OVER (PARTITION BY a.fetch_id ORDER BY position) <= {TOP_K}),
+lists AS (SELECT symbol, fetch_id,
+                 list(coalesce(title, '') ORDER BY position) AS headlines,
+                 list(coalesce(description, '') ORDER BY position) AS summaries
+          FROM top GROUP BY symbol, fetch_id)
+SELECT t.symbol, l.fetch_id, coalesce(l.headlines, []::VARCHAR[]) AS headlines,
+       coalesce(l.summaries, []::VARCHAR[]) AS summaries
+FROM tracked t LEFT JOIN lists l USING (symbol)"""
+
+NEWS_LINES_SQL = f"""
+WITH d AS ({NEWS_DIGEST_SQL}),
+numbered AS (SELECT symbol, unnest(generate_series(1, len(headlines))) AS i, headlines,
+                    summaries FROM d WHERE len(headlines) > 0)
+SELECT symbol, CAST(i AS INTEGER) AS line_no,
+       CAST(i AS VARCHAR) || '. ' || headlines[i] || chr(10) || coalesce(summaries[i], '') AS text
+FROM numbered
+UNION ALL
+SELECT symbol, 0, 'No recent news available.' FROM d WHERE len(headlines) = 0"""
+
+ARTICLE_CATALOG_SQL = f"""
+WITH first AS (SELECT article_id, title, description, url, source_name, published_at,
+                      fetched_at AS first_fetched_at
+               FROM news_articles
+               QUALIFY row_number() OVER (PARTITION BY article_id
+                                          ORDER BY fetched_at, fetch_id, position) = 1),
+agg AS (SELECT article_id, count(DISTINCT fetch_id) AS fetches,
+               list_sort(list(DISTINCT {_norm('symbol')})
+                         FILTER (WHERE {_norm('symbol')} IS NOT NULL)) AS symbols
+        FROM news_articles GROUP BY article_id)
+SELECT f.*, a.fetches, a.symbols FROM first f JOIN agg a USING (article_id)"""
+
+NEWS_MATCHES_SQL = f"""
+WITH tracked AS ({_tracked_sql()}),
+docs AS (SELECT article_id, title, description FROM news_articles
+         QUALIFY row_number() OVER (PARTITION BY article_id
+                                    ORDER BY fetched_at, fetch_id, position) = 1),
+t AS (SELECT article_id, unnest(regexp_extract_all(title, '{TOKEN_PATTERN}')) AS tok,
+             true AS in_title, false AS in_description FROM docs WHERE title IS NOT NULL
+      UNION ALL
+      SELECT article_id, unnest(regexp_extract_all(description, '{TOKEN_PATTERN}')),
+             false, true FROM docs WHERE description IS NOT NULL)
+SELECT article_id, tok AS symbol, bool_or(in_title) AS in_title,
+       bool_or(in_description) AS in_description
+FROM t JOIN tracked ON t.tok = tracked.symbol GROUP BY article_id, tok"""

@@ -61,7 +61,15 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
            .withColumn("as_of", F.to_date("requested_at")))
     keys = req.select(*CHART_KEY).distinct().withColumn(
         "_months", period_months_col(F.col("period")))
-    window_bars = keys.join(bars.select("symbol", "bar_date", "close"), "symbol").where(
+    # Range join binned by calendar month: each key lists the months its window
+    # touches and meets the bars of those months on an equi-join, so a key never
+    # pairs with bars outside its window's months.
+    keys = keys.withColumn("_month", F.explode(F.sequence(
+        F.trunc(F.add_months(F.col("as_of"), -F.col("_months")), "month"),
+        F.trunc(F.col("as_of"), "month"), F.expr("INTERVAL 1 MONTH"))))
+    monthly = bars.select("symbol", "bar_date", "close",
+                          F.trunc("bar_date", "month").alias("_month"))
+    window_bars = keys.join(monthly, ["symbol", "_month"]).where(
         (F.col("bar_date") <= F.col("as_of"))
         & (F.col("bar_date") > F.add_months(F.col("as_of"), -F.col("_months"))))
     bucketed = _buckets(window_bars, CHART_KEY, F.col("bar_interval"))
