@@ -1,7 +1,8 @@
 """Queries paired with the SQL statement of what they return."""
 
-from tickerscope.operators import audit, bars, compliance, coverage, filings, news, requests
-from tickerscope.plans import jobs, series
+from tickerscope.operators import (audit, bars, compliance, coverage, filings, news, reports,
+                                   requests, risk, training)
+from tickerscope.plans import charts, jobs, series
 
 CASES = {
     "bars_ingest": (jobs.bars_ingest, bars.CURATED_BARS_SQL),
@@ -48,4 +49,13 @@ CASES = {
     "restricted_flags": (jobs.restricted_flags, compliance.RESTRICTED_FLAGS_SQL),
     "request_validation": (jobs.request_validation, requests.REQUEST_VALIDATION_SQL),
     "request_demand": (jobs.request_demand, requests.REQUEST_DEMAND_SQL),
+    "risk_snapshot": (jobs.risk_snapshot, risk.RISK_SNAPSHOT_SQL),
+    "risk_components": (jobs.risk_components, risk.RISK_COMPONENTS_SQL),
+    "indicator_table": (jobs.indicator_table, reports.INDICATOR_TABLE_SQL),
+    "training_set": (jobs.training_set, training.TRAINING_SET_SQL),
+    "chronological_split": (jobs.chronological_split, training.CHRONOLOGICAL_SPLIT_SQL),
+    "standardized_features": (jobs.standardized_features, training.STANDARDIZED_FEATURES_SQL),
+    "scoring_rows": (jobs.scoring_rows, training.SCORING_ROWS_SQL),
+    "price_chart": (jobs.price_chart, charts.PRICE_CHART_TWO_YEARS_DAILY_SQL),
+    "chart_requests_run": (jobs.chart_requests_run, charts.CHART_REQUESTS_SQL),
 }

@@ -121,3 +121,27 @@ def research_reports(decisions: DataFrame) -> DataFrame:
         F.lit("SEC Filings"), F.array_join(filings, "\n\n"), rule,
         F.lit("Financial Advice"), F.coalesce(F.col("final_advice"), F.lit("N/A")))
     return decisions.select("symbol", report.alias("report"))
+
+
+# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+
+def _indicator_table_sql() -> str:
+    from tickerscope.operators.bars import MARKET_SNAPSHOT_SQL
+    from tickerscope.operators.risk import RISK_SNAPSHOT_SQL
+    cols = {"market_data": "m", "feature_data": "r"}
+    fields = {"last_close": "last_close"}
+    items = ", ".join(
+        f"struct_pack(ordinal := {i}, label := '{label}', "
+        f"value := CAST({cols[rec]}.{fields.get(f, f)} AS DOUBLE))"
+        for i, (label, rec, f) in enumerate(INDICATORS, start=1))
+    return f"""
+WITH m AS ({MARKET_SNAPSHOT_SQL}), r AS ({RISK_SNAPSHOT_SQL}),
+j AS (SELECT coalesce(m.symbol, r.symbol) AS symbol, [{items}] AS items
+      FROM m FULL OUTER JOIN r ON m.symbol = r.symbol),
+u AS (SELECT symbol, unnest(items, recursive := true) FROM j)
+SELECT symbol, CAST(ordinal AS INTEGER) AS ordinal, label, value,
+       CASE WHEN value IS NULL THEN 'nan' ELSE printf('%.2f', value) END AS value_text
+FROM u"""
+
+
+INDICATOR_TABLE_SQL = _indicator_table_sql()

@@ -202,3 +202,77 @@ def risk_history(bars: DataFrame, first_day: str = "2026-01-01",
     return hist.withColumns(nan_to_null).withColumn(
         "risk_score", rules.risk_score("volatility", "rsi", "macd", "moving_average_50",
                                        "moving_average_200"))
+
+
+# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+
+def risk_score_sql(vol: str, rsi: str, macd: str, ma50: str, ma200: str) -> str:
+    """DuckDB form of :func:`tickerscope.functions.rules.risk_score`."""
+    v = f"(CASE WHEN {vol} / 5e-2 > 1 THEN 1e0 ELSE {vol} / 5e-2 END)"
+    r = (f"(CASE WHEN {rsi} > 7e1 THEN ({rsi} - 7e1) / 3e1 "
+         f"WHEN {rsi} < 3e1 THEN (3e1 - {rsi}) / 3e1 ELSE 0e0 END)")
+    m = f"(CASE WHEN abs({macd}) / 2e0 > 1 THEN 1e0 ELSE abs({macd}) / 2e0 END)"
+    t = f"(CASE WHEN {ma50} < {ma200} * (1e0 - 1e-12) THEN 1e0 ELSE 0e0 END)"
+    return f"4e-1 * {v} + 2.5e-1 * {r} + 2e-1 * {m} + 1.5e-1 * {t}"
+
+
+def _ema_recursion_sql(source: str) -> str:
+    """Recursive CTE ``e(symbol, t, ema12, ema26, sig)`` over CTE ``source`` (symbol, t, close)."""
+    def k(span):
+        a = 2.0 / (span + 1.0)
+        return f"CAST({a!r} AS DOUBLE)", f"CAST({1.0 - a!r} AS DOUBLE)"
+    (af, kf), (as_, ks), (ag, kg) = k(FAST_SPAN), k(SLOW_SPAN), k(SIGNAL_SPAN)
+    return f"""e(symbol, t, ema12, ema26, sig) AS (
+  SELECT symbol, t, close, close, 0e0 FROM {source} WHERE t = 1
+  UNION ALL
+  SELECT s.symbol, s.t, {kf} * e.ema12 + {af} * s.close, {ks} * e.ema26 + {as_} * s.close,
+         {kg} * e.sig + {ag} * (({kf} * e.ema12 + {af} * s.close) - ({ks} * e.ema26 + {as_} * s.close))
+  FROM e JOIN {source} s ON s.symbol = e.symbol AND s.t = e.t + 1)"""
+
+
+def _risk_snapshot_sql(as_of=DEFAULT_AS_OF) -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+    return f"""
+WITH RECURSIVE b AS (
+  SELECT symbol, bar_date, close,
+         row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS t,
+         count(*) OVER (PARTITION BY symbol) AS n
+  FROM ({curated_bars_sql(as_of)}) c WHERE bar_date > DATE '{as_of}' - INTERVAL 12 MONTH),
+{_ema_recursion_sql('b')},
+x AS (SELECT *, close - lag(close) OVER w AS change, ln(close / lag(close) OVER w) AS lr
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY t)),
+y AS (SELECT *, CASE WHEN change > 0 THEN change WHEN change IS NOT NULL THEN 0e0 END AS gain,
+                CASE WHEN change < 0 THEN -change WHEN change IS NOT NULL THEN 0e0 END AS loss
+      FROM x),
+z AS (SELECT symbol, t, n, avg(close) OVER w50 AS ma50, avg(close) OVER w200 AS ma200,
+             count(change) OVER w14 AS c14, avg(gain) OVER w14 AS g, avg(loss) OVER w14 AS l,
+             count(lr) OVER w30 AS c30, stddev_samp(lr) OVER w30 AS vol
+      FROM y
+      WINDOW w14 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+             w30 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+             w50 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 49 PRECEDING AND CURRENT ROW),
+             w200 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 199 PRECEDING AND CURRENT ROW)),
+s AS (SELECT z.symbol, CAST(z.n AS INTEGER) AS bars, z.ma50 AS moving_average_50,
+             z.ma200 AS moving_average_200,
+             CASE WHEN z.c14 = 14 THEN CASE WHEN z.l = 0 THEN 1e2
+                                           ELSE 1e2 - 1e2 / (1e0 + z.g / z.l) END END AS rsi,
+             (e.ema12 - e.ema26) - e.sig AS macd,
+             CASE WHEN z.c30 >= 2 THEN z.vol END AS volatility
+      FROM z JOIN e ON z.symbol = e.symbol AND z.t = e.t WHERE z.t = z.n)
+SELECT *, {risk_score_sql('volatility', 'rsi', 'macd', 'moving_average_50',
+                          'moving_average_200')} AS risk_score
+FROM s"""
+
+
+RISK_SNAPSHOT_SQL = _risk_snapshot_sql()
+
+RISK_COMPONENTS_SQL = f"""
+SELECT symbol,
+       CASE WHEN volatility / 5e-2 > 1 THEN 1e0 ELSE volatility / 5e-2 END AS volatility_risk,
+       CASE WHEN rsi > 7e1 THEN (rsi - 7e1) / 3e1 WHEN rsi < 3e1 THEN (3e1 - rsi) / 3e1
+            ELSE 0e0 END AS rsi_risk,
+       CASE WHEN abs(macd) / 2e0 > 1 THEN 1e0 ELSE abs(macd) / 2e0 END AS macd_risk,
+       CASE WHEN moving_average_50 < moving_average_200 * (1e0 - 1e-12) THEN 1e0 ELSE 0e0 END
+         AS trend_risk,
+       risk_score
+FROM ({RISK_SNAPSHOT_SQL}) s"""

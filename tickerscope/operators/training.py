@@ -103,3 +103,76 @@ def scoring_rows(rows: DataFrame) -> DataFrame:
     return (rows.groupBy("symbol").agg(latest.alias("r"))
             .select("symbol", F.col("r.bar_date").alias("feature_date"),
                     *[F.col(f"r.{c}").alias(c) for c in FEATURES], F.col("r.label").alias("label")))
+
+
+# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+
+def _training_set_sql(as_of=DEFAULT_AS_OF) -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+    from tickerscope.operators.risk import _ema_recursion_sql
+    return f"""
+WITH RECURSIVE b AS (
+  SELECT symbol, bar_date, close, row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS t
+  FROM ({curated_bars_sql(as_of)}) c WHERE bar_date > DATE '{as_of}' - INTERVAL 24 MONTH),
+{_ema_recursion_sql('b')},
+x AS (SELECT *, close - lag(close) OVER w AS change, ln(close / lag(close) OVER w) AS lr,
+             close / lag(close) OVER w - 1e0 AS ret
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY t)),
+y AS (SELECT *, CASE WHEN change > 0 THEN change WHEN change IS NOT NULL THEN 0e0 END AS gain,
+                CASE WHEN change < 0 THEN -change WHEN change IS NOT NULL THEN 0e0 END AS loss,
+                lead(ret) OVER (PARTITION BY symbol ORDER BY t) AS next_ret
+      FROM x),
+z AS (SELECT symbol, bar_date, t, next_ret,
+             CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS ma5,
+             CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+             CASE WHEN count(change) OVER w14 = 14 THEN
+               CASE WHEN avg(loss) OVER w14 > 0
+                    THEN 1e2 - 1e2 / (1e0 + (avg(gain) OVER w14) / (avg(loss) OVER w14))
+                    WHEN avg(gain) OVER w14 > 0 THEN 1e2 END END AS rsi,
+             CASE WHEN count(lr) OVER w30 = 30 THEN stddev_samp(lr) OVER w30 END AS volatility
+      FROM y
+      WINDOW w5 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 4 PRECEDING AND CURRENT ROW),
+             w14 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 13 PRECEDING AND CURRENT ROW),
+             w20 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+             w30 AS (PARTITION BY symbol ORDER BY t ROWS BETWEEN 29 PRECEDING AND CURRENT ROW))
+SELECT z.symbol, z.bar_date, z.ma5, z.ma20, z.rsi, e.ema12 - e.ema26 AS macd, z.volatility,
+       z.next_ret,
+       CAST(CASE WHEN z.next_ret > 3e-3 THEN 1 WHEN z.next_ret < -3e-3 THEN -1 ELSE 0 END
+            AS INTEGER) AS label
+FROM z JOIN e ON z.symbol = e.symbol AND z.t = e.t
+WHERE z.ma5 IS NOT NULL AND z.ma20 IS NOT NULL AND z.rsi IS NOT NULL
+  AND z.volatility IS NOT NULL AND z.next_ret IS NOT NULL"""
+
+
+TRAINING_SET_SQL = _training_set_sql()
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+SELECT symbol, bar_date, CAST(row_no AS INTEGER) AS row_no, CAST(n AS INTEGER) AS n,
+       row_no > n - ceil(2e-1 * n) AS is_test
+FROM (SELECT symbol, bar_date,
+             row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS row_no,
+             count(*) OVER (PARTITION BY symbol) AS n
+      FROM ({TRAINING_SET_SQL}) t) s
+WHERE n >= 2"""
+
+
+def _standardized_sql() -> str:
+    z = []
+    for c in FEATURES:
+        mean = f"avg({c}) FILTER (WHERE NOT is_test) OVER (PARTITION BY symbol)"
+        sd = f"stddev_pop({c}) FILTER (WHERE NOT is_test) OVER (PARTITION BY symbol)"
+        z.append(f"({c} - {mean}) / (CASE WHEN {sd} = 0 THEN 1e0 ELSE {sd} END) AS z_{c}")
+    return f"""
+WITH t AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_date) AS row_no,
+                  count(*) OVER (PARTITION BY symbol) AS n
+           FROM ({TRAINING_SET_SQL}) x),
+s AS (SELECT *, row_no > n - ceil(2e-1 * n) AS is_test FROM t WHERE n >= 2)
+SELECT symbol, bar_date, is_test, {', '.join(z)} FROM s"""
+
+
+STANDARDIZED_FEATURES_SQL = _standardized_sql()
+
+SCORING_ROWS_SQL = f"""
+SELECT symbol, bar_date AS feature_date, ma5, ma20, rsi, macd, volatility, label
+FROM ({TRAINING_SET_SQL}) t
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY bar_date DESC) = 1"""

@@ -76,3 +76,50 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
     series = _with_averages(bucketed, CHART_KEY)
     return req.select("request_id", *CHART_KEY).join(series, CHART_KEY).select(
         "request_id", "symbol", "bar_date", "close", "ma20", "ma50")
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _price_chart_sql(as_of=DEFAULT_AS_OF) -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+    return f"""
+SELECT symbol, bar_date, close,
+       CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+       CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma50
+FROM ({curated_bars_sql(as_of)}) c
+WHERE bar_date > DATE '{as_of}' - INTERVAL 24 MONTH
+WINDOW w20 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY symbol ORDER BY bar_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)"""
+
+
+PRICE_CHART_TWO_YEARS_DAILY_SQL = _price_chart_sql()
+
+
+def _chart_requests_sql() -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+    from tickerscope.operators.requests import REQUEST_VALIDATION_SQL
+    return f"""
+WITH v AS (SELECT request_id, symbol, bar_interval, CAST(requested_at AS DATE) AS as_of,
+                  CASE WHEN period LIKE '%mo'
+                       THEN CAST(regexp_extract(period, '^([0-9]+)mo$', 1) AS INTEGER)
+                       ELSE 12 * CAST(regexp_extract(period, '^([0-9]+)y$', 1) AS INTEGER)
+                  END AS months
+           FROM ({REQUEST_VALIDATION_SQL}) r WHERE status = 'ok' AND action = 'chart'),
+b AS ({curated_bars_sql('9999-12-31')}),
+w AS (SELECT v.request_id, v.symbol, b.bar_date, b.close,
+             CASE v.bar_interval WHEN '1wk' THEN CAST(date_trunc('week', b.bar_date) AS DATE)
+                                 WHEN '1mo' THEN CAST(date_trunc('month', b.bar_date) AS DATE)
+                                 ELSE b.bar_date END AS bucket
+      FROM v JOIN b ON b.symbol = v.symbol AND b.bar_date <= v.as_of
+                   AND b.bar_date > v.as_of - to_months(v.months)),
+s AS (SELECT request_id, symbol, bucket AS bar_date, arg_max(close, bar_date) AS close
+      FROM w GROUP BY ALL)
+SELECT request_id, symbol, bar_date, close,
+       CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS ma20,
+       CASE WHEN count(close) OVER w50 = 50 THEN avg(close) OVER w50 END AS ma50
+FROM s
+WINDOW w20 AS (PARTITION BY request_id ORDER BY bar_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+       w50 AS (PARTITION BY request_id ORDER BY bar_date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)"""
+
+
+CHART_REQUESTS_SQL = _chart_requests_sql()
