@@ -505,7 +505,7 @@ def context_assembly(spark, data_dir, as_of=DEFAULT_AS_OF):
 def compliance_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Compliance per tracked symbol; appends the compliance stage log."""
     t = _tables(spark, data_dir)
-    clean = _clean(t, as_of)
+    clean = _clean(t, as_of).checkpoint()
     out = research.compliance_run(distinct_symbols(t.tracked_symbols),
                                   research.signal_run(clean, as_of),
                                   risk.risk_snapshot(clean, as_of), t.restricted_symbols,

@@ -124,8 +124,14 @@ def research_decisions(inputs: ResearchInputs, as_of=DEFAULT_AS_OF,
                        generator: Callable[[str], str] | None = None,
                        n_trees: int = model.N_TREES, seed: int = model.SEED,
                        threshold: float = rules.SIGNAL_THRESHOLD) -> DataFrame:
-    """The wide per-symbol result of a run: context, signal, compliance and advice."""
-    clean = clean_bars(inputs.daily_bars, as_of)
+    """The wide per-symbol result of a run: context, signal, compliance and advice.
+
+    The curated bars feed three branches (market snapshot, risk, model features) that
+    push different date filters into the scan, so Spark cannot reuse one exchange for
+    them; they are curated once and checkpointed to the shared checkpoint folder,
+    which keeps their partitioning on symbol for the windows downstream.
+    """
+    clean = clean_bars(inputs.daily_bars, as_of).checkpoint()
     ctx = context_assembly(inputs, as_of, clean)
     sig = signal_run(clean, as_of, n_trees, seed, threshold).select(
         "symbol", "signal", "confidence", "accuracy", "strategy", "p_buy", "p_sell", "p_hold")

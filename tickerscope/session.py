@@ -25,14 +25,15 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on Python workers (as ``--py-files`` would).
+    """Make this package importable on local Python workers.
 
-    Zips the installed package once per application and adds it with ``addPyFile``,
-    which distributes it to every executor.
+    On a cluster the package is deployed with the job (``spark-submit --py-files
+    tickerscope.zip`` or an installed wheel), so nothing is shipped. In local mode the
+    package is zipped once per application and added with ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
