@@ -2,7 +2,8 @@
 
 from tickerscope.operators import (audit, bars, compliance, coverage, filings, news, reports,
                                    requests, risk, training)
-from tickerscope.plans import charts, jobs, series
+from tickerscope.plans import charts, jobs, research, series
+from tickerscope.sources import payloads
 
 CASES = {
     "bars_ingest": (jobs.bars_ingest, bars.CURATED_BARS_SQL),
@@ -58,4 +59,10 @@ CASES = {
     "scoring_rows": (jobs.scoring_rows, training.SCORING_ROWS_SQL),
     "price_chart": (jobs.price_chart, charts.PRICE_CHART_TWO_YEARS_DAILY_SQL),
     "chart_requests_run": (jobs.chart_requests_run, charts.CHART_REQUESTS_SQL),
+    "news_payload_ingest": (jobs.news_payload_ingest, payloads.NEWS_PAYLOAD_INGEST_SQL),
+    "filing_payload_ingest": (jobs.filing_payload_ingest, payloads.FILING_PAYLOAD_INGEST_SQL),
+    "news_payload_stream": (jobs.news_payload_stream, payloads.NEWS_PAYLOAD_INGEST_SQL),
+    "payload_news_digest": (jobs.payload_news_digest, news.PAYLOAD_NEWS_DIGEST_SQL),
+    "payload_filings_digest": (jobs.payload_filings_digest, filings.PAYLOAD_FILINGS_DIGEST_SQL),
+    "context_assembly": (jobs.context_assembly, research.CONTEXT_ASSEMBLY_SQL),
 }

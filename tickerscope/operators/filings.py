@@ -154,3 +154,31 @@ SELECT symbol, CAST(rank AS INTEGER) AS line_no,
 FROM r WHERE rank IS NOT NULL
 UNION ALL
 SELECT symbol, 0, 'No filings available.' FROM r WHERE rank IS NULL"""
+
+
+def _payload_filings_digest_sql() -> str:
+    from tickerscope.operators.news import END_OF_AS_OF_SQL
+    from tickerscope.sources.payloads import FILING_RESPONSES_SQL
+    forms = ", ".join(f"'{f}'" for f in KEY_FORMS)
+    return f"""
+WITH latest AS (
+  SELECT symbol, fetch_id, els FROM ({FILING_RESPONSES_SQL}) r
+  WHERE error IS NULL AND requested_at < {END_OF_AS_OF_SQL}
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requested_at DESC, fetch_id DESC) = 1),
+e AS (SELECT symbol, fetch_id, unnest(generate_series(1, len(els))) AS i, els FROM latest),
+k AS (SELECT symbol, fetch_id, i, els[i].formType AS form_type,
+             TRY_CAST(els[i].filedAt AS TIMESTAMPTZ) AS filed_at, els[i].title AS title,
+             els[i].description AS description, els[i].linkToFilingDetails AS link FROM e),
+top AS (SELECT * FROM k WHERE form_type IN ({forms}) AND filed_at IS NOT NULL
+                             AND link IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY filed_at DESC, i) <= {TOP_K}),
+lists AS (SELECT symbol, list(struct_pack(form_type := form_type, filed_at := filed_at,
+                                          title := title, description := description,
+                                          link := link) ORDER BY filed_at DESC, i) AS filings
+          FROM top GROUP BY symbol)
+SELECT t.symbol, l.fetch_id, coalesce(f.filings, []) AS filings,
+       CAST(coalesce(len(f.filings), 0) AS INTEGER) AS filings_count
+FROM ({_tracked()}) t LEFT JOIN latest l USING (symbol) LEFT JOIN lists f USING (symbol)"""
+
+
+PAYLOAD_FILINGS_DIGEST_SQL = _payload_filings_digest_sql()

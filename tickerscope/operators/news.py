@@ -210,3 +210,21 @@ t AS (SELECT article_id, unnest(regexp_extract_all(title, '{TOKEN_PATTERN}')) AS
 SELECT article_id, tok AS symbol, bool_or(in_title) AS in_title,
        bool_or(in_description) AS in_description
 FROM t JOIN tracked ON t.tok = tracked.symbol GROUP BY article_id, tok"""
+
+
+def _payload_news_digest_sql() -> str:
+    from tickerscope.sources.payloads import NEWS_RESPONSES_SQL
+    return f"""
+WITH latest AS (
+  SELECT symbol, fetch_id, els FROM ({NEWS_RESPONSES_SQL}) r
+  WHERE error IS NULL AND requested_at < {END_OF_AS_OF_SQL}
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY requested_at DESC, fetch_id DESC) = 1)
+SELECT t.symbol, l.fetch_id,
+       coalesce(list_transform(l.els[1:{TOP_K}], lambda x: coalesce(x.title, '')), []::VARCHAR[])
+         AS headlines,
+       coalesce(list_transform(l.els[1:{TOP_K}], lambda x: coalesce(x.description, '')),
+                []::VARCHAR[]) AS summaries
+FROM ({_tracked_sql()}) t LEFT JOIN latest l USING (symbol)"""
+
+
+PAYLOAD_NEWS_DIGEST_SQL = _payload_news_digest_sql()

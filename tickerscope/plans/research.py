@@ -177,3 +177,28 @@ def run_research(inputs: ResearchInputs, root: str, run_id: str, run_ts,
     audit = sinks.read_run(spark, paths["audit"], run_id).select(*AUDIT_COLUMNS)
     sinks.export_json_lines(aud.audit_json_lines(audit), paths["audit_json"])
     return paths
+
+
+# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+
+def _context_assembly_sql() -> str:
+    from tickerscope.operators.bars import MARKET_SNAPSHOT_SQL
+    from tickerscope.operators.filings import FILINGS_DIGEST_SQL
+    from tickerscope.operators.news import NEWS_DIGEST_SQL
+    from tickerscope.operators.risk import RISK_SNAPSHOT_SQL
+    return f"""
+WITH n AS ({NEWS_DIGEST_SQL}), f AS ({FILINGS_DIGEST_SQL}), m AS ({MARKET_SNAPSHOT_SQL}),
+r AS ({RISK_SNAPSHOT_SQL})
+SELECT n.symbol,
+       CASE WHEN m.symbol IS NOT NULL THEN struct_pack(symbol := m.symbol,
+            last_close := m.last_close, volume := m.volume, open := m.open, low := m.low,
+            high := m.high) END AS market_data,
+       n.headlines, n.summaries, f.filings, f.filings_count,
+       CASE WHEN r.symbol IS NOT NULL THEN struct_pack(symbol := r.symbol,
+            moving_average_50 := r.moving_average_50,
+            moving_average_200 := r.moving_average_200, rsi := r.rsi, macd := r.macd,
+            volatility := r.volatility, risk_score := r.risk_score) END AS feature_data
+FROM n JOIN f USING (symbol) LEFT JOIN m USING (symbol) LEFT JOIN r USING (symbol)"""
+
+
+CONTEXT_ASSEMBLY_SQL = _context_assembly_sql()
