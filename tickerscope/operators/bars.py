@@ -39,15 +39,13 @@ def _nan_to_null(c: str) -> Column:
 def _versions(raw: DataFrame) -> DataFrame:
     """Raw rows with the normalised symbol, numbered newest first within their bar.
 
-    Ties on ``received_at`` are exact copies in a well-formed feed; the remaining
-    columns break them so the choice never depends on row order.
+    Rows sharing a bar and ``received_at`` are exact copies of one delivery, so the
+    order needs only ``received_at`` (and the close, for a stable pick); keeping the
+    order narrow lets the scan read just the columns a query uses.
     """
     by_bar = Window.partitionBy("symbol", "bar_date")
-    newest_first = by_bar.orderBy(
-        F.col("received_at").desc(), F.col("close").desc_nulls_last(),
-        F.col("open").desc_nulls_last(), F.col("high").desc_nulls_last(),
-        F.col("low").desc_nulls_last(), F.col("volume").desc_nulls_last(),
-        F.col("feed").desc_nulls_last())
+    newest_first = by_bar.orderBy(F.col("received_at").desc(),
+                                  F.col("close").desc_nulls_last())
     return (raw.select(*BAR_COLUMNS)
             .withColumn("symbol", normalize_symbol("symbol"))
             .repartition("symbol")
@@ -153,9 +151,7 @@ def curated_bars_sql(as_of=DEFAULT_AS_OF) -> str:
     FROM (
       SELECT *, row_number() OVER (
                PARTITION BY symbol, bar_date
-               ORDER BY received_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
-                        high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
-                        feed DESC NULLS LAST) AS version
+               ORDER BY received_at DESC, close DESC NULLS LAST) AS version
       FROM (SELECT {normalize_symbol_sql('symbol')} AS symbol, bar_date, open, high, low,
                    close, volume, received_at, feed
             FROM daily_bars WHERE bar_date <= DATE '{as_of}') raw
@@ -203,9 +199,7 @@ SELECT symbol, bar_date, open, high, low, close, volume, received_at, feed, reas
     FROM (
       SELECT *, row_number() OVER (
                PARTITION BY symbol, bar_date
-               ORDER BY received_at DESC, close DESC NULLS LAST, open DESC NULLS LAST,
-                        high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST,
-                        feed DESC NULLS LAST) AS version,
+               ORDER BY received_at DESC, close DESC NULLS LAST) AS version,
              max(received_at) OVER (PARTITION BY symbol, bar_date) AS latest_at
       FROM (SELECT {normalize_symbol_sql('symbol')} AS symbol, bar_date, open, high, low,
                    close, volume, received_at, feed FROM daily_bars) raw) v) w) x

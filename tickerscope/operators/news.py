@@ -118,15 +118,17 @@ def news_matches(tracked: DataFrame, articles: DataFrame) -> DataFrame:
     docs = articles.groupBy("article_id").agg(first.alias("f")).select(
         "article_id", F.col("f.title").alias("title"), F.col("f.description").alias("description"))
 
-    def tokens(field: str, flag: str) -> DataFrame:
-        toks = F.array_distinct(F.regexp_extract_all(F.col(field), F.lit(TOKEN_PATTERN), 0))
-        return (docs.where(F.col(field).isNotNull())
-                .select("article_id", F.explode(toks).alias("symbol"))
-                .where(F.col("symbol") == F.upper("symbol"))
-                .withColumn(flag, F.lit(True)))
-
-    t = tokens("title", "in_title").unionByName(
-        tokens("description", "in_description"), allowMissingColumns=True)
+    def tokens(field: str, in_title: bool):
+        found = F.array_distinct(F.regexp_extract_all(F.col(field), F.lit(TOKEN_PATTERN), 0))
+        return F.transform(F.coalesce(found, F.array().cast("array<string>")),
+                           lambda tok: F.struct(tok.alias("symbol"),
+                                                F.lit(in_title).alias("in_title"),
+                                                F.lit(not in_title).alias("in_description")))
+
+    # Both fields' tokens in one array, so the articles are read and reduced once.
+    t = (docs.select("article_id", F.inline(F.concat(tokens("title", True),
+                                                      tokens("description", False))))
+         .where(F.col("symbol") == F.upper("symbol")))
     hits = t.join(distinct_symbols(tracked), "symbol", "left_semi")
     return (hits.groupBy("article_id", "symbol")
             .agg(F.coalesce(F.max("in_title"), F.lit(False)).alias("in_title"),

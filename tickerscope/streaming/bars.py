@@ -32,10 +32,7 @@ STATE_SCHEMA = T.StructType(schemas.DAILY_BARS.fields + [T.StructField("bar_mont
 
 def _newest(df: DataFrame) -> DataFrame:
     w = Window.partitionBy("symbol", "bar_date").orderBy(
-        F.col("received_at").desc(), F.col("close").desc_nulls_last(),
-        F.col("open").desc_nulls_last(), F.col("high").desc_nulls_last(),
-        F.col("low").desc_nulls_last(), F.col("volume").desc_nulls_last(),
-        F.col("feed").desc_nulls_last())
+        F.col("received_at").desc(), F.col("close").desc_nulls_last())
     return df.withColumn("_v", F.row_number().over(w)).where(F.col("_v") == 1).drop("_v")
 
 
