@@ -65,4 +65,5 @@ CASES = {
     "payload_news_digest": (jobs.payload_news_digest, news.PAYLOAD_NEWS_DIGEST_SQL),
     "payload_filings_digest": (jobs.payload_filings_digest, filings.PAYLOAD_FILINGS_DIGEST_SQL),
     "context_assembly": (jobs.context_assembly, research.CONTEXT_ASSEMBLY_SQL),
+    "feed_quality": (jobs.feed_quality, bars.FEED_QUALITY_SQL),
 }

@@ -87,6 +87,19 @@ def bars_quarantine(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return labelled.where(F.col("reason").isNotNull())
 
 
+def feed_quality(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Raw feed rows per (symbol, feed, outcome): 'kept' or the quarantine reason.
+
+    A data-quality summary of the price feed: how many deliveries each symbol's eod,
+    backfill and correction feeds contributed and why the unused ones were set aside.
+    Counts add up to the raw row count.
+    """
+    labelled = label_feed(raw, as_of)
+    return (labelled.groupBy("symbol", "feed",
+                             F.coalesce("reason", F.lit("kept")).alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 def complete_bars(bars: DataFrame) -> DataFrame:
     """Curated bars whose five price and volume fields are all present."""
     return bars.dropna(how="any", subset=["open", "high", "low", "close", "volume"]).select(
@@ -207,3 +220,13 @@ WHERE reason IS NOT NULL"""
 
 
 BARS_QUARANTINE_SQL = _quarantine_sql()
+
+
+def _feed_quality_sql(as_of=DEFAULT_AS_OF) -> str:
+    body = _quarantine_sql(as_of).replace("WHERE reason IS NOT NULL", "")
+    return f"""
+SELECT symbol, feed, coalesce(reason, 'kept') AS outcome, count(*) AS rows
+FROM ({body}) q GROUP BY ALL"""
+
+
+FEED_QUALITY_SQL = _feed_quality_sql()

@@ -89,6 +89,10 @@ def bars_quarantine(spark, data_dir, as_of=DEFAULT_AS_OF):
                                             "bars_quarantine"))
 
 
+def feed_quality(spark, data_dir, as_of=DEFAULT_AS_OF):
+    return bops.feed_quality(_tables(spark, data_dir).daily_bars, as_of)
+
+
 def complete_bars(spark, data_dir, as_of=DEFAULT_AS_OF):
     return bops.complete_bars(_clean(_tables(spark, data_dir), as_of))
 
