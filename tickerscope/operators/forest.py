@@ -67,6 +67,11 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Gener
     slot_w = draws[slot_tree, slot_sample].astype("float64")
     slot_onehot = np.zeros((len(slot_w), K))
     slot_onehot[np.arange(len(slot_w)), y[slot_sample]] = slot_w
+    # Rank of every sample's value per feature: sorting slots by (node, value) becomes
+    # one integer sort on node * n + rank.
+    value_rank = np.empty((n, n_features), dtype=np.int64)
+    for f in range(n_features):
+        value_rank[np.argsort(X[:, f], kind="stable"), f] = np.arange(n)
 
     # Node table, grown level by level; root of tree t is node t.
     node_tree = [np.arange(n_trees)]
@@ -92,14 +97,16 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Gener
         n_samples = np.bincount(local, minlength=m)
         splittable = (n_samples >= 2) & (np.count_nonzero(counts, axis=1) > 1)
 
-        xs_all = X[slot_sample[s_idx]]                    # (slots, F)
+        samples = slot_sample[s_idx]
+        xs_all = X[samples]                               # (slots, F)
+        ranks = value_rank[samples]
         best_score = np.full((m, n_features), -np.inf)
         best_thr = np.zeros((m, n_features))
         lo = np.full((m, n_features), np.inf)
         hi = np.full((m, n_features), -np.inf)
         for f in range(n_features):
             xf = xs_all[:, f]
-            order = np.lexsort((xf, local))
+            order = np.argsort(local * n + ranks[:, f])
             node_s = local[order]
             x_s = xf[order]
             cum = np.cumsum(onehot[order], axis=0)
@@ -123,10 +130,14 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Gener
                 score = (left_c ** 2).sum(axis=1) / nl + (right_c ** 2).sum(axis=1) / nr
             score = np.where(valid, score, -np.inf)
             # Best position per node: highest score, first position among ties.
-            pick = np.lexsort((np.arange(len(score)), -score, node_s))
-            firsts = pick[_segment_starts(node_s[pick])]
-            nodes_f = node_s[firsts]
-            best_score[nodes_f, f] = score[firsts]
+            seg_max = np.maximum.reduceat(score, starts)
+            hit = np.where(score == seg_max[np.searchsorted(starts, np.arange(len(score)),
+                                                            side="right") - 1],
+                           np.arange(len(score)), len(score))
+            firsts = np.minimum.reduceat(hit, starts)
+            firsts = np.minimum(firsts, np.r_[starts[1:], len(score)] - 1)
+            nodes_f = seg_node
+            best_score[nodes_f, f] = seg_max
             p = firsts
             nxt = np.minimum(p + 1, len(x_s) - 1)
             thr = (x_s[p] + x_s[nxt]) / 2.0

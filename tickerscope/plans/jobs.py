@@ -383,10 +383,11 @@ def missing_symbols(spark, data_dir, as_of=DEFAULT_AS_OF):
     return cov.missing_symbols(t.tracked_symbols, _clean(t, as_of), as_of)
 
 
-def _validated(spark, data_dir):
+def _validated(spark, data_dir, curated=None):
     t = _tables(spark, data_dir)
-    known = bops.clean_bars(t.daily_bars, "9999-12-31").select("symbol").distinct()
-    return req.validate_requests(t.analysis_requests, known)
+    if curated is None:
+        curated = bops.clean_bars(t.daily_bars, "9999-12-31")
+    return req.validate_requests(t.analysis_requests, curated.select("symbol").distinct())
 
 
 def request_validation(spark, data_dir):
@@ -403,9 +404,11 @@ def request_demand(spark, data_dir):
 
 
 def chart_requests_run(spark, data_dir):
+    """Chart rows for every valid chart request; bars are curated once for both the
+    known-symbol check and the charts."""
     t = _tables(spark, data_dir)
-    return charts.chart_requests(_validated(spark, data_dir),
-                                 bops.clean_bars(t.daily_bars, "9999-12-31"))
+    curated = bops.clean_bars(t.daily_bars, "9999-12-31").checkpoint()
+    return charts.chart_requests(_validated(spark, data_dir, curated), curated)
 
 
 # ---- audit trail -----------------------------------------------------------------
