@@ -26,9 +26,12 @@ def audit_dedupe(audit: DataFrame) -> DataFrame:
     """One row per (run_id, symbol): the one with the latest logged_at.
 
     Idempotent, and independent of row order: ties on logged_at are exact copies.
+    Copies are collapsed first by a map-side-combined de-duplication, so the window
+    only ever sees a run's few retried writes of a symbol.
     """
     w = Window.partitionBy("run_id", "symbol").orderBy(F.col("logged_at").desc())
-    return (audit.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    return (distinct_decisions(audit)
+            .withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
             .select(*AUDIT_COLUMNS))
 
 

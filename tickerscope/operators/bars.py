@@ -37,17 +37,24 @@ def _nan_to_null(c: str) -> Column:
 
 
 def _versions(raw: DataFrame) -> DataFrame:
-    """Raw rows with the normalised symbol, numbered newest first within their bar.
-
-    Rows sharing a bar and ``received_at`` are exact copies of one delivery, so the
-    order needs only ``received_at`` (and the close, for a stable pick); keeping the
-    order narrow lets the scan read just the columns a query uses.
+    """Distinct raw rows with their copy count, numbered newest first within their bar.
+
+    Rows equal in (symbol, bar_date, received_at) are copies of one delivery. They are
+    collapsed first by an aggregate on those keys, which combines map-side, so even a
+    group of copies holding a large share of the feed never lands in one task; the
+    per-column aggregates let the scan read only the columns a query uses. Versions of
+    a bar are then ordered by ``received_at`` (and the close, for a stable pick) and
+    hash-partitioned on ``symbol`` (one row per trading day and version), so later
+    per-symbol windows reuse that exchange.
     """
     by_bar = Window.partitionBy("symbol", "bar_date")
     newest_first = by_bar.orderBy(F.col("received_at").desc(),
                                   F.col("close").desc_nulls_last())
-    return (raw.select(*BAR_COLUMNS)
-            .withColumn("symbol", normalize_symbol("symbol"))
+    keys = ["symbol", "bar_date", "received_at"]
+    values = [c for c in BAR_COLUMNS if c not in keys]
+    distinct = raw.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values],
+                                      F.count(F.lit(1)).alias("_copies"))
+    return (distinct.withColumn("symbol", normalize_symbol("symbol"))
             .repartition("symbol")
             .withColumn("_version", F.row_number().over(newest_first))
             .withColumn("_latest_at", F.max("received_at").over(by_bar)))
@@ -58,7 +65,8 @@ def label_feed(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
     Reasons, first match wins: 'future' (bar_date after as_of), 'superseded' (a later
     version of the bar exists), 'bad_close' (latest version with an unusable close),
-    'repeat' (a copy of the kept row beyond the first).
+    'repeat' (a copy of the kept row beyond the first). Distinct rows are labelled once
+    and expanded back to their copy count, so the output has the input's row count.
     """
     v = _versions(raw)
     reason = (F.when(F.col("bar_date") > _date(as_of), F.lit("future"))
@@ -66,7 +74,11 @@ def label_feed(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
               .when(F.max(F.when(F.col("_version") == 1, bad_close(F.col("close"))))
                     .over(Window.partitionBy("symbol", "bar_date")), F.lit("bad_close"))
               .when(F.col("_version") > 1, F.lit("repeat")))
-    return v.withColumn("reason", reason).drop("_version", "_latest_at")
+    labelled = v.withColumn("_reason", reason)
+    copies = labelled.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    final = F.when(F.col("_reason").isNull() & (F.col("_copy") > 1), F.lit("repeat")).otherwise(
+        F.col("_reason"))
+    return copies.withColumn("reason", final).select(*BAR_COLUMNS, "reason")
 
 
 def clean_bars(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
