@@ -72,7 +72,9 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
     window_bars = keys.join(monthly, ["symbol", "_month"]).where(
         (F.col("bar_date") <= F.col("as_of"))
         & (F.col("bar_date") > F.add_months(F.col("as_of"), -F.col("_months"))))
-    bucketed = _buckets(window_bars, CHART_KEY, F.col("bar_interval"))
+    # One exchange on the chart key serves the bucket aggregate, the moving-average
+    # window and the join back to the requests.
+    bucketed = _buckets(window_bars.repartition(*CHART_KEY), CHART_KEY, F.col("bar_interval"))
     series = _with_averages(bucketed, CHART_KEY)
     return req.select("request_id", *CHART_KEY).join(series, CHART_KEY).select(
         "request_id", "symbol", "bar_date", "close", "ma20", "ma50")
