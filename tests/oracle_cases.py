@@ -66,4 +66,5 @@ CASES = {
     "payload_filings_digest": (jobs.payload_filings_digest, filings.PAYLOAD_FILINGS_DIGEST_SQL),
     "context_assembly": (jobs.context_assembly, research.CONTEXT_ASSEMBLY_SQL),
     "feed_quality": (jobs.feed_quality, bars.FEED_QUALITY_SQL),
+    "bar_gaps": (jobs.bar_gaps, coverage.BAR_GAPS_SQL),
 }

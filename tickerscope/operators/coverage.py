@@ -62,6 +62,37 @@ def missing_symbols(tracked: DataFrame, bars: DataFrame, as_of=DEFAULT_AS_OF,
                     "reason"))
 
 
+# Fewest missing weekdays reported as a gap; raise it to keep only longer halts.
+MIN_GAP_WEEKDAYS = 1
+# A Monday, the origin of the weekday count below.
+_MONDAY = "1970-01-05"
+
+
+def _weekdays_through(day: F.Column) -> F.Column:
+    """Weekdays from the origin Monday through ``day`` inclusive."""
+    n = F.datediff(day, F.to_date(F.lit(_MONDAY)))
+    return F.floor(n / 7) * 5 + F.least(n % 7 + 1, F.lit(5))
+
+
+def bar_gaps(bars: DataFrame, min_weekdays: int = MIN_GAP_WEEKDAYS) -> DataFrame:
+    """Absences in each symbol's curated history (holidays, trading halts, outages).
+
+    One row per pair of consecutive bars with at least ``min_weekdays`` weekdays
+    between them: the last bar before (gap_start), the first bar after (gap_end) and
+    the weekdays missing. Indicator frames count bars, not days, so these are the
+    places where a 50-bar mean spans more calendar time than it seems.
+    """
+    from tickerscope.operators.indicators import by_symbol
+    prev = F.lag("bar_date").over(by_symbol())
+    b = bars.select("symbol", "bar_date").withColumn("gap_start", prev)
+    missing = (_weekdays_through(F.date_sub(F.col("bar_date"), 1))
+               - _weekdays_through(F.col("gap_start")))
+    return (b.withColumn("missing_weekdays", missing.cast("int"))
+            .where(F.col("missing_weekdays") >= min_weekdays)
+            .select("symbol", "gap_start", F.col("bar_date").alias("gap_end"),
+                    "missing_weekdays"))
+
+
 # ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _coverage_sql() -> str:
@@ -103,3 +134,22 @@ WHERE c.all_bars IS NULL OR c.recent < {MIN_MODEL_BARS}"""
 
 DATA_COVERAGE_SQL = _coverage_sql()
 MISSING_SYMBOLS_SQL = _missing_sql()
+
+
+def _bar_gaps_sql() -> str:
+    from tickerscope.operators.bars import curated_bars_sql
+
+    def w(day: str) -> str:
+        n = f"date_diff('day', DATE '{_MONDAY}', {day})"
+        return f"(({n}) // 7 * 5 + least(({n}) % 7 + 1, 5))"
+    return f"""
+SELECT symbol, gap_start, gap_end, CAST(missing AS INTEGER) AS missing_weekdays FROM (
+  SELECT symbol, lag(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date) AS gap_start,
+         bar_date AS gap_end,
+         {w("CAST(bar_date - INTERVAL 1 DAY AS DATE)")}
+           - {w("lag(bar_date) OVER (PARTITION BY symbol ORDER BY bar_date)")} AS missing
+  FROM ({curated_bars_sql()}) c) g
+WHERE missing >= {MIN_GAP_WEEKDAYS}"""
+
+
+BAR_GAPS_SQL = _bar_gaps_sql()

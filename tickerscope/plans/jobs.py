@@ -266,7 +266,7 @@ def forest_models(spark, data_dir, model_as_of=MODEL_AS_OF):
 def model_rescore(spark, data_dir, model_as_of=MODEL_AS_OF, as_of=DEFAULT_AS_OF):
     """Scores each symbol's newest bar with its stored forest, fitting only if none is stored."""
     trees_path, scaler_path = _model_paths(spark, data_dir, model_as_of)
-    if not bar_stream._exists(spark, os.path.join(trees_path, "_SUCCESS")):
+    if not sinks.path_exists(spark, os.path.join(trees_path, "_SUCCESS")):
         forest_models(spark, data_dir, model_as_of)
     t = _tables(spark, data_dir)
     rows = tr.feature_rows(bops.lookback(_clean(t, as_of), tr.TRAINING_PERIOD, as_of))
@@ -378,6 +378,10 @@ def data_coverage(spark, data_dir, as_of=DEFAULT_AS_OF):
                              t.restricted_symbols, as_of)
 
 
+def bar_gaps(spark, data_dir, as_of=DEFAULT_AS_OF, min_weekdays=cov.MIN_GAP_WEEKDAYS):
+    return cov.bar_gaps(_clean(_tables(spark, data_dir), as_of), min_weekdays)
+
+
 def missing_symbols(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = _tables(spark, data_dir)
     return cov.missing_symbols(t.tracked_symbols, _clean(t, as_of), as_of)
@@ -500,7 +504,7 @@ def stage_logs_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN
         rows = sinks.read_run(spark, paths[f"log_{log}"], run_id)
         c = rows.groupBy().agg(F.count(F.lit(1)).alias("rows"), F.first("action").alias("a"))
         c = c.select(F.lit(log).alias("log"), F.coalesce("a", F.lit(
-            sinks._stage_fields()[log][0])).alias("action"), "rows")
+            sinks.stage_action(log))).alias("action"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 

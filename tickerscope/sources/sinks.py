@@ -60,6 +60,19 @@ def stage_log_rows(decisions: DataFrame, log: str, run_id: str, run_ts) -> DataF
         F.lit(action).alias("action"), "symbol", *fields)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def stage_action(log: str) -> str:
+    """The action name recorded in a stage log."""
+    return _stage_fields()[log][0]
+
+
 def write_partitioned(df: DataFrame, path: str, by: str = "run_id") -> None:
     """Parquet with dynamic partition overwrite: only the partitions present are replaced."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -24,6 +24,7 @@ from tickerscope import schemas
 from tickerscope.functions.joins import bounded_broadcast
 from tickerscope.functions.symbols import normalize_symbol
 from tickerscope.operators.bars import BAR_COLUMNS, bad_close
+from tickerscope.sources.sinks import path_exists
 
 STATE = "state"
 MARKERS = "_batches"
@@ -44,15 +45,8 @@ def _marker(table: str, batch_id: int) -> str:
     return os.path.join(table, MARKERS, f"batch={int(batch_id)}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 def applied(spark: SparkSession, table: str, batch_id: int) -> bool:
-    return _exists(spark, _marker(table, batch_id))
+    return path_exists(spark, _marker(table, batch_id))
 
 
 def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -68,7 +62,7 @@ def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
                 .withColumn("bar_month", F.trunc("bar_date", "month")))
     incoming = _newest(incoming).checkpoint()
     state_path = _state_path(table)
-    if _exists(spark, state_path):
+    if path_exists(spark, state_path):
         months = incoming.select("bar_month").distinct()
         current = spark.read.schema(STATE_SCHEMA).parquet(state_path).join(
             bounded_broadcast(months), "bar_month", "left_semi")
