@@ -54,6 +54,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
     ship_package(spark)
+    checkpoint_dir(spark)
     return spark
 
 
@@ -69,13 +70,20 @@ def build_session(app_name: str = "tickerscope", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required. A local session without it (a single
+    machine, as in development) gets a fresh scratch folder for this application.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        path = tempfile.mkdtemp(prefix="run-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path
 
 
