@@ -76,7 +76,7 @@ def duck_rows(con, sql: str, cols: list[str]):
     rel = con.sql(sql)
     names = [d[0] for d in rel.description]
     missing = [c for c in cols if c not in names]
-    assert not missing, f"reference SQL lacks columns {missing}"
+    assert not missing, f"expected-result SQL lacks columns {missing}"
     idx = [names.index(c) for c in cols]
     return [tuple(norm(r[i]) for i in idx) for r in rel.fetchall()]
 

@@ -24,7 +24,7 @@ def normalize_symbol(col: Column | str) -> Column:
 
 
 def normalize_symbol_sql(expr: str) -> str:
-    """DuckDB SQL of :func:`normalize_symbol` for reference queries."""
+    """DuckDB SQL of :func:`normalize_symbol` for expected-result queries."""
     return f"NULLIF(upper(regexp_replace({expr}, '{EDGE_PATTERN}', '', 'g')), '')"
 
 

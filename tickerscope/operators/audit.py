@@ -98,7 +98,7 @@ def audit_json_lines(audit: DataFrame) -> DataFrame:
     return audit.select("run_id", "symbol", "logged_at", line.alias("line"))
 
 
-# ---- reference SQL (DuckDB) over the raw ``audit_log`` (and policy) tables -------------
+# ---- expected-result SQL (DuckDB) over the raw ``audit_log`` (and policy) tables -------------
 
 AUDIT_DEDUPE_SQL = """
 SELECT * FROM audit_log

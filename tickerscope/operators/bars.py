@@ -162,7 +162,7 @@ def resample(bars: DataFrame, interval: str = "1d") -> DataFrame:
                  F.count(F.lit(1)).cast("int").alias("bars")))
 
 
-# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table ------------------------
+# ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table ------------------------
 
 def curated_bars_sql(as_of=DEFAULT_AS_OF) -> str:
     """SELECT of the curated bars as of a date, for use as a CTE body."""

@@ -82,7 +82,7 @@ def compliance(df: DataFrame, restricted: DataFrame, limits: DataFrame) -> DataF
     return compliance_columns(attach_risk_limit(flag_restricted(df, restricted), limits))
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _restricted_flags_sql() -> str:
     from tickerscope.functions.symbols import normalize_symbol_sql as ns

@@ -93,7 +93,7 @@ def bar_gaps(bars: DataFrame, min_weekdays: int = MIN_GAP_WEEKDAYS) -> DataFrame
                     "missing_weekdays"))
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _coverage_sql() -> str:
     from tickerscope.functions.symbols import normalize_symbol_sql as ns

@@ -104,7 +104,7 @@ def payload_filings_digest(tracked: DataFrame, responses: DataFrame, as_of=DEFAU
     return out.select("symbol", "fetch_id", "filings", "filings_count")
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _key_filings_sql() -> str:
     from tickerscope.functions.symbols import normalize_symbol_sql

@@ -135,7 +135,7 @@ def news_matches(tracked: DataFrame, articles: DataFrame) -> DataFrame:
                  F.coalesce(F.max("in_description"), F.lit(False)).alias("in_description")))
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _tracked_sql() -> str:
     from tickerscope.functions.symbols import normalize_symbol_sql

@@ -123,7 +123,7 @@ def research_reports(decisions: DataFrame) -> DataFrame:
     return decisions.select("symbol", report.alias("report"))
 
 
-# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+# ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
 
 def _indicator_table_sql() -> str:
     from tickerscope.operators.bars import MARKET_SNAPSHOT_SQL

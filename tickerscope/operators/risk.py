@@ -204,7 +204,7 @@ def risk_history(bars: DataFrame, first_day: str = "2026-01-01",
                                        "moving_average_200"))
 
 
-# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+# ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
 
 def risk_score_sql(vol: str, rsi: str, macd: str, ma50: str, ma200: str) -> str:
     """DuckDB form of :func:`tickerscope.functions.rules.risk_score`."""

@@ -105,7 +105,7 @@ def scoring_rows(rows: DataFrame) -> DataFrame:
                     *[F.col(f"r.{c}").alias(c) for c in FEATURES], F.col("r.label").alias("label")))
 
 
-# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
+# ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table -------------------------
 
 def _training_set_sql(as_of=DEFAULT_AS_OF) -> str:
     from tickerscope.operators.bars import curated_bars_sql

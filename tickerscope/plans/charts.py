@@ -80,7 +80,7 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
         "request_id", "symbol", "bar_date", "close", "ma20", "ma50")
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _price_chart_sql(as_of=DEFAULT_AS_OF) -> str:
     from tickerscope.operators.bars import curated_bars_sql

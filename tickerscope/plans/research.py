@@ -179,7 +179,7 @@ def run_research(inputs: ResearchInputs, root: str, run_id: str, run_ts,
     return paths
 
 
-# ---- reference SQL (DuckDB) over the raw tables ---------------------------------------
+# ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _context_assembly_sql() -> str:
     from tickerscope.operators.bars import MARKET_SNAPSHOT_SQL

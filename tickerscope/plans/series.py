@@ -90,7 +90,7 @@ def direction_labels(bars, period=None, as_of=DEFAULT_AS_OF) -> DataFrame:
     return b.select("symbol", "bar_date", "next_ret", F.col("label").cast("int"))
 
 
-# ---- reference SQL (DuckDB) over the raw ``daily_bars`` table, all history ------------
+# ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table, all history ------------
 
 def _series_sql(select: str, inner: str = "") -> str:
     from tickerscope.operators.bars import curated_bars_sql
