@@ -14,6 +14,6 @@ def con(sf001):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, con, name):
+def test_matches_expected_result_sql(spark, sf001, con, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), con, sql)
