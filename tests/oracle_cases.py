@@ -67,4 +67,5 @@ CASES = {
     "context_assembly": (jobs.context_assembly, research.CONTEXT_ASSEMBLY_SQL),
     "feed_quality": (jobs.feed_quality, bars.FEED_QUALITY_SQL),
     "bar_gaps": (jobs.bar_gaps, coverage.BAR_GAPS_SQL),
+    "risk_history": (jobs.risk_history, risk.RISK_HISTORY_SQL),
 }

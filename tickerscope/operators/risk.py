@@ -216,18 +216,21 @@ def risk_score_sql(vol: str, rsi: str, macd: str, ma50: str, ma200: str) -> str:
     return f"4e-1 * {v} + 2.5e-1 * {r} + 2e-1 * {m} + 1.5e-1 * {t}"
 
 
-def _ema_recursion_sql(source: str) -> str:
-    """Recursive CTE ``e(symbol, t, ema12, ema26, sig)`` over CTE ``source`` (symbol, t, close)."""
+def _ema_recursion_sql(source: str, keys: tuple[str, ...] = ("symbol",)) -> str:
+    """Recursive CTE ``e(<keys>, t, ema12, ema26, sig)`` over CTE ``source`` (keys, t, close)."""
     def k(span):
         a = 2.0 / (span + 1.0)
         return f"CAST({a!r} AS DOUBLE)", f"CAST({1.0 - a!r} AS DOUBLE)"
     (af, kf), (as_, ks), (ag, kg) = k(FAST_SPAN), k(SLOW_SPAN), k(SIGNAL_SPAN)
-    return f"""e(symbol, t, ema12, ema26, sig) AS (
-  SELECT symbol, t, close, close, 0e0 FROM {source} WHERE t = 1
+    cols = ", ".join(keys)
+    picked = ", ".join(f"s.{c}" for c in keys)
+    on = " AND ".join(f"s.{c} = e.{c}" for c in keys)
+    return f"""e({cols}, t, ema12, ema26, sig) AS (
+  SELECT {cols}, t, close, close, 0e0 FROM {source} WHERE t = 1
   UNION ALL
-  SELECT s.symbol, s.t, {kf} * e.ema12 + {af} * s.close, {ks} * e.ema26 + {as_} * s.close,
+  SELECT {picked}, s.t, {kf} * e.ema12 + {af} * s.close, {ks} * e.ema26 + {as_} * s.close,
          {kg} * e.sig + {ag} * (({kf} * e.ema12 + {af} * s.close) - ({ks} * e.ema26 + {as_} * s.close))
-  FROM e JOIN {source} s ON s.symbol = e.symbol AND s.t = e.t + 1)"""
+  FROM e JOIN {source} s ON {on} AND s.t = e.t + 1)"""
 
 
 def _risk_snapshot_sql(as_of=DEFAULT_AS_OF) -> str:
@@ -276,3 +279,48 @@ SELECT symbol,
          AS trend_risk,
        risk_score
 FROM ({RISK_SNAPSHOT_SQL}) s"""
+
+
+def _risk_history_sql(first_day: str = "2026-01-01", last_day: str = "2026-12-31") -> str:
+    """Brute force: every (symbol, day) window rebuilt and folded on its own."""
+    from tickerscope.operators.bars import curated_bars_sql
+    keys = "symbol, as_of"
+    w = f"PARTITION BY {keys} ORDER BY t"
+    return f"""
+WITH RECURSIVE c AS ({curated_bars_sql(last_day)}),
+d AS (SELECT symbol, bar_date AS as_of FROM c
+      WHERE bar_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'),
+b AS (SELECT d.symbol, d.as_of, c.bar_date, c.close,
+             row_number() OVER (PARTITION BY d.symbol, d.as_of ORDER BY c.bar_date) AS t,
+             count(*) OVER (PARTITION BY d.symbol, d.as_of) AS n
+      FROM d JOIN c ON c.symbol = d.symbol AND c.bar_date <= d.as_of
+                   AND c.bar_date > d.as_of - INTERVAL 12 MONTH),
+{_ema_recursion_sql('b', ('symbol', 'as_of'))},
+x AS (SELECT *, close - lag(close) OVER ({w}) AS change,
+             ln(close / lag(close) OVER ({w})) AS lr FROM b),
+y AS (SELECT *, CASE WHEN change > 0 THEN change WHEN change IS NOT NULL THEN 0e0 END AS gain,
+                CASE WHEN change < 0 THEN -change WHEN change IS NOT NULL THEN 0e0 END AS loss
+      FROM x),
+z AS (SELECT symbol, as_of, t, n,
+             avg(close) OVER ({w} ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS ma50,
+             avg(close) OVER ({w} ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS ma200,
+             count(change) OVER ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS c14,
+             avg(gain) OVER ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g,
+             avg(loss) OVER ({w} ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l,
+             count(lr) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS c30,
+             stddev_samp(lr) OVER ({w} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS vol
+      FROM y),
+s AS (SELECT z.symbol, z.as_of, CAST(z.n AS INTEGER) AS bars, z.ma50 AS moving_average_50,
+             z.ma200 AS moving_average_200,
+             CASE WHEN z.c14 = 14 THEN CASE WHEN z.l = 0 THEN 1e2
+                                           ELSE 1e2 - 1e2 / (1e0 + z.g / z.l) END END AS rsi,
+             (e.ema12 - e.ema26) - e.sig AS macd,
+             CASE WHEN z.c30 >= 2 THEN z.vol END AS volatility
+      FROM z JOIN e ON z.symbol = e.symbol AND z.as_of = e.as_of AND z.t = e.t
+      WHERE z.t = z.n)
+SELECT *, {risk_score_sql('volatility', 'rsi', 'macd', 'moving_average_50',
+                          'moving_average_200')} AS risk_score
+FROM s"""
+
+
+RISK_HISTORY_SQL = _risk_history_sql()
