@@ -31,6 +31,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_bars(spark: SparkSession, data_dir: str, fmt: str = "parquet",
+              symbols: DataFrame | list[str] | None = None) -> DataFrame:
+    """The raw price feed, optionally only for some symbols (matched after normalising).
+
+    ``symbols`` is a list or a DataFrame with a ``symbol`` column; the filter is a
+    semi join, so it works for a symbol list of any size.
+    """
+    from pyspark.sql import functions as F
+
+    from tickerscope.functions.symbols import distinct_symbols, normalize_symbol
+    bars = read_table(spark, data_dir, "daily_bars", fmt)
+    if symbols is None:
+        return bars
+    if isinstance(symbols, list):
+        symbols = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    wanted = distinct_symbols(symbols).withColumnRenamed("symbol", "_wanted")
+    return bars.join(wanted, normalize_symbol(F.col("symbol")) == F.col("_wanted"),
+                     "left_semi")
+
+
 class Tables:
     """Lazy accessor for the tables of one data folder: ``Tables(spark, d).daily_bars``."""
 
