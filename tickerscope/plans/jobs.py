@@ -408,11 +408,16 @@ def request_demand(spark, data_dir):
 
 
 def chart_requests_run(spark, data_dir):
-    """Chart rows for every valid chart request; bars are curated once for both the
-    known-symbol check and the charts."""
+    """Chart rows for every valid chart request.
+
+    Bars are curated once for both the known-symbol check and the charts, and the
+    validated requests (one row per request) are checkpointed, because both the chart
+    keys and the final answer join read them.
+    """
     t = _tables(spark, data_dir)
     curated = bops.clean_bars(t.daily_bars, "9999-12-31").checkpoint()
-    return charts.chart_requests(_validated(spark, data_dir, curated), curated)
+    valid = _validated(spark, data_dir, curated).checkpoint()
+    return charts.chart_requests(valid, curated)
 
 
 # ---- audit trail -----------------------------------------------------------------

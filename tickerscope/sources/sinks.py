@@ -8,6 +8,7 @@ else: writes are idempotent, which is what makes task and job retries safe.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +82,20 @@ def write_partitioned(df: DataFrame, path: str, by: str = "run_id") -> None:
 
 def write_stage_logs(decisions: DataFrame, root: str, run_id: str, run_ts,
                      logs: list[str] | None = None) -> dict[str, str]:
-    """Writes the stage logs of a run under ``<root>/logs/<log>``; returns their paths."""
-    paths = {}
-    for log in logs or STAGE_LOG_NAMES:
-        path = os.path.join(root, "logs", log)
-        write_partitioned(stage_log_rows(decisions, log, run_id, run_ts), path)
-        paths[log] = path
+    """Writes the stage logs of a run under ``<root>/logs/<log>``; returns their paths.
+
+    The logs are independent projections of the same table, so their writes are
+    submitted as concurrent Spark jobs and share the cluster instead of queueing.
+    """
+    logs = list(logs or STAGE_LOG_NAMES)
+    paths = {log: os.path.join(root, "logs", log) for log in logs}
+
+    def write(log: str) -> None:
+        write_partitioned(stage_log_rows(decisions, log, run_id, run_ts), paths[log])
+
+    with ThreadPoolExecutor(max_workers=len(logs)) as pool:
+        for done in [pool.submit(write, log) for log in logs]:
+            done.result()
     return paths
 
 
