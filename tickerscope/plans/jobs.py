@@ -253,7 +253,7 @@ def forest_models(spark, data_dir, model_as_of=MODEL_AS_OF):
     """Fits one forest per symbol at ``model_as_of`` and stores trees and scaler stats."""
     t = _tables(spark, data_dir)
     clean = _clean(t, model_as_of)
-    split = tr.chronological_split(tr.training_set(clean, model_as_of))
+    split = tr.chronological_split(tr.training_set(clean, model_as_of)).checkpoint()
     split = research.spread_symbols(split)
     trees_path, scaler_path = _model_paths(spark, data_dir, model_as_of)
     tr.scaler_stats(split).write.mode("overwrite").parquet(scaler_path)

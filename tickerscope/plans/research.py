@@ -71,8 +71,14 @@ def standardized_rows(clean: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def scored_symbols(clean: DataFrame, as_of=DEFAULT_AS_OF, n_trees: int = model.N_TREES,
                    seed: int = model.SEED) -> DataFrame:
-    """Per symbol: forest probabilities of its last labelled row and holdout counts."""
-    std = spread_symbols(standardized_rows(clean, as_of))
+    """Per symbol: forest probabilities of its last labelled row and holdout counts.
+
+    The standardised rows (a few hundred per symbol) are checkpointed first: range
+    partitioning samples its input in a separate job, which would otherwise recompute
+    the feature windows and the EMA pass, and the checkpoint is also where a lost
+    executor resumes before the CPU-heavy forest stage.
+    """
+    std = spread_symbols(standardized_rows(clean, as_of).checkpoint())
     return model.fit_and_score(std, n_trees, seed)
 
 
