@@ -94,3 +94,32 @@ def test_request_stream_equals_batch(spark, sf0001):
     key = ["request_id", "symbol", "signal", "compliance_status", "decision_source"]
     assert _rows(streamed.select(*key)) == _rows(batch.select(*key))
     assert streamed.groupBy("request_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_request_stream_batches_restart_and_redelivery(spark, sf0001):
+    from tickerscope.plans import research
+    from tickerscope.streaming import requests as RS
+    requests = read_table(spark, sf0001, "analysis_requests")
+    land = os.path.join(_scratch(), "landing")
+    first, second = requests.randomSplit([1.0, 1.0], seed=11)
+    first.repartition(3).write.parquet(os.path.join(land, "a"))
+    root = _scratch()
+    t = jobs._tables(spark, sf0001)
+    inputs = research.ResearchInputs(t.tracked_symbols, t.daily_bars, t.news_articles,
+                                      t.filings, t.restricted_symbols, t.risk_limits)
+    ckpt = os.path.join(root, "ckpt")
+    RS.stream_requests(spark, os.path.join(land, "*"), inputs, root, ckpt,
+                       max_files_per_trigger=1)
+    second.repartition(2).write.parquet(os.path.join(land, "b"))
+    first.limit(20).write.parquet(os.path.join(land, "c"))
+    streamed = RS.stream_requests(spark, os.path.join(land, "*"), inputs, root, ckpt,
+                                  max_files_per_trigger=1)
+    decided = research.research_decisions(research.ResearchInputs(
+        RS.insight_requests(requests).select("symbol"), t.daily_bars, t.news_articles,
+        t.filings, t.restricted_symbols, t.risk_limits))
+    batch = RS.batch_answers(requests, decided, "x")
+    key = ["request_id", "symbol", "signal", "compliance_status", "decision_source"]
+    assert _rows(streamed.select(*key)) == _rows(batch.select(*key))
+    assert streamed.select("run_id").distinct().count() > 1
+    audit = spark.read.parquet(os.path.join(root, "audit"))
+    assert audit.groupBy("run_id", "symbol").count().where(F.col("count") > 1).count() == 0

@@ -2,10 +2,13 @@
 
 Only 'insights' requests with a usable symbol are processed. Redelivered request_ids
 are dropped on the state store (across batches and restarts); late requests are
-processed like any other. Each micro-batch runs the research flow for its distinct
-symbols at the job's fixed ``as_of`` under run_id ``<job>-<batch_id>`` and writes
-the audit rows and the answered requests into that run's partitions, replacing them
-if the micro-batch is re-run, so a retry adds no duplicate rows.
+processed like any other. The job's ``as_of`` is fixed, so a symbol's research result
+never changes within the job: each micro-batch runs the research flow only for
+symbols it has not seen before and keeps their decisions in a cache table, so a
+symbol requested in every batch is assessed (and its forest fitted) once. Each batch
+writes its audit rows and answered requests under run_id ``<job>-<batch_id>``,
+replacing that run's partitions if the micro-batch is re-run, so a retry adds no
+duplicate rows.
 """
 
 from __future__ import annotations
@@ -38,14 +41,26 @@ def answer_batch(batch: DataFrame, batch_id: int, inputs: research.ResearchInput
                  root: str, job: str, as_of=DEFAULT_AS_OF,
                  generator: Callable[[str], str] | None = None) -> None:
     """Research for one micro-batch of requests; writes audit rows and answers."""
+    spark = batch.sparkSession
     run_id = f"{job}-{int(batch_id)}"
     requests = batch.select("request_id", "symbol", "requested_at").checkpoint()
     symbols = requests.select("symbol").distinct()
-    batch_inputs = research.ResearchInputs(
-        tracked_symbols=symbols, daily_bars=inputs.daily_bars,
-        news_articles=inputs.news_articles, filings=inputs.filings,
-        restricted_symbols=inputs.restricted_symbols, risk_limits=inputs.risk_limits)
-    decisions = research.research_decisions(batch_inputs, as_of, generator).checkpoint()
+    cache = os.path.join(root, "decisions_cache")
+    if sinks.path_exists(spark, cache):
+        seen = spark.read.parquet(cache).select("symbol")
+        symbols_new = symbols.join(seen, "symbol", "left_anti").checkpoint()
+    else:
+        symbols_new = symbols
+    if symbols_new.limit(1).count():
+        batch_inputs = research.ResearchInputs(
+            tracked_symbols=symbols_new, daily_bars=inputs.daily_bars,
+            news_articles=inputs.news_articles, filings=inputs.filings,
+            restricted_symbols=inputs.restricted_symbols, risk_limits=inputs.risk_limits)
+        fresh = research.research_decisions(batch_inputs, as_of, generator)
+        sinks.write_partitioned(fresh.withColumn("batch_id", F.lit(int(batch_id))), cache,
+                                by="batch_id")
+    decisions = (spark.read.parquet(cache).drop("batch_id")
+                 .join(symbols, "symbol", "left_semi").checkpoint())
     run_ts = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
     sinks.write_audit(research.audit_rows(decisions, run_id, run_ts), root)
     answers = requests.join(decisions.select("symbol", "signal", "compliance_status"),
