@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickerscope.functions import rules
 from tickerscope.functions.joins import bounded_broadcast
 from tickerscope.functions.symbols import distinct_symbols
-from tickerscope.functions.text import risk_text
+from tickerscope.functions.text import risk_text, two_decimals
 
 
 def restricted_list(restricted: DataFrame) -> DataFrame:
@@ -44,10 +44,6 @@ def attach_risk_limit(df: DataFrame, limits: DataFrame, signal: str = "signal",
             .drop("_limit_signal", "_limit"))
 
 
-def _two(c: str) -> Column:
-    return F.expr(f"format_number(`{c}`, '0.00')")
-
-
 def compliance_columns(df: DataFrame, symbol: str = "symbol", signal: str = "signal",
                        risk_score: str = "risk_score") -> DataFrame:
     """Adds compliance_status, compliance_reason and the two-decimal ``risk`` text.
@@ -68,10 +64,10 @@ def compliance_columns(df: DataFrame, symbol: str = "symbol", signal: str = "sig
                     F.concat(sym, F.lit(" has insufficient data and needs manual review.")))
               .when(risk > F.col("risk_limit"),
                     F.concat(F.lit("Signal '"), sig, F.lit("' exceeds risk threshold ("),
-                             _two(risk_score), F.lit(" > "), _two("risk_limit"), F.lit(").")))
+                             two_decimals(risk_score), F.lit(" > "), two_decimals("risk_limit"), F.lit(").")))
               .otherwise(F.concat(F.lit("Signal '"), sig,
                                   F.lit("' passed compliance checks with risk score "),
-                                  _two(risk_score), F.lit("."))))
+                                  two_decimals(risk_score), F.lit("."))))
     return (df.withColumn("compliance_status", status)
             .withColumn("compliance_reason", reason)
             .withColumn("risk", risk_text(risk_score)))
