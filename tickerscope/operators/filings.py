@@ -147,7 +147,7 @@ WITH r AS (SELECT t.symbol, f.rank, f.form_type, f.filed_at, f.description, f.li
            FROM ({_tracked()}) t LEFT JOIN ({RECENT_FILINGS_SQL}) f USING (symbol))
 SELECT symbol, CAST(rank AS INTEGER) AS line_no,
        '[' || coalesce(form_type, 'N/A') || ' - '
-       || coalesce(strftime(filed_at, '%Y-%m-%dT%H:%M:%SZ'), 'N/A') || '] : '
+       || coalesce(strftime(timezone('UTC', filed_at), '%Y-%m-%dT%H:%M:%SZ'), 'N/A') || '] : '
        || CASE WHEN coalesce(description, '') = '' THEN 'No description provided.'
                ELSE description END
        || chr(10) || 'Link: ' || coalesce(link, '#') AS text

@@ -101,7 +101,7 @@ def _chart_requests_sql() -> str:
     from tickerscope.operators.bars import curated_bars_sql
     from tickerscope.operators.requests import REQUEST_VALIDATION_SQL
     return f"""
-WITH v AS (SELECT request_id, symbol, bar_interval, CAST(requested_at AS DATE) AS as_of,
+WITH v AS (SELECT request_id, symbol, bar_interval, CAST(timezone('UTC', requested_at) AS DATE) AS as_of,
                   CASE WHEN period LIKE '%mo'
                        THEN CAST(regexp_extract(period, '^([0-9]+)mo$', 1) AS INTEGER)
                        ELSE 12 * CAST(regexp_extract(period, '^([0-9]+)y$', 1) AS INTEGER)
