@@ -115,3 +115,28 @@ def test_reports_follow_section_order(spark, sf0001):
                                          "SEC Filings", "Financial Advice")]
         assert order == sorted(order)
     assert research.model_parallelism(spark) >= 1
+
+
+def test_compliance_run_matches_plain_python_rules(spark, sf0001):
+    out = {r.symbol: r for r in jobs.compliance_run(spark, sf0001).collect()}
+    signals = {r.symbol: r.signal for r in jobs.signal_run(spark, sf0001).collect()}
+    risks = {r.symbol: r.risk_score for r in jobs.risk_snapshot(spark, sf0001).collect()}
+    restricted = {r.symbol for r in jobs.restricted_flags(spark, sf0001).collect()
+                  if r.restricted}
+    limits = {r.signal: r.risk_limit
+              for r in read_table(spark, sf0001, "risk_limits").collect()}
+    assert out
+    for sym, row in out.items():
+        signal, risk = signals.get(sym), risks.get(sym)
+        limit = limits.get(signal or "HOLD", 0.7)
+        if sym in restricted:
+            want = "REVIEW"
+        elif signal is None or risk is None:
+            want = "REVIEW"
+        elif risk > limit:
+            want = "FAILED"
+        else:
+            want = "PASS"
+        assert (row.compliance_status, row.risk_limit, row.signal) == (want, limit, signal), sym
+        text = "N/A" if risk is None or risk == 0 else f"{risk:.2f}"
+        assert row.risk == text
