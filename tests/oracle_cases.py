@@ -68,4 +68,5 @@ CASES = {
     "feed_quality": (jobs.feed_quality, bars.FEED_QUALITY_SQL),
     "bar_gaps": (jobs.bar_gaps, coverage.BAR_GAPS_SQL),
     "risk_history": (jobs.risk_history, risk.RISK_HISTORY_SQL),
+    "news_activity": (jobs.news_activity, news.NEWS_ACTIVITY_SQL),
 }

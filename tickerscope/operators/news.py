@@ -104,6 +104,28 @@ def article_catalog(articles: DataFrame) -> DataFrame:
                     "fetches", "symbols"))
 
 
+def news_activity(articles: DataFrame) -> DataFrame:
+    """News flow per (symbol, UTC fetch date): fetches, distinct results, distinct
+    articles, and articles fetched that day for the first time by any search.
+
+    All counts are distinct-count aggregates, which Spark splits into partial
+    aggregates before the shuffle, so a symbol with a large share of the news is
+    spread over its days instead of landing in one task.
+    """
+    a = articles.select(normalize_symbol("symbol").alias("symbol"), "fetch_id", "position",
+                        "article_id", "fetched_at").where(F.col("symbol").isNotNull())
+    first_seen = (articles.groupBy("article_id")
+                  .agg(F.to_date(F.min("fetched_at")).alias("_first_day")))
+    a = (a.withColumn("fetch_date", F.to_date("fetched_at"))
+         .join(first_seen, "article_id"))
+    new_article = F.when(F.col("_first_day") == F.col("fetch_date"), F.col("article_id"))
+    return (a.groupBy("symbol", "fetch_date")
+            .agg(F.count_distinct("fetch_id").alias("fetches"),
+                 F.count_distinct("fetch_id", "position").alias("results"),
+                 F.count_distinct("article_id").alias("articles"),
+                 F.count_distinct(new_article).alias("new_articles")))
+
+
 TOKEN_PATTERN = "[A-Za-z0-9]+"
 
 
@@ -230,3 +252,16 @@ FROM ({_tracked_sql()}) t LEFT JOIN latest l USING (symbol)"""
 
 
 PAYLOAD_NEWS_DIGEST_SQL = _payload_news_digest_sql()
+
+
+NEWS_ACTIVITY_SQL = f"""
+WITH first AS (SELECT article_id, CAST(timezone('UTC', min(fetched_at)) AS DATE) AS first_day
+               FROM news_articles GROUP BY article_id),
+a AS (SELECT {_norm('n.symbol')} AS symbol, n.fetch_id, n.position, n.article_id,
+             CAST(timezone('UTC', n.fetched_at) AS DATE) AS fetch_date, f.first_day
+      FROM news_articles n JOIN first f USING (article_id))
+SELECT symbol, fetch_date, count(DISTINCT fetch_id) AS fetches,
+       count(DISTINCT (fetch_id, position)) AS results,
+       count(DISTINCT article_id) AS articles,
+       count(DISTINCT CASE WHEN first_day = fetch_date THEN article_id END) AS new_articles
+FROM a WHERE symbol IS NOT NULL GROUP BY symbol, fetch_date"""

@@ -307,6 +307,10 @@ def article_catalog(spark, data_dir):
     return news.article_catalog(_tables(spark, data_dir).news_articles)
 
 
+def news_activity(spark, data_dir):
+    return news.news_activity(_tables(spark, data_dir).news_articles)
+
+
 def news_matches(spark, data_dir):
     t = _tables(spark, data_dir)
     return news.news_matches(t.tracked_symbols, t.news_articles)
