@@ -481,27 +481,24 @@ def audit_json_export(spark, data_dir):
 
 # ---- research run and its stages ---------------------------------------------------
 
-def _research_root(spark, data_dir, run_id):
-    return job_dir(spark, "research_run", data_dir)
-
-
-def _run(spark, data_dir, as_of, run_id, run_ts):
+def _run(spark, data_dir, as_of, run_id, run_ts) -> dict[str, str]:
+    """Runs the research flow with all its sinks; returns the written tables' paths."""
     t = _tables(spark, data_dir)
-    root = _research_root(spark, data_dir, run_id)
-    paths = research.run_research(_inputs(t), root, run_id, run_ts, as_of)
-    return root, paths
+    root = job_dir(spark, "research_run", data_dir)
+    return research.run_research(_inputs(t), root, run_id, run_ts, as_of)
 
 
 def research_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
     """The whole flow for every tracked symbol; returns the run's audit rows."""
     run_id = run_id or f"research-{as_of}"
-    _, paths = _run(spark, data_dir, as_of, run_id, run_ts)
+    paths = _run(spark, data_dir, as_of, run_id, run_ts)
     return sinks.read_run(spark, paths["audit"], run_id).select(*aud.AUDIT_COLUMNS)
 
 
 def _decisions(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
+    """A research run's written per-symbol decisions, the run's paths and its run_id."""
     run_id = run_id or f"research-{as_of}"
-    _, paths = _run(spark, data_dir, as_of, run_id, run_ts)
+    paths = _run(spark, data_dir, as_of, run_id, run_ts)
     return sinks.read_run(spark, paths["decisions"], run_id), paths, run_id
 
 
