@@ -100,21 +100,41 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Gener
         samples = slot_sample[s_idx]
         xs_all = X[samples]                               # (slots, F)
         ranks = value_rank[samples]
-        best_score = np.full((m, n_features), -np.inf)
-        best_thr = np.zeros((m, n_features))
+        rows = np.arange(m)[:, None]
+
+        # Value range of every feature in every node, from one pass over slots sorted
+        # by node; a feature is constant in a node when its range is within FEATURE_EPS.
+        by_node = np.argsort(local, kind="stable")
+        node_starts = _segment_starts(local[by_node])
+        node_ids = local[by_node][node_starts]
         lo = np.full((m, n_features), np.inf)
         hi = np.full((m, n_features), -np.inf)
+        lo[node_ids] = np.minimum.reduceat(xs_all[by_node], node_starts, axis=0)
+        hi[node_ids] = np.maximum.reduceat(xs_all[by_node], node_starts, axis=0)
+
+        # Features tried per node: a random order, keeping the first max_features that
+        # are not constant in the node.
+        perm = np.argsort(rng.random((m, n_features)), axis=1)
+        nonconst = (hi > lo + FEATURE_EPS)[rows, perm]
+        tried = nonconst & (np.cumsum(nonconst, axis=1) <= max_features)
+        tries = np.zeros((m, n_features), dtype=bool)
+        tries[rows, perm] = tried
+        tries &= splittable[:, None]
+
+        best_score = np.full((m, n_features), -np.inf)
+        best_thr = np.zeros((m, n_features))
         for f in range(n_features):
-            xf = xs_all[:, f]
-            order = np.argsort(local * n + ranks[:, f])
-            node_s = local[order]
-            x_s = xf[order]
-            cum = np.cumsum(onehot[order], axis=0)
+            sel = np.flatnonzero(tries[local, f])
+            if len(sel) == 0:
+                continue
+            loc = local[sel]
+            order = np.argsort(loc * n + ranks[sel, f])
+            node_s = loc[order]
+            x_s = xs_all[sel, f][order]
+            cum = np.cumsum(onehot[sel][order], axis=0)
             starts = _segment_starts(node_s)
             seg_node = node_s[starts]
             ends = np.r_[starts[1:], len(node_s)] - 1
-            lo[seg_node, f] = x_s[starts]
-            hi[seg_node, f] = x_s[ends]
             base = np.zeros((m, K))
             base[seg_node] = np.where(starts[:, None] > 0, cum[starts - 1], 0.0)
             total = np.zeros((m, K))
@@ -131,25 +151,15 @@ def grow_forest(X: np.ndarray, y: np.ndarray, n_trees: int, rng: np.random.Gener
             score = np.where(valid, score, -np.inf)
             # Best position per node: highest score, first position among ties.
             seg_max = np.maximum.reduceat(score, starts)
-            hit = np.where(score == seg_max[np.searchsorted(starts, np.arange(len(score)),
-                                                            side="right") - 1],
-                           np.arange(len(score)), len(score))
-            firsts = np.minimum.reduceat(hit, starts)
-            firsts = np.minimum(firsts, np.r_[starts[1:], len(score)] - 1)
-            nodes_f = seg_node
-            best_score[nodes_f, f] = seg_max
-            p = firsts
-            nxt = np.minimum(p + 1, len(x_s) - 1)
-            thr = (x_s[p] + x_s[nxt]) / 2.0
-            thr = np.where(thr >= x_s[nxt], x_s[p], thr)
-            best_thr[nodes_f, f] = thr
-
-        # Features tried per node: a random order, keeping the first max_features that
-        # are not constant in the node.
-        perm = np.argsort(rng.random((m, n_features)), axis=1)
-        nonconst = (hi > lo + FEATURE_EPS)[np.arange(m)[:, None], perm]
-        tried = nonconst & (np.cumsum(nonconst, axis=1) <= max_features)
-        scores_perm = np.where(tried, best_score[np.arange(m)[:, None], perm], -np.inf)
+            seg_of = np.searchsorted(starts, np.arange(len(score)), side="right") - 1
+            hit = np.where(score == seg_max[seg_of], np.arange(len(score)), len(score))
+            firsts = np.minimum(np.minimum.reduceat(hit, starts), ends)
+            best_score[seg_node, f] = seg_max
+            nxt = np.minimum(firsts + 1, len(x_s) - 1)
+            thr = (x_s[firsts] + x_s[nxt]) / 2.0
+            best_thr[seg_node, f] = np.where(thr >= x_s[nxt], x_s[firsts], thr)
+
+        scores_perm = np.where(tried, best_score[rows, perm], -np.inf)
         choice = np.argmax(scores_perm, axis=1)
         chosen_f = perm[np.arange(m), choice]
         chosen_score = scores_perm[np.arange(m), choice]
