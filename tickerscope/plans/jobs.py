@@ -569,8 +569,10 @@ def indicator_table(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 
 def request_stream_run(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Answers insight requests as a stream; progress and the per-symbol decisions
+    cache live in a folder of their own for each ``as_of``."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "request_stream_run", data_dir)
+    root = os.path.join(job_dir(spark, "request_stream_run", data_dir), f"as_of={as_of}")
     return request_stream.stream_requests(
         spark, data_dir, _inputs(t), root, os.path.join(root, "checkpoint"), "requests", as_of,
         file_pattern="analysis_requests.parquet")
