@@ -123,3 +123,15 @@ def test_request_stream_batches_restart_and_redelivery(spark, sf0001):
     assert streamed.select("run_id").distinct().count() > 1
     audit = spark.read.parquet(os.path.join(root, "audit"))
     assert audit.groupBy("run_id", "symbol").count().where(F.col("count") > 1).count() == 0
+
+
+def test_feed_labels_keep_one_row_per_bar(spark):
+    from tests.conftest import data_root
+    raw = read_table(spark, os.path.join(data_root(), "odd"), "daily_bars")
+    labelled = B.label_feed(raw).cache()
+    assert labelled.count() == raw.count()
+    kept = labelled.where(F.col("reason").isNull())
+    assert kept.groupBy("symbol", "bar_date").count().where(F.col("count") > 1).count() == 0
+    curated = B.clean_bars(raw)
+    assert _rows(kept.select(*curated.columns)) == _rows(curated)
+    labelled.unpersist()
