@@ -135,3 +135,14 @@ def test_feed_labels_keep_one_row_per_bar(spark):
     curated = B.clean_bars(raw)
     assert _rows(kept.select(*curated.columns)) == _rows(curated)
     labelled.unpersist()
+
+
+def test_news_stream_with_bounded_dedupe_state(spark, sf0001):
+    raw = read_table(spark, sf0001, "news_payloads")
+    land = os.path.join(_scratch(), "landing")
+    raw.repartition(2).write.parquet(os.path.join(land, "a"))
+    raw.limit(10).write.parquet(os.path.join(land, "b"))
+    root = _scratch()
+    out = NS.stream_news_payloads(spark, os.path.join(land, "*"), os.path.join(root, "t"),
+                                  os.path.join(root, "c"), dedupe_horizon="3650 days")
+    assert _rows(out) == _rows(P.news_payload_ingest(raw))

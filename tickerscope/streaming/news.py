@@ -25,16 +25,30 @@ def _write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
      .partitionBy("batch_id").parquet(table))
 
 
+def dedupe(stream: DataFrame, key: str, event_time: str, horizon: str | None) -> DataFrame:
+    """Drops redelivered ``key`` values from a stream.
+
+    Without a horizon every key ever seen is kept in the state store: exact across
+    restarts, with state growing with the number of keys. With a horizon such as
+    ``"7 days"``, the state keeps keys only within that event-time watermark, which
+    bounds it, and a redelivery arriving later than the horizon is admitted again.
+    """
+    if horizon is None:
+        return stream.dropDuplicates([key])
+    return stream.withWatermark(event_time, horizon).dropDuplicatesWithinWatermark([key])
+
+
 def stream_news_payloads(spark: SparkSession, source_path: str, table: str,
                          checkpoint: str, max_files_per_trigger: int | None = None,
-                         file_pattern: str | None = None) -> DataFrame:
+                         file_pattern: str | None = None,
+                         dedupe_horizon: str | None = None) -> DataFrame:
     """Runs the stream until it has caught up with ``source_path``; returns the table."""
     reader = spark.readStream.schema(schemas.PAYLOADS)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_path).dropDuplicates(["fetch_id"])
+    stream = dedupe(reader.parquet(source_path), "fetch_id", "requested_at", dedupe_horizon)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: _write_batch(df, bid, table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

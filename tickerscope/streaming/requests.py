@@ -25,6 +25,7 @@ from tickerscope.functions.rules import decision_source
 from tickerscope.functions.symbols import normalize_symbol
 from tickerscope.plans import research
 from tickerscope.sources import sinks
+from tickerscope.streaming.news import dedupe
 
 ANSWER_COLUMNS = ["request_id", "symbol", "requested_at", "run_id", "signal",
                   "compliance_status", "decision_source"]
@@ -73,14 +74,20 @@ def answer_batch(batch: DataFrame, batch_id: int, inputs: research.ResearchInput
 def stream_requests(spark: SparkSession, source_path: str, inputs: research.ResearchInputs,
                     root: str, checkpoint: str, job: str = "requests", as_of=DEFAULT_AS_OF,
                     max_files_per_trigger: int | None = None,
-                    file_pattern: str | None = None) -> DataFrame:
-    """Consumes request files until caught up; returns every answered request."""
+                    file_pattern: str | None = None,
+                    dedupe_horizon: str | None = None) -> DataFrame:
+    """Consumes request files until caught up; returns every answered request.
+
+    ``dedupe_horizon`` bounds the de-duplication state (see
+    :func:`tickerscope.streaming.news.dedupe`); the default keeps it exact.
+    """
     reader = spark.readStream.schema(schemas.ANALYSIS_REQUESTS)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = insight_requests(reader.parquet(source_path)).dropDuplicates(["request_id"])
+    stream = dedupe(insight_requests(reader.parquet(source_path)), "request_id",
+                    "received_at", dedupe_horizon)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: answer_batch(df, bid, inputs, root, job, as_of))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
