@@ -75,9 +75,15 @@ def test_research_run_is_idempotent_per_run(spark, sf0001):
         assert r.workflow_stage == "audit"
         if r.market_data is None:
             assert r.compliance_status == "REVIEW" and r.signal is None
-    logs = jobs.stage_logs_run(spark, sf0001, run_id="r-test")
-    counts = {r.log: r.rows for r in logs.collect()}
+    logs = jobs.stage_logs_run(spark, sf0001, run_id="r-test").collect()
+    counts = {r.log: r.rows for r in logs}
     assert counts["financial_advice"] + counts["human_review"] == len(symbols)
+    assert {r.log: r.action for r in logs} == {
+        "market_data": "get_market_data", "financial_news": "get_latest_financial_news",
+        "sec_filings": "get_sec_filings", "feature_data": "get_feature_data",
+        "signals": "generate_signal", "compliance": "check_compliance",
+        "financial_advice": "provide_financial_advise", "human_review": "perform_human_review"}
+    assert counts["financial_news"] == counts["compliance"] == len(symbols)
 
 
 def test_request_stream_equals_batch(spark, sf0001):
