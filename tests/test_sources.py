@@ -26,3 +26,11 @@ def test_read_bars_filters_normalised_symbols(spark, sf0001):
     some = read_bars(spark, sf0001, symbols=[" blm2 ", "ORX1"])
     assert {r[0] for r in some.selectExpr("upper(trim(symbol))").distinct().collect()} == \
         {"BLM2", "ORX1"}
+
+
+def test_monthly_resampling_matches_sql(spark, sf001):
+    from tests.compare import assert_same, duck
+    from tickerscope.operators import bars
+    from tickerscope.plans import jobs
+    assert_same(jobs.resampled_bars(spark, sf001, interval="1mo"), duck(sf001),
+                bars.MONTHLY_BARS_SQL)

@@ -216,14 +216,19 @@ SELECT symbol, bar_date, close AS last_close, open, high, low, volume FROM (
   FROM ({curated_bars_sql()}) c) x
 WHERE r = 1"""
 
-WEEKLY_BARS_SQL = f"""
-SELECT symbol, CAST(date_trunc('week', bar_date) AS DATE) AS bucket_start,
+def _resampled_sql(unit: str) -> str:
+    return f"""
+SELECT symbol, CAST(date_trunc('{unit}', bar_date) AS DATE) AS bucket_start,
        arg_min_null(open, bar_date) AS open, max(high) AS high, min(low) AS low,
        arg_max_null(close, bar_date) AS close, sum(volume) AS volume,
        CAST(count(*) AS INTEGER) AS bars
 FROM ({curated_bars_sql()}) c GROUP BY 1, 2"""
 
 
+WEEKLY_BARS_SQL = _resampled_sql("week")
+MONTHLY_BARS_SQL = _resampled_sql("month")
+
+
 def _quarantine_sql(as_of=DEFAULT_AS_OF) -> str:
     from tickerscope.functions.symbols import normalize_symbol_sql
     return f"""
