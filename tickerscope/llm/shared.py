@@ -20,8 +20,7 @@ def key_rows(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.Recor
     """Rows for ``held_elsewhere`` from one batch's distinct (key, check, document) triples.
 
     ``copies`` counts the batch's documents with the key on the asking row and is 0 on
-    settled rows, whose ``route`` is their document; asking rows have route -1 or, for a
-    key met once here, null.
+    settled rows, whose ``route`` is their document; asking rows have route -1.
     """
     order = np.lexsort((docs, checks, keys))
     keys, checks, docs = keys[order], checks[order], docs[order]
@@ -31,6 +30,7 @@ def key_rows(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.Recor
     copies = np.zeros(len(keys), dtype=np.int64)
     copies[first] = np.diff(np.append(first, len(keys)))
     route = np.where(new, np.int64(-1), docs)
+    checks = np.where(new, checks, np.uint64(0))   # settled rows meet no others
     return pa.RecordBatch.from_arrays(
         [pa.array(route), pa.array(keys.view(np.int64)), pa.array(checks.view(np.int64)),
          pa.array(docs), pa.array(copies)], names=["route", "key", "check", "doc_id", "copies"])

@@ -6,12 +6,12 @@ of the "right" half, or both. Whether two neighbours join depends on those two a
 a symbol's name is a hash of what it spans, so Spark tasks that never talk to each other
 give equal passages the same symbols except at their edges. After two rounds every window
 of 13 words holds at least one symbol that its own words determine (a window that runs
-of one word leave without any stands for itself). The least of these symbols is the
-window's anchor, about one for five words.
+of one word leave without any stands for itself). The symbol that spans the most words is
+the window's anchor, about one for five words.
 
 Three steps follow: anchors held by several documents mark the windows that may repeat;
-these are compared by a 128-bit hash of their words; the words of windows that a smaller
-document holds are removed.
+these are compared by a 96-bit hash of their words; the words of windows that a smaller
+document holds are removed. Texts travel compressed, once for both later steps.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tickerscope.llm.corpus import read_corpus
 from tickerscope.llm.shared import KEY_SCHEMA, held_elsewhere, key_rows
-from tickerscope.llm.words import Words, mix, sequence_hashes, split_words, text_slices
+from tickerscope.llm.words import (SLICE_BYTES, Words, mix, sequence_hashes, split_words,
+                                  text_slices)
 
 WINDOW_WORDS = 13
 ROUNDS = 2
@@ -58,7 +59,7 @@ def anchors(words: np.ndarray, breaks: np.ndarray, size: int, windows: np.ndarra
     follow from the window's own words are considered.
     """
     low, high = windows, windows + size            # symbols the window determines
-    names = words
+    names, spans = words, np.ones(len(words), dtype=np.int64)
     for turn in range(ROUNDS):
         joined, starts = compress(names, breaks, turn)
         is_start = np.zeros(len(names) + 1, dtype=np.int64)
@@ -70,9 +71,11 @@ def anchors(words: np.ndarray, breaks: np.ndarray, size: int, windows: np.ndarra
         low = before[up]
         # The last joined symbol counts only if it ends by ``down``.
         high = np.maximum(before[down] - 1 + is_start[down], low)
-        names, breaks = joined, breaks[starts]
+        names, breaks, spans = joined, breaks[starts], np.add.reduceat(spans, starts)
     chosen = np.full(len(windows), _NONE)
-    marks = np.append(mix(names ^ _SPREAD), _NONE)
+    # Long symbols come first, as short ones are often common words; then the order of hashes.
+    shortness = (15 - np.minimum(spans, 15)).astype(np.uint64) << np.uint64(60)
+    marks = np.append(mix(names ^ _SPREAD) >> np.uint64(4) | shortness, _NONE)
     for step in range(int((high - low).max(initial=0))):
         at = np.where(low + step < high, low + step, len(names))
         np.minimum(chosen, marks[at], out=chosen)
@@ -137,20 +140,46 @@ def anchor_rows(size: int):
 
 
 def _window_keys(words: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """96 bits for each window, in two numbers."""
     return (sequence_hashes(words.hashes, size, seed=1)[at],
-            sequence_hashes(words.hashes, size, seed=2)[at])
+            sequence_hashes(words.hashes, size, seed=2)[at] >> np.uint64(32))
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: ids with compressed texts and their length; a null text is empty."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for start, stop in text_slices(batch.column(1)):
+            texts = [(t.as_py() or "").encode() for t in batch.column(1)[start:stop]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(start, stop - start), pa.array(map(len, texts), pa.int32()),
+                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+                names=["doc_id", "n_bytes", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Array]]:
+    """Row ranges of a batch of packed texts, with their texts."""
+    codec, sizes = pa.Codec("zstd"), batch.column(1).to_numpy()
+    start = 0
+    while start < len(batch):
+        fits = int(np.searchsorted(np.cumsum(sizes[start:]), SLICE_BYTES, side="right"))
+        stop = start + max(fits, 1)
+        yield start, stop, pa.array(
+            [codec.decompress(p.as_buffer(), int(n), asbytes=True).decode()
+             for p, n in zip(batch.column(2)[start:stop], sizes[start:stop])], pa.string())
+        start = stop
 
 
 def candidate_rows(size: int):
     """Task function: windows whose anchor other documents hold, combined by batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, parts = batch.column(0).to_numpy(), batch.column(1), []
-            marked = batch.column(2)
-            for start, stop in text_slices(texts):
-                words = split_words(texts.slice(start, stop - start))
+            batch = batch.filter(batch.column(3).is_valid())
+            ids, parts = batch.column(0).to_numpy(), []
+            for start, stop, texts in _unpacked(batch):
+                words = split_words(texts)
                 windows, text, found = window_anchors(words, size)
-                lists = marked.slice(start, stop - start)
+                lists = batch.column(3).slice(start, stop - start)
                 owner = np.repeat(np.arange(stop - start),
                                   lists.value_lengths().to_numpy(zero_copy_only=False))
                 held = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
@@ -167,9 +196,9 @@ def candidate_rows(size: int):
     return run
 
 
-def _keep_words(text: str | None, repeated: np.ndarray | None, size: int) -> tuple[int, int, str]:
+def _keep_words(text: str, repeated: np.ndarray | None, size: int) -> tuple[int, int, str]:
     """Number of words, number removed, and the kept words of one text."""
-    words = (text or "").encode().split()          # on the six white-space bytes
+    words = text.encode().split()                  # on the six white-space bytes
     if repeated is None or len(words) < size:
         return len(words), 0, b" ".join(words).decode()
     keys = sequence_hashes(split_words(pa.array([text])).hashes, size, seed=1).view(np.int64)
@@ -186,14 +215,12 @@ def remove_rows(size: int):
     """Task function: each text without the words of its repeated windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts, repeated = batch.columns
-            for start, stop in text_slices(texts):
-                rows = [_keep_words(texts[i].as_py(), repeated[i].values.to_numpy()
-                                    if repeated[i].is_valid else None, size)
-                        for i in range(start, stop)]
+            for start, stop, texts in _unpacked(batch):
+                rows = [_keep_words(text.as_py(), keys.values.to_numpy() if keys.is_valid else None,
+                                    size) for text, keys in zip(texts, batch.column(3)[start:stop])]
                 n_words, n_removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(start, stop - start), pa.array(n_words, pa.int64()),
+                    [batch.column(0).slice(start, stop - start), pa.array(n_words, pa.int64()),
                      pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                     names=["doc_id", "n_words", "n_removed", "kept_text"])
     return run
@@ -213,11 +240,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     usable = docs.where("doc_id is not null and text is not null")
     marked = (held_elsewhere(usable.mapInArrow(anchor_rows(window), KEY_SCHEMA))
               .where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("held")))
-    candidates = (docs.join(marked, "doc_id").where("text is not null")
-                  .mapInArrow(candidate_rows(window), KEY_SCHEMA))
+    # Both joins are left ones on the same rows, so that Spark deals them out once.
+    packed = docs.mapInArrow(pack_texts, "doc_id long, n_bytes int, packed binary")
+    candidates = packed.join(marked, "doc_id", "left").mapInArrow(candidate_rows(window), KEY_SCHEMA)
     repeated = (held_elsewhere(candidates).where("smaller")
                 .groupBy("doc_id").agg(F.collect_list("key").alias("repeated")))
-    return docs.join(repeated, "doc_id", "left").mapInArrow(
+    return packed.join(repeated, "doc_id", "left").mapInArrow(
         remove_rows(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
