@@ -3,8 +3,8 @@
 Two documents that are similar enough share a shingle among the first few of both, in
 any fixed order of shingles. Three filters follow from this, none of which loses a link:
 
-1. Documents with equal sets are one. Of the others, those whose first shingles in the
-   order of hashes occur nowhere else are done.
+1. Documents with equal sets are one. Of the others, those are done that find too few of
+   their first shingles, in the order of hashes, among the first ones of others.
 2. For those left, all shingles are looked up. A document with too few shared ones is done,
    which settles documents that merely hold a common passage.
 3. The rest order shared shingles from rare to common. A document whose prefix holds common
@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from tickerscope.llm.components import components
 from tickerscope.llm.corpus import keep, read_corpus
 from tickerscope.llm.shared import KEY_SCHEMA, held_elsewhere, key_rows
-from tickerscope.llm.words import mix, sequence_hashes, split_words, text_slices
+from tickerscope.llm.words import (PACKED_SCHEMA, mix, pack_texts, sequence_hashes, split_words,
+                                  text_slices, unpacked_texts)
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
+# Matches asked for in the order of hashes, by 100 shingles, where common ones aren't known yet.
+FIRST_MATCHES_PERCENT = 6
 MAX_MATCHES = 4
 # Documents compared in one task, and shingles it counts at a time.
 BLOCK_DOCUMENTS = 512
@@ -51,6 +54,11 @@ def least_common(count: int, percent: int) -> int:
     return -(-count * percent // 100)
 
 
+def first_matches(count: int) -> int:
+    """Matches by which a document's first prefix is longer than one match needs."""
+    return 1 + count * FIRST_MATCHES_PERCENT // 100
+
+
 def _set_rows(size: int, percent: int):
     """Task function: size, 128-bit signature and first shingles of every document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,11 +68,14 @@ def _set_rows(size: int, percent: int):
                 n = len(found)
                 sums = [int((mix(found ^ np.uint64(seed)).sum(dtype=np.uint64)).view(np.int64))
                         if n else 0 for seed in (1, 2)]
-                rows.append((n, *sums, found[:n - least_common(n, percent) + 1].view(np.int64)))
+                # A similar document has at least this many, and so has its own prefix.
+                least = least_common(n, percent)
+                rows.append((n, *sums, first_matches(least),
+                             found[:n - least + first_matches(n)].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))))],
-                names=["doc_id", "n_shingles", "sum1", "sum2", "prefix"])
+                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))))],
+                names=["doc_id", "n_shingles", "sum1", "sum2", "asked", "prefix"])
     return run
 
 
@@ -83,7 +94,7 @@ def _shingle_rows(size: int):
     """Task function: one key per shingle of a document, combined by batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(1), size))
+            sets = [s for _, _, texts in unpacked_texts(batch) for s in shingle_sets(texts, size)]
             keys = np.concatenate(sets)
             if len(keys):
                 yield key_rows(keys, np.zeros(len(keys), np.uint64),
@@ -217,14 +228,17 @@ def link_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: in
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     sets = keep(docs.mapInArrow(_set_rows(size, percent), "doc_id long, n_shingles long, "
-                                "sum1 long, sum2 long, prefix array<long>"), "shingle-sets")
+                                "sum1 long, sum2 long, asked long, prefix array<long>"),
+                "shingle-sets")
     same = ["n_shingles", "sum1", "sum2"]
     usable = sets.where("n_shingles > 0 and doc_id is not null")
     classes = keep(usable.groupBy(*same).agg(F.min("doc_id").alias("first")), "equal-sets")
     chosen = usable.join(classes.select("first"), F.col("doc_id") == F.col("first"), "left_semi")
     asking = keep(held_elsewhere(chosen.select("doc_id", "prefix").mapInArrow(_list_rows, KEY_SCHEMA))
-                  .where("shared").select("doc_id").distinct(), "asking")
-    texts = docs.join(asking, "doc_id", "left_semi")
+                  .where("shared").groupBy("doc_id").agg(F.count("*").alias("found"))
+                  .join(sets.select("doc_id", "asked").distinct(), "doc_id")
+                  .where("found >= asked").select("doc_id"), "asking")
+    texts = docs.mapInArrow(pack_texts, PACKED_SCHEMA).join(asking, "doc_id", "left_semi")
     shared = keep(held_elsewhere(texts.mapInArrow(_shingle_rows(size), KEY_SCHEMA)).where("shared")
                   .groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
                   .join(sets.select("doc_id", "n_shingles").distinct(), "doc_id")

@@ -6,10 +6,12 @@ of the "right" half, or both. Whether two neighbours join depends on those two a
 a symbol's name is a hash of what it spans, so Spark tasks that never talk to each other
 give equal passages the same symbols except at their edges. After two rounds every window
 of 13 words holds at least one symbol that its own words determine (a window that runs
-of one word leave without any stands for itself). The symbol that spans the most words is
-the window's anchor, about one for five words.
+of one word leave without any stands for itself). The symbol that spans the most words
+leads to the window's anchor, the seven words from its start on; there is about one for
+three words.
 
-Three steps follow: anchors held by several documents mark the windows that may repeat;
+Of documents with equal texts, only the first takes part: the others repeat it whole. For
+the rest, three steps follow: anchors held by several documents mark the windows that may repeat;
 these are compared by a 96-bit hash of their words; the words of windows that a smaller
 document holds are removed. Texts travel compressed, once for both later steps.
 """
@@ -23,13 +25,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerscope.llm.corpus import read_corpus
+from tickerscope.llm.corpus import keep, read_corpus
 from tickerscope.llm.shared import KEY_SCHEMA, held_elsewhere, key_rows
-from tickerscope.llm.words import (SLICE_BYTES, Words, mix, sequence_hashes, split_words,
-                                  text_slices)
+from tickerscope.llm.words import (PACKED_SCHEMA, Words, mix, pack_texts, sequence_hashes,
+                                  split_words, text_slices, unpacked_texts)
 
 WINDOW_WORDS = 13
 ROUNDS = 2
+ANCHOR_WORDS = 7
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -59,7 +62,7 @@ def anchors(words: np.ndarray, breaks: np.ndarray, size: int, windows: np.ndarra
     follow from the window's own words are considered.
     """
     low, high = windows, windows + size            # symbols the window determines
-    names, spans = words, np.ones(len(words), dtype=np.int64)
+    names, spans, places = words, np.ones(len(words), dtype=np.int64), np.arange(len(words))
     for turn in range(ROUNDS):
         joined, starts = compress(names, breaks, turn)
         is_start = np.zeros(len(names) + 1, dtype=np.int64)
@@ -72,14 +75,21 @@ def anchors(words: np.ndarray, breaks: np.ndarray, size: int, windows: np.ndarra
         # The last joined symbol counts only if it ends by ``down``.
         high = np.maximum(before[down] - 1 + is_start[down], low)
         names, breaks, spans = joined, breaks[starts], np.add.reduceat(spans, starts)
-    chosen = np.full(len(windows), _NONE)
+        places = places[starts]
     # Long symbols come first, as short ones are often common words; then the order of hashes.
     shortness = (15 - np.minimum(spans, 15)).astype(np.uint64) << np.uint64(60)
     marks = np.append(mix(names ^ _SPREAD) >> np.uint64(4) | shortness, _NONE)
+    places = np.append(places, len(words))
+    context = min(ANCHOR_WORDS, size)
+    least, chosen = np.full(len(windows), _NONE), np.full(len(windows), -1)
     for step in range(int((high - low).max(initial=0))):
         at = np.where(low + step < high, low + step, len(names))
-        np.minimum(chosen, marks[at], out=chosen)
-    return chosen
+        mark = np.where(places[at] + context <= windows + size, marks[at], _NONE)
+        chosen = np.where(mark < least, places[at], chosen)
+        np.minimum(least, mark, out=least)
+    found = np.full(len(windows), _NONE)
+    found[chosen >= 0] = sequence_hashes(words, context, seed=4)[chosen[chosen >= 0]]
+    return found
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,38 +155,13 @@ def _window_keys(words: Words, at: np.ndarray, size: int) -> tuple[np.ndarray, n
             sequence_hashes(words.hashes, size, seed=2)[at] >> np.uint64(32))
 
 
-def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Task function: ids with compressed texts and their length; a null text is empty."""
-    codec = pa.Codec("zstd")
-    for batch in batches:
-        for start, stop in text_slices(batch.column(1)):
-            texts = [(t.as_py() or "").encode() for t in batch.column(1)[start:stop]]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(start, stop - start), pa.array(map(len, texts), pa.int32()),
-                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
-                names=["doc_id", "n_bytes", "packed"])
-
-
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Array]]:
-    """Row ranges of a batch of packed texts, with their texts."""
-    codec, sizes = pa.Codec("zstd"), batch.column(1).to_numpy()
-    start = 0
-    while start < len(batch):
-        fits = int(np.searchsorted(np.cumsum(sizes[start:]), SLICE_BYTES, side="right"))
-        stop = start + max(fits, 1)
-        yield start, stop, pa.array(
-            [codec.decompress(p.as_buffer(), int(n), asbytes=True).decode()
-             for p, n in zip(batch.column(2)[start:stop], sizes[start:stop])], pa.string())
-        start = stop
-
-
 def candidate_rows(size: int):
     """Task function: windows whose anchor other documents hold, combined by batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column(3).is_valid())
             ids, parts = batch.column(0).to_numpy(), []
-            for start, stop, texts in _unpacked(batch):
+            for start, stop, texts in unpacked_texts(batch):
                 words = split_words(texts)
                 windows, text, found = window_anchors(words, size)
                 lists = batch.column(3).slice(start, stop - start)
@@ -196,11 +181,13 @@ def candidate_rows(size: int):
     return run
 
 
-def _keep_words(text: str, repeated: np.ndarray | None, size: int) -> tuple[int, int, str]:
+def _keep_words(text: str, repeated: np.ndarray | None, is_copy: bool, size: int) -> tuple[int, int, str]:
     """Number of words, number removed, and the kept words of one text."""
     words = text.encode().split()                  # on the six white-space bytes
     if repeated is None or len(words) < size:
         return len(words), 0, b" ".join(words).decode()
+    if is_copy:
+        return len(words), len(words), ""
     keys = sequence_hashes(split_words(pa.array([text])).hashes, size, seed=1).view(np.int64)
     found = np.flatnonzero(np.isin(keys, repeated))
     change = np.zeros(len(words) + 1, dtype=np.int64)
@@ -215,9 +202,10 @@ def remove_rows(size: int):
     """Task function: each text without the words of its repeated windows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, stop, texts in _unpacked(batch):
+            for start, stop, texts in unpacked_texts(batch):
                 rows = [_keep_words(text.as_py(), keys.values.to_numpy() if keys.is_valid else None,
-                                    size) for text, keys in zip(texts, batch.column(3)[start:stop])]
+                                    bool(is_copy.as_py()), size) for text, keys, is_copy in
+                        zip(texts, batch.column(3)[start:stop], batch.column(4)[start:stop])]
                 n_words, n_removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, stop - start), pa.array(n_words, pa.int64()),
@@ -238,13 +226,21 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.col("text").cast("string").alias("text"))
     usable = docs.where("doc_id is not null and text is not null")
+    hashed = usable.select("doc_id", F.sha2("text", 256).alias("digest"))
+    first = keep(hashed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                 .where("n > 1"), "equal-texts")
+    copies = keep(hashed.join(first, "digest").where("first < doc_id").select("doc_id").distinct(),
+                  "copies")
     marked = (held_elsewhere(usable.mapInArrow(anchor_rows(window), KEY_SCHEMA))
-              .where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("held")))
+              .where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("held"))
+              .join(copies, "doc_id", "left_anti"))
     # Both joins are left ones on the same rows, so that Spark deals them out once.
-    packed = docs.mapInArrow(pack_texts, "doc_id long, n_bytes int, packed binary")
+    packed = docs.mapInArrow(pack_texts, PACKED_SCHEMA)
     candidates = packed.join(marked, "doc_id", "left").mapInArrow(candidate_rows(window), KEY_SCHEMA)
     repeated = (held_elsewhere(candidates).where("smaller")
-                .groupBy("doc_id").agg(F.collect_list("key").alias("repeated")))
+                .groupBy("doc_id").agg(F.collect_list("key").alias("repeated"))
+                .select("doc_id", "repeated", F.lit(False).alias("is_copy"))
+                .union(copies.select("doc_id", F.array().cast("array<bigint>"), F.lit(True))))
     return packed.join(repeated, "doc_id", "left").mapInArrow(
         remove_rows(window), "doc_id long, n_words long, n_removed long, kept_text string")
 

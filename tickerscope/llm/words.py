@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+PACKED_SCHEMA = "doc_id long, n_bytes int, packed binary"
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
@@ -106,3 +107,28 @@ def sequence_hashes(words: np.ndarray, size: int, seed: int = 0) -> np.ndarray:
         total = (total ^ words[k:k + n]) * np.uint64(0xD6E8FEB86659FD93)
         total ^= total >> np.uint64(32)
     return mix(total)
+
+
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: ids with compressed texts and their length; a null text is empty."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        for start, stop in text_slices(batch.column(1)):
+            texts = [(t.as_py() or "").encode() for t in batch.column(1)[start:stop]]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(start, stop - start), pa.array(map(len, texts), pa.int32()),
+                 pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())],
+                names=["doc_id", "n_bytes", "packed"])
+
+
+def unpacked_texts(batch: pa.RecordBatch) -> Iterator[tuple[int, int, pa.Array]]:
+    """Row ranges of a batch of packed texts, with their texts."""
+    codec, sizes = pa.Codec("zstd"), batch.column(1).to_numpy()
+    start = 0
+    while start < len(batch):
+        fits = int(np.searchsorted(np.cumsum(sizes[start:]), SLICE_BYTES, side="right"))
+        stop = start + max(fits, 1)
+        yield start, stop, pa.array(
+            [codec.decompress(p.as_buffer(), int(n), asbytes=True).decode()
+             for p, n in zip(batch.column(2)[start:stop], sizes[start:stop])], pa.string())
+        start = stop
