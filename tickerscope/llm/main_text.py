@@ -115,6 +115,9 @@ class _Lines(HTMLParser):
             self._parts.append(data)
 
     def read(self, html: str) -> _Lines:
+        last = html.rfind("<")
+        if last > html.rfind(">") and re.match(r"<[/!?a-zA-Z]", html[last:last + 2]):
+            html = html[:last]                     # a tag that the end of the page cuts off
         self.feed(html)
         self.close()
         self._end_line()
