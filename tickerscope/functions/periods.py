@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIOD_RE = r"^([1-9][0-9]*)(mo|y)$"
+MAX_MONTHS = 12_000
 INTERVALS = ("1d", "1wk", "1mo")
 
 
@@ -21,11 +22,14 @@ def period_months(period: str) -> int:
 
 
 def period_months_col(period: Column) -> Column:
-    """Column form of :func:`period_months`; NULL for an invalid period."""
+    """Column form of :func:`period_months`; NULL for an invalid period. Periods of more than
+    a thousand years count as a thousand."""
     n = F.regexp_extract(period, PERIOD_RE, 1)
     unit = F.regexp_extract(period, PERIOD_RE, 2)
-    months = F.nullif(n, F.lit("")).try_cast("int")
-    return F.when(unit == "y", months * 12).when(unit == "mo", months)
+    number = F.when(n != "", F.coalesce(n.try_cast("int"), F.lit(MAX_MONTHS)))
+    number = F.when(number > MAX_MONTHS, MAX_MONTHS).otherwise(number)
+    months = F.when(unit == "y", number * 12).when(unit == "mo", number)
+    return F.when(months > MAX_MONTHS, MAX_MONTHS).otherwise(months)
 
 
 def valid_period(period: Column) -> Column:

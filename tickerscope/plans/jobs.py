@@ -33,7 +33,7 @@ from tickerscope.operators import training as tr
 from tickerscope.plans import charts, research, series
 from tickerscope.session import output_root, prepare
 from tickerscope.sources import payloads, sinks
-from tickerscope.sources.tables import Tables
+from tickerscope.sources.tables import Tables, stream_path
 from tickerscope.streaming import bars as bar_stream
 from tickerscope.streaming import news as news_stream
 from tickerscope.streaming import requests as request_stream
@@ -132,17 +132,20 @@ def bars_merge(spark, data_dir, batches=4):
     slot = F.least(F.floor((F.col("received_at").cast("double") - bounds["lo"]) / step),
                    F.lit(batches - 1))
     sliced = raw.withColumn("_slot", slot)
-    for i in range(batches):
-        bar_stream.merge_batch(sliced.where(F.col("_slot") == i).drop("_slot"), root, i)
+    # A slice is known by its rows, so one that gained rows is merged again.
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))
+    ids = {r["_slot"]: int(r["content"]) % 2 ** 62
+           for r in sliced.groupBy("_slot").agg(content.alias("content")).collect()}
+    for i in sorted(i for i in ids if i is not None):
+        bar_stream.merge_batch(sliced.where(F.col("_slot") == i).drop("_slot"), root, ids[i])
     return bar_stream.published(spark, root)
 
 
 def bars_stream_merge(spark, data_dir):
     prepare(spark)
     root = job_dir(spark, "bars_stream_merge", data_dir)
-    return bar_stream.stream_merge(spark, data_dir, os.path.join(root, "table"),
-                                   os.path.join(root, "checkpoint"),
-                                   file_pattern="daily_bars.parquet")
+    return bar_stream.stream_merge(spark, stream_path(data_dir, "daily_bars"),
+                                   os.path.join(root, "table"), os.path.join(root, "checkpoint"))
 
 
 # ---- series ----------------------------------------------------------------------
@@ -339,9 +342,9 @@ def payload_filings_digest(spark, data_dir, as_of=DEFAULT_AS_OF):
 def news_payload_stream(spark, data_dir):
     prepare(spark)
     root = job_dir(spark, "news_payload_stream", data_dir)
-    return news_stream.stream_news_payloads(spark, data_dir, os.path.join(root, "table"),
-                                            os.path.join(root, "checkpoint"),
-                                            file_pattern="news_payloads.parquet")
+    return news_stream.stream_news_payloads(
+        spark, stream_path(data_dir, "news_payloads"), os.path.join(root, "table"),
+        os.path.join(root, "checkpoint"))
 
 
 def filings_filter(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -574,5 +577,5 @@ def request_stream_run(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = _tables(spark, data_dir)
     root = os.path.join(job_dir(spark, "request_stream_run", data_dir), f"as_of={as_of}")
     return request_stream.stream_requests(
-        spark, data_dir, _inputs(t), root, os.path.join(root, "checkpoint"), "requests", as_of,
-        file_pattern="analysis_requests.parquet")
+        spark, stream_path(data_dir, "analysis_requests"), _inputs(t), root,
+        os.path.join(root, "checkpoint"), "requests", as_of)

@@ -177,7 +177,7 @@ def run_research(inputs: ResearchInputs, root: str, run_id: str, run_ts,
     paths.update({f"log_{k}": v for k, v in
                   sinks.write_stage_logs(decisions, root, run_id, run_ts).items()})
     paths["review_queue"] = os.path.join(root, "review_queue")
-    sinks.write_partitioned(sinks.review_rows(decisions, run_id, run_ts), paths["review_queue"])
+    sinks.write_run(sinks.review_rows(decisions, run_id, run_ts), paths["review_queue"], run_id)
     paths["audit"] = sinks.write_audit(audit_rows(decisions, run_id, run_ts), root)
     paths["audit_json"] = os.path.join(root, "audit_json", f"run_id={run_id}")
     audit = sinks.read_run(spark, paths["audit"], run_id).select(*AUDIT_COLUMNS)

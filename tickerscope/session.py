@@ -16,6 +16,8 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Partition values such as run ids stay text.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 OUTPUT_ROOT_CONF = "spark.tickerscope.outputRoot"
@@ -90,10 +92,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 
-    ``spark.tickerscope.outputRoot`` when set, otherwise a ``tickerscope`` folder in the
-    checkpoint directory, which on a cluster is shared storage.
+    ``spark.tickerscope.outputRoot`` when set, otherwise a ``tickerscope`` folder under
+    ``spark.checkpoint.dir``, which on a cluster is shared storage. Both are the same for
+    every application, so that a later one finds what an earlier one wrote.
     """
     root = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if root:
         return root
-    return os.path.join(checkpoint_dir(spark), "tickerscope")
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark),
+                        "tickerscope")

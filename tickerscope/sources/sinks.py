@@ -69,6 +69,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def has_partitions(spark: SparkSession, path: str, by: str) -> bool:
+    """Whether a table partitioned by ``by`` holds any; a first write that was cut off leaves
+    a folder without."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{by}=*"))
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return len(files.globStatus(pattern) or []) > 0
+
+
 def stage_action(log: str) -> str:
     """The action name recorded in a stage log."""
     return _stage_fields()[log][0]
@@ -80,6 +89,13 @@ def write_partitioned(df: DataFrame, path: str, by: str = "run_id") -> None:
      .partitionBy(by).parquet(path))
 
 
+def write_run(rows: DataFrame, path: str, run_id: str) -> None:
+    """Replace one run's rows in a table partitioned by ``run_id``, also by none at all."""
+    escape = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    rows.drop("run_id").write.mode("overwrite").parquet(
+        os.path.join(path, f"run_id={escape.escapePathName(run_id)}"))
+
+
 def write_stage_logs(decisions: DataFrame, root: str, run_id: str, run_ts,
                      logs: list[str] | None = None) -> dict[str, str]:
     """Writes the stage logs of a run under ``<root>/logs/<log>``; returns their paths.
@@ -91,7 +107,7 @@ def write_stage_logs(decisions: DataFrame, root: str, run_id: str, run_ts,
     paths = {log: os.path.join(root, "logs", log) for log in logs}
 
     def write(log: str) -> None:
-        write_partitioned(stage_log_rows(decisions, log, run_id, run_ts), paths[log])
+        write_run(stage_log_rows(decisions, log, run_id, run_ts), paths[log], run_id)
 
     with ThreadPoolExecutor(max_workers=len(logs)) as pool:
         for done in [pool.submit(write, log) for log in logs]:

@@ -13,6 +13,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream. As a pattern, it finds a single file as well as a
+    folder of part files; a plain path may only name a folder."""
+    return os.path.join(data_dir, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one landed table (``<data_dir>/<name>.<fmt>``) with its declared schema.
 

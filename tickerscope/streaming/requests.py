@@ -29,6 +29,8 @@ from tickerscope.streaming.news import dedupe
 
 ANSWER_COLUMNS = ["request_id", "symbol", "requested_at", "run_id", "signal",
                   "compliance_status", "decision_source"]
+ANSWER_SCHEMA = ("request_id long, symbol string, requested_at timestamp, run_id string, "
+                 "signal string, compliance_status string, decision_source string")
 
 
 def insight_requests(requests: DataFrame) -> DataFrame:
@@ -45,9 +47,11 @@ def answer_batch(batch: DataFrame, batch_id: int, inputs: research.ResearchInput
     spark = batch.sparkSession
     run_id = f"{job}-{int(batch_id)}"
     requests = batch.select("request_id", "symbol", "requested_at").checkpoint()
+    if requests.isEmpty():
+        return
     symbols = requests.select("symbol").distinct()
     cache = os.path.join(root, "decisions_cache")
-    if sinks.path_exists(spark, cache):
+    if sinks.has_partitions(spark, cache, "batch_id"):
         seen = spark.read.parquet(cache).select("symbol")
         symbols_new = symbols.join(seen, "symbol", "left_anti").checkpoint()
     else:
@@ -96,7 +100,10 @@ def stream_requests(spark: SparkSession, source_path: str, inputs: research.Rese
 
 
 def answered(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(root, "answers")).select(*ANSWER_COLUMNS)
+    path = os.path.join(root, "answers")
+    if not sinks.path_exists(spark, path):
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    return spark.read.parquet(path).select(*ANSWER_COLUMNS)
 
 
 def batch_answers(requests: DataFrame, decisions: DataFrame, run_id: str) -> DataFrame:
