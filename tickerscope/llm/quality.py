@@ -91,10 +91,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
         return texts.map(lambda text: measures(text).tolist())
 
     rows = (training_texts(docs, labels, "quality", folds, left_out, max_rows)
-            .select("label", measured("text").alias("measures"))
-            .orderBy(F.xxhash64("measures"), "label").toPandas())
-    features = np.array(rows["measures"].tolist()).reshape(len(rows), -1)
-    scorer = fit_ranking(features, rows["label"].to_numpy())
+            .select("label", measured("text").alias("measures")).toPandas())
+    # In one order whatever the tasks', so that the same rows give the same scores.
+    table = np.array(sorted((label, *found) for label, found in zip(rows["label"], rows["measures"])))
+    table = table.reshape(len(rows), -1)
+    scorer = fit_ranking(table[:, 1:], table[:, 0] if len(rows) else np.empty(0))
 
     @F.pandas_udf(T.DoubleType())
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
