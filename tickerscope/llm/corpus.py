@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerscope.session import checkpoint_dir, prepare
 from tickerscope.sources.tables import table_path
 
+# Most text that a task passes to Python at once. A count of rows alone doesn't bound it.
+BATCH_BYTES = "8m"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table (``<data_dir>/<name>.parquet``, a file or a folder of files)."""
-    return prepare(spark).read.parquet(table_path(data_dir, name))
+    prepare(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

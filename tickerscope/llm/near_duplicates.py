@@ -61,6 +61,8 @@ def first_matches(count: int) -> int:
 
 def _set_rows(size: int, percent: int):
     """Task function: size, 128-bit signature and first shingles of every document."""
+    types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -70,11 +72,11 @@ def _set_rows(size: int, percent: int):
                         if n else 0 for seed in (1, 2)]
                 # A similar document has at least this many, and so has its own prefix.
                 least = least_common(n, percent)
-                rows.append((n, *sums, first_matches(least),
-                             found[:n - least + first_matches(n)].view(np.int64)))
+                # A copy, as a view would hold the whole set in memory.
+                prefix = found[:n - least + first_matches(n)].view(np.int64).copy()
+                rows.append((n, *sums, first_matches(least), prefix))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))))],
+                [batch.column(0), *(pa.array(c, t) for c, t in zip(zip(*rows), types))],
                 names=["doc_id", "n_shingles", "sum1", "sum2", "asked", "prefix"])
     return run
 

@@ -216,12 +216,14 @@ def toxicity_scorer(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
     weights[:-2][rare] = np.maximum(weights[:-2][rare], 3.0)
     weights[-1] = min(weights[-1], -2.0)
 
+    def evidence(text: str | None) -> float:
+        fired = voters(text)
+        return fired @ weights[:-2] + fired.any() * weights[-2] + weights[-1]
+
     @F.pandas_udf(T.DoubleType())
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            fired = np.stack([voters(t) for t in batch])
-            yield pd.Series(sigmoid(fired @ weights[:-2] + fired.any(axis=1) * weights[-2]
-                                    + weights[-1]))
+            yield pd.Series(sigmoid(np.array([evidence(text) for text in batch])))
     return score
 
 

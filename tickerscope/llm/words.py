@@ -15,7 +15,7 @@ import pyarrow as pa
 
 PACKED_SCHEMA = "doc_id long, n_bytes int, packed binary"
 # Texts are worked on in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
