@@ -102,7 +102,8 @@ def route_advice(decisions: DataFrame,
     With the built-in template both routes are column expressions over the same rows,
     so nothing upstream (forests included) is evaluated twice. With a caller's
     generator the rows are checkpointed first, the PASS route goes through the
-    generator, and the two disjoint routes meet again in a union by name.
+    generator, and the two disjoint routes meet again in a union by name. Its advice gets
+    the investment disclaimer at the end if it lacks it.
     """
     passed = F.col("compliance_status").eqNullSafe(F.lit("PASS"))
     route = rules.route("compliance_status")
@@ -116,6 +117,9 @@ def route_advice(decisions: DataFrame,
     rows = decisions.checkpoint()
     generated = generate_advice(advice_prompts(rows), generator).select(
         "symbol", "advice", "advice_source")
+    text = F.rtrim("advice")
+    generated = generated.withColumn("advice", F.when(text.endswith(DISCLAIMER), text).otherwise(
+        F.concat(text, F.lit(" "), F.lit(DISCLAIMER))))
     advised = rows.where(passed).join(generated, "symbol", "left")
     reviewed = rows.where(~passed).withColumns({
         "advice": F.lit(rules.REVIEW_ADVICE), "advice_source": F.lit("review")})

@@ -42,10 +42,15 @@ RUN_TS = "2026-12-31 23:00:00"
 MODEL_AS_OF = "2026-11-30"
 
 
-def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Folder for one job's tables over one input folder."""
-    key = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(output_root(spark), job, key)
+def _key(data_dir: str, *params) -> str:
+    """Short name for an input folder and the parameters that a result depends on."""
+    folder = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    return hashlib.sha1("\n".join([folder, *map(str, params)]).encode("utf-8")).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, job: str, data_dir: str, *params) -> str:
+    """Folder for one job's tables over one input folder, with one set of parameters."""
+    return os.path.join(output_root(spark), job, _key(data_dir, *params))
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -62,8 +67,8 @@ def _inputs(t: Tables) -> research.ResearchInputs:
                                    t.restricted_symbols, t.risk_limits)
 
 
-def _stage_run_id(stage: str, as_of) -> str:
-    return f"{stage}-{as_of}"
+def _stage_run_id(stage: str, data_dir: str, as_of) -> str:
+    return f"{stage}-{as_of}-{_key(data_dir)}"
 
 
 # ---- bars ------------------------------------------------------------------------
@@ -71,7 +76,7 @@ def _stage_run_id(stage: str, as_of) -> str:
 def bars_ingest(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Curated bar table and its quarantine, written from one labelled pass of the feed."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "bars_ingest", data_dir)
+    root = job_dir(spark, "bars_ingest", data_dir, as_of)
     labelled = bops.label_feed(t.daily_bars, as_of).checkpoint()
     quarantine = labelled.where(F.col("reason").isNotNull())
     sinks.publish(quarantine, root, "bars_quarantine")
@@ -84,7 +89,7 @@ def bars_ingest(spark, data_dir, as_of=DEFAULT_AS_OF):
 
 def bars_quarantine(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "bars_quarantine", data_dir)
+    root = job_dir(spark, "bars_quarantine", data_dir, as_of)
     return spark.read.parquet(sinks.publish(bops.bars_quarantine(t.daily_bars, as_of), root,
                                             "bars_quarantine"))
 
@@ -106,11 +111,11 @@ def market_snapshot(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Latest bar per symbol; appends the market_data stage log."""
     t = _tables(spark, data_dir)
     snap = bops.market_snapshot(_clean(t, as_of))
-    root = job_dir(spark, "market_snapshot", data_dir)
+    root = job_dir(spark, "market_snapshot", data_dir, as_of)
     path = sinks.publish(snap, root, "snapshot")
     snap = spark.read.parquet(path)
     logged = research.market_struct(snap)
-    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("market", as_of),
+    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("market", data_dir, as_of),
                            RUN_TS, ["market_data"])
     return snap
 
@@ -183,11 +188,11 @@ def price_chart(spark, data_dir, period="2y", interval="1d", as_of=DEFAULT_AS_OF
 def risk_snapshot(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Risk per symbol; appends the feature_data stage log."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "risk_snapshot", data_dir)
+    root = job_dir(spark, "risk_snapshot", data_dir, as_of)
     snap = spark.read.parquet(sinks.publish(risk.risk_snapshot(_clean(t, as_of), as_of), root,
                                             "snapshot"))
     logged = snap.select("symbol", risk.feature_struct().alias("feature_data"))
-    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("risk", as_of),
+    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("risk", data_dir, as_of),
                            RUN_TS, ["feature_data"])
     return snap
 
@@ -238,10 +243,10 @@ def holdout_accuracy(spark, data_dir, as_of=DEFAULT_AS_OF):
 def signal_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Signals per symbol; appends the signals stage log."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "signal_run", data_dir)
+    root = job_dir(spark, "signal_run", data_dir, as_of)
     sig = spark.read.parquet(sinks.publish(research.signal_run(_clean(t, as_of), as_of), root,
                                            "signals"))
-    sinks.write_stage_logs(sig, output_root(spark), run_id or _stage_run_id("signal", as_of),
+    sinks.write_stage_logs(sig, output_root(spark), run_id or _stage_run_id("signal", data_dir, as_of),
                            RUN_TS, ["signals"])
     return sig
 
@@ -293,10 +298,10 @@ def top_news(spark, data_dir, k=news.TOP_K):
 def news_digest_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """News stage per tracked symbol; appends the financial_news stage log."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "news_digest_run", data_dir)
+    root = job_dir(spark, "news_digest_run", data_dir, as_of)
     digest = spark.read.parquet(sinks.publish(
         news.news_digest(t.tracked_symbols, t.news_articles, as_of), root, "digest"))
-    sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("news", as_of),
+    sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("news", data_dir, as_of),
                            RUN_TS, ["financial_news"])
     return digest
 
@@ -359,10 +364,10 @@ def recent_filings(spark, data_dir, as_of=DEFAULT_AS_OF, k=fil.TOP_K):
 def filings_digest_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Filings stage per tracked symbol; appends the sec_filings stage log."""
     t = _tables(spark, data_dir)
-    root = job_dir(spark, "filings_digest_run", data_dir)
+    root = job_dir(spark, "filings_digest_run", data_dir, as_of)
     digest = spark.read.parquet(sinks.publish(
         fil.filings_digest(t.tracked_symbols, t.filings, as_of), root, "digest"))
-    sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("filings", as_of),
+    sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("filings", data_dir, as_of),
                            RUN_TS, ["sec_filings"])
     return digest.select("symbol", "filings", "filings_count")
 
@@ -443,12 +448,13 @@ def latest_decisions(spark, data_dir, as_of_ts=None):
         *aud.LATEST_COLUMNS[:-1])
 
 
-def review_queue(spark, data_dir, as_of_ts=None, run_id="review-queue"):
+def review_queue(spark, data_dir, as_of_ts=None, run_id=None):
     """Manual-review queue from the latest decisions; appends the human_review log."""
     t = _tables(spark, data_dir)
     queue = aud.review_queue(aud.latest_decisions(t.audit_log, as_of_ts))
-    root = job_dir(spark, "review_queue", data_dir)
+    root = job_dir(spark, "review_queue", data_dir, as_of_ts)
     queue = spark.read.parquet(sinks.publish(queue, root, "queue"))
+    run_id = run_id or _stage_run_id("review", data_dir, as_of_ts or "latest")
     sinks.write_stage_logs(queue, output_root(spark), run_id, RUN_TS, ["human_review"])
     return queue
 
@@ -484,24 +490,48 @@ def audit_json_export(spark, data_dir):
 
 # ---- research run and its stages ---------------------------------------------------
 
-def _run(spark, data_dir, as_of, run_id, run_ts) -> dict[str, str]:
+def _run(spark, data_dir, as_of, run_id, run_ts, generator=None) -> dict[str, str]:
     """Runs the research flow with all its sinks; returns the written tables' paths."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "research_run", data_dir)
-    return research.run_research(_inputs(t), root, run_id, run_ts, as_of)
+    return research.run_research(_inputs(t), root, run_id, run_ts, as_of, generator)
 
 
-def research_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
+def research_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
+                 generator=None):
     """The whole flow for every tracked symbol; returns the run's audit rows."""
     run_id = run_id or f"research-{as_of}"
-    paths = _run(spark, data_dir, as_of, run_id, run_ts)
+    paths = _run(spark, data_dir, as_of, run_id, run_ts, generator)
     return sinks.read_run(spark, paths["audit"], run_id).select(*aud.AUDIT_COLUMNS)
 
 
-def _decisions(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
+def symbol_research(spark, data_dir, symbols=None, as_of=DEFAULT_AS_OF, run_id=None,
+                    run_ts=RUN_TS, generator=None):
+    """The whole flow for chosen symbols, tracked or not: everything shown about each.
+
+    ``symbols`` is a list of texts; by default the tracked symbols of the core list.
+    """
+    t = _tables(spark, data_dir)
+    inputs = _inputs(t)
+    if symbols is None:
+        inputs.tracked_symbols = t.tracked_symbols.where("list_name = 'core'")
+    else:
+        inputs.tracked_symbols = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    run_id = run_id or f"symbols-{as_of}"
+    root = job_dir(spark, "symbol_research", data_dir, as_of, symbols)
+    paths = research.run_research(inputs, root, run_id, run_ts, as_of, generator)
+    return sinks.read_run(spark, paths["decisions"], run_id).select(
+        "symbol", "market_data", "headlines", "summaries", "filings",
+        F.col("filings_count").cast("int").alias("filings_count"), "feature_data", "signal",
+        "confidence", "accuracy", "strategy", "risk", "compliance_status", "compliance_reason",
+        "advice", "advice_source")
+
+
+def _decisions(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
+               generator=None):
     """A research run's written per-symbol decisions, the run's paths and its run_id."""
     run_id = run_id or f"research-{as_of}"
-    paths = _run(spark, data_dir, as_of, run_id, run_ts)
+    paths = _run(spark, data_dir, as_of, run_id, run_ts, generator)
     return sinks.read_run(spark, paths["decisions"], run_id), paths, run_id
 
 
@@ -525,21 +555,22 @@ def context_assembly(spark, data_dir, as_of=DEFAULT_AS_OF):
 def compliance_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Compliance per tracked symbol; appends the compliance stage log."""
     t = _tables(spark, data_dir)
-    clean = _clean(t, as_of).checkpoint()
+    clean = research.wanted_bars(t.daily_bars, t.tracked_symbols, as_of).checkpoint()
     out = research.compliance_run(distinct_symbols(t.tracked_symbols),
                                   research.signal_run(clean, as_of),
                                   risk.risk_snapshot(clean, as_of), t.restricted_symbols,
                                   t.risk_limits)
-    root = job_dir(spark, "compliance_run", data_dir)
+    root = job_dir(spark, "compliance_run", data_dir, as_of)
     out = spark.read.parquet(sinks.publish(out, root, "compliance"))
     logged = out.withColumn("feature_data", F.struct(F.col("risk_score").alias("risk_score")))
-    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("compliance", as_of),
+    sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("compliance", data_dir, as_of),
                            RUN_TS, ["compliance"])
     return out
 
 
-def advice_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
-    decisions, _, _ = _decisions(spark, data_dir, as_of, run_id, run_ts)
+def advice_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
+               generator=None):
+    decisions, _, _ = _decisions(spark, data_dir, as_of, run_id, run_ts, generator)
     return decisions.select("symbol", "compliance_status", "route", "advice", "advice_source")
 
 
@@ -553,7 +584,7 @@ def advice_generation(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=
     """Advice for passing symbols; appends their financial_advice log rows."""
     decisions, _, run_id = _decisions(spark, data_dir, as_of, run_id, run_ts)
     out = adv.generate_advice(adv.advice_prompts(decisions), generator)
-    root = job_dir(spark, "advice_generation", data_dir)
+    root = job_dir(spark, "advice_generation", data_dir, run_id)
     out = spark.read.parquet(sinks.publish(out, root, "advice"))
     logged = out.withColumn("compliance_status", F.lit("PASS"))
     sinks.write_stage_logs(logged, output_root(spark), f"advice-{run_id}", run_ts,
@@ -571,11 +602,11 @@ def indicator_table(spark, data_dir, as_of=DEFAULT_AS_OF):
     return rep.indicator_table(bops.market_snapshot(clean), risk.risk_snapshot(clean, as_of))
 
 
-def request_stream_run(spark, data_dir, as_of=DEFAULT_AS_OF):
+def request_stream_run(spark, data_dir, as_of=DEFAULT_AS_OF, generator=None):
     """Answers insight requests as a stream; progress and the per-symbol decisions
     cache live in a folder of their own for each ``as_of``."""
     t = _tables(spark, data_dir)
     root = os.path.join(job_dir(spark, "request_stream_run", data_dir), f"as_of={as_of}")
     return request_stream.stream_requests(
         spark, stream_path(data_dir, "analysis_requests"), _inputs(t), root,
-        os.path.join(root, "checkpoint"), "requests", as_of)
+        os.path.join(root, "checkpoint"), "requests", as_of, generator=generator)

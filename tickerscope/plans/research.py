@@ -126,6 +126,11 @@ def compliance_run(symbols: DataFrame, signals: DataFrame, snapshot: DataFrame,
                       "compliance_status", "compliance_reason", "risk")
 
 
+def wanted_bars(bars: DataFrame, wanted: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Curated bars of the wanted symbols only, so that no model is fitted for others."""
+    return clean_bars(bars, as_of).join(distinct_symbols(wanted), "symbol", "left_semi")
+
+
 def research_decisions(inputs: ResearchInputs, as_of=DEFAULT_AS_OF,
                        generator: Callable[[str], str] | None = None,
                        n_trees: int = model.N_TREES, seed: int = model.SEED,
@@ -137,7 +142,7 @@ def research_decisions(inputs: ResearchInputs, as_of=DEFAULT_AS_OF,
     them; they are curated once and checkpointed to the shared checkpoint folder,
     which keeps their partitioning on symbol for the windows downstream.
     """
-    clean = clean_bars(inputs.daily_bars, as_of).checkpoint()
+    clean = wanted_bars(inputs.daily_bars, inputs.tracked_symbols, as_of).checkpoint()
     ctx = context_assembly(inputs, as_of, clean)
     sig = signal_run(clean, as_of, n_trees, seed, threshold).select(
         "symbol", "signal", "confidence", "accuracy", "strategy", "p_buy", "p_sell", "p_hold")
@@ -169,16 +174,16 @@ def run_research(inputs: ResearchInputs, root: str, run_id: str, run_ts,
     """
     spark = inputs.daily_bars.sparkSession
     decisions_path = os.path.join(root, "decisions")
-    sinks.write_partitioned(
-        research_decisions(inputs, as_of, generator, n_trees, seed)
-        .withColumn("run_id", F.lit(run_id)), decisions_path)
+    sinks.write_run(research_decisions(inputs, as_of, generator, n_trees, seed),
+                    decisions_path, run_id)
     decisions = sinks.read_run(spark, decisions_path, run_id)
     paths = {"decisions": decisions_path}
     paths.update({f"log_{k}": v for k, v in
                   sinks.write_stage_logs(decisions, root, run_id, run_ts).items()})
     paths["review_queue"] = os.path.join(root, "review_queue")
     sinks.write_run(sinks.review_rows(decisions, run_id, run_ts), paths["review_queue"], run_id)
-    paths["audit"] = sinks.write_audit(audit_rows(decisions, run_id, run_ts), root)
+    paths["audit"] = os.path.join(root, "audit")
+    sinks.write_run(audit_rows(decisions, run_id, run_ts), paths["audit"], run_id)
     paths["audit_json"] = os.path.join(root, "audit_json", f"run_id={run_id}")
     audit = sinks.read_run(spark, paths["audit"], run_id).select(*AUDIT_COLUMNS)
     sinks.export_json_lines(aud.audit_json_lines(audit), paths["audit_json"])

@@ -79,7 +79,8 @@ def stream_requests(spark: SparkSession, source_path: str, inputs: research.Rese
                     root: str, checkpoint: str, job: str = "requests", as_of=DEFAULT_AS_OF,
                     max_files_per_trigger: int | None = None,
                     file_pattern: str | None = None,
-                    dedupe_horizon: str | None = None) -> DataFrame:
+                    dedupe_horizon: str | None = None,
+                    generator: Callable[[str], str] | None = None) -> DataFrame:
     """Consumes request files until caught up; returns every answered request.
 
     ``dedupe_horizon`` bounds the de-duplication state (see
@@ -93,7 +94,8 @@ def stream_requests(spark: SparkSession, source_path: str, inputs: research.Rese
     stream = dedupe(insight_requests(reader.parquet(source_path)), "request_id",
                     "received_at", dedupe_horizon)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: answer_batch(df, bid, inputs, root, job, as_of))
+             .foreachBatch(lambda df, bid: answer_batch(df, bid, inputs, root, job, as_of,
+                                                           generator))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return answered(spark, root)
