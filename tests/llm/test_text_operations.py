@@ -48,6 +48,23 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds == [["private_key"], ["signed_token"], []]
 
 
+def test_keys_between_other_lines_are_found():
+    # All credentials here are made up for the test.
+    numbers = b"".join(_der(2, bytes([7]) * n) for n in (64, 3, 64, 32, 32, 32, 32, 34))
+    der = _der(0x30, _der(2, b"\0") + numbers)
+    fields = (b"none", b"none", b"", None, b"public" * 9, b"private" * 20)
+    openssh = b"openssh-key-v1\0" + b"".join(
+        b"\0\0\0\1" if f is None else len(f).to_bytes(4, "big") + f for f in fields)
+    for data in (der, openssh):
+        key = base64.b64encode(data).decode().rstrip("=")
+        wrapped = "\n".join(key[k:k + 64] for k in range(0, len(key), 64))
+        for shown in (key, wrapped):
+            text = f"Key:\n{shown}\nRegards\nAnn B."
+            assert secrets.mask_secrets(text) == "Key:\n[SECRET]\nRegards\nAnn B."
+            text = f"{'Q' * 44}\n{shown}\n{shown}\nRegards"
+            assert secrets.mask_secrets(text) == f"{'Q' * 44}\n[SECRET]\n[SECRET]\nRegards"
+
+
 def test_secret_patterns_and_masking():
     # Made-up credentials.
     text = "é Password: 'hunter22' token=abc " + "AKIA" + "Z" * 16 + " " + "0a" * 12

@@ -9,10 +9,11 @@ whose header names an algorithm.
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +29,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 SIGNED_TOKEN = re.compile(r"(?<![\w.-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]*)", re.ASCII)
-# Lines of one wrapped value belong together.
+# Lines of one wrapped value belong together; other words may come before and after it.
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
 
+BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+OPENSSH = b"openssh-key-v1\0"
+OPENSSH_START = base64.b64encode(OPENSSH).decode()
+
 # Order in which kinds are listed when spans start at one place.
 KINDS = ["assign", "access", "hex", "signed_token", "private_key"]
 SPAN_TYPE = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()),
@@ -59,8 +64,8 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are an RSA, EC, PKCS#8 or OpenSSH private key, judged by structure."""
-    if data.startswith(b"openssh-key-v1\0"):
-        at = 15
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
         for _ in range(3):                         # cipher, key derivation and its options
             at += 4 + int.from_bytes(data[at:at + 4], "big")
         return at + 4 <= len(data)
@@ -85,12 +90,50 @@ def is_signed_token(header: str, body: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
-def _base64_key(value: str) -> bool:
-    value = re.sub(r"\s", "", value).rstrip("=")
-    try:
-        return is_private_key(base64.b64decode(value + "=" * (-len(value) % 4)))
-    except (binascii.Error, ValueError):
-        return False
+def _decoded(value: str) -> bytes:
+    """Bytes of base64 text without padding; a single character left over adds none."""
+    value = value[:len(value) - (len(value) % 4 == 1)]
+    return base64.b64decode(value + "=" * (-len(value) % 4))
+
+
+def _stated_length(value: str, start: int) -> int:
+    """Base64 characters of the key at ``start`` by the key's own lengths; 0 if none is there."""
+    if value.startswith(OPENSSH_START, start):
+        data, at = _decoded(value[start:]), len(OPENSSH)
+        for _ in range(3):                         # cipher, key derivation and its options
+            at += 4 + int.from_bytes(data[at:at + 4], "big")
+        parts, at = int.from_bytes(data[at:at + 4], "big") + 1, at + 4
+        while parts and at < len(data):            # public keys, then the private part
+            parts, at = parts - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
+        size = min(at, len(data))                  # a key that is cut off is still one
+    else:
+        head = _decoded(value[start:start + 8])
+        if head[0] != 0x30:
+            return 0
+        more = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + more + (int.from_bytes(head[2:2 + more], "big") if more else head[1])
+    return -(-size * 4 // 3)
+
+
+def _base64_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """Spans of the private keys in a block of base64 lines.
+
+    A key starts with a long line and ends with the line that its own lengths lead to, so
+    words and other values in the lines before and after it don't hide it.
+    """
+    lines = [m.span() for m in BASE64_LINE.finditer(text, start, end)]
+    value = "".join(text[a:b] for a, b in lines)
+    upto = list(accumulate(b - a for a, b in lines))
+    at = 0
+    while at < len(lines):
+        size = lines[at][1] - lines[at][0]
+        before = upto[at] - size
+        length = _stated_length(value, before) if size >= 40 else 0
+        last = bisect_left(upto, before + length)
+        if length and last < len(lines) and is_private_key(_decoded(value[before:upto[last]])):
+            yield lines[at][0], end if last == len(lines) - 1 else lines[last][1]
+            at = last
+        at += 1
 
 
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
@@ -103,7 +146,8 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
               if is_signed_token(m[1], m[2])]
     found += [("private_key", *m.span()) for m in ANY_HEX.finditer(text)
               if is_private_key(bytes.fromhex(m[0]))]
-    found += [("private_key", *m.span()) for m in BASE64.finditer(text) if _base64_key(m[0])]
+    found += [("private_key", *span) for m in BASE64.finditer(text)
+              for span in _base64_keys(text, *m.span())]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
