@@ -25,9 +25,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates. Rows without an
-    id and rows without words stay; rows that share an id stay or go together."""
-    later = link_near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group of near-duplicates, which share at
+    least 80 % of their five-word shingles. Rows without an id and rows without words stay;
+    rows that share an id stay or go together."""
+    later = (link_near_duplicates(docs, size=5, percent=80)
+             .where("component_id < doc_id").select("doc_id").distinct())
     return docs.join(later, "doc_id", "left_anti").select(docs.columns)
 
 
