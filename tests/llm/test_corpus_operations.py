@@ -46,6 +46,13 @@ def test_repeated_windows_are_removed(documents):
     assert substring_dedup.remove_repeats(documents((1, "a")).limit(0)).isEmpty()
 
 
+def test_repeated_long_row_keeps_its_words(documents):
+    text = " ".join(f"word{k}" for k in range(30_000))     # longer than a slice
+    docs = documents((7, text), (7, text)).coalesce(1)
+    got = substring_dedup.remove_repeats(docs).collect()
+    assert [(r.doc_id, r.n_words, r.n_removed) for r in got] == [(7, 30_000, 0)] * 2
+
+
 def test_near_duplicate_groups(documents):
     rows = _texts()
     sets = {i: {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if (w := (t or "").split())

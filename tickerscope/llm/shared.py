@@ -17,13 +17,18 @@ KEY_SCHEMA = "route long, key long, check long, doc_id long, copies long"
 
 
 def key_rows(keys: np.ndarray, checks: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    """Rows for ``held_elsewhere`` from one batch's distinct (key, check, document) triples.
+    """Rows for ``held_elsewhere`` from one batch's (key, check, document) triples.
 
+    Triples that repeat count once, so that a document's copies don't settle one another.
     ``copies`` counts the batch's documents with the key on the asking row and is 0 on
     settled rows, whose ``route`` is their document; asking rows have route -1.
     """
     order = np.lexsort((docs, checks, keys))
     keys, checks, docs = keys[order], checks[order], docs[order]
+    repeats = np.zeros(len(keys), dtype=bool)
+    repeats[1:] = (keys[1:] == keys[:-1]) & (checks[1:] == checks[:-1]) & (docs[1:] == docs[:-1])
+    if repeats.any():
+        keys, checks, docs = keys[~repeats], checks[~repeats], docs[~repeats]
     new = np.ones(len(keys), dtype=bool)
     new[1:] = (keys[1:] != keys[:-1]) | (checks[1:] != checks[:-1])
     first = np.flatnonzero(new)
