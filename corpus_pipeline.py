@@ -45,11 +45,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the mix takes, with ``taken``, the number of words it takes of each,
+    """Rows that the mix takes, with ``taken``, the number of words it takes of each,
     repeats counted."""
-    taken = (mix_sources(docs).where("taken > 0")
-             .groupBy("doc_id").agg(F.max("taken").alias("taken")))
-    return docs.drop("taken").join(taken, "doc_id")
+    return (mix_sources(docs.drop("taken"), with_rows=True).where("taken > 0")
+            .select("row.*", "taken"))
 
 
 STAGES = [

@@ -61,22 +61,28 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
-                max_epochs: int = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+                max_epochs: int = MAX_EPOCHS, seed: int = 0, with_rows: bool = False) -> DataFrame:
     """How many words of each document the mix takes.
 
-    Takes ``doc_id``, ``source`` and ``text`` and ignores other columns. Returns one row
-    per input row: ``doc_id, source, size, source_size, target, taken``. A source's taken
+    Takes ``doc_id``, ``source`` and ``text``. Returns one row per input row: ``doc_id,
+    source, size, source_size, target, taken``, and ``with_rows`` adds ``row``, a struct of
+    all input columns; otherwise other columns are ignored. A source's taken
     words add up to its target, rounded: the document in which the budget ends is cut.
     Null sources are one source; null or empty texts have size 0 and are taken 0 times;
-    repeated rows count each; the same input gives the same mix.
+    repeated rows count each; rows without an id are drawn by their text; the same input
+    gives the same mix.
     """
     size = word_count(F.col("text"))
-    uniform = (F.xxhash64(F.col("doc_id"), F.lit(seed)) / float(2 ** 64)) + 0.5
+    drawn = F.when(F.col("doc_id").isNull(), F.xxhash64("text", F.lit(seed))).otherwise(
+        F.xxhash64("doc_id", F.lit(seed)))
+    uniform = (drawn / float(2 ** 64)) + 0.5
     waiting = -F.log(F.greatest(uniform, F.lit(2.0 ** -60))) / quality_weight(
         F.col("text"), F.col("size"))
+    row = [F.struct(*docs.columns).alias("row")] if with_rows else []
     sized = keep(
-        docs.withColumn("size", size)
-        .select("doc_id", "source", "size", waiting.alias("waiting"))
+        docs.select("doc_id", "source", "text", size.alias("size"), *row)
+        .select("doc_id", "source", "size", waiting.alias("waiting"),
+                F.xxhash64("text").alias("text_hash"), *(["row"] if with_rows else []))
         .withColumn("band", F.least(F.floor((1 - F.exp(-F.col("waiting"))) * BANDS),
                                     F.lit(BANDS - 1)).cast("int")), "mix-sizes")
     bands = keep(sized.groupBy("source", "band").agg(F.sum("size").alias("band_size")),
@@ -102,13 +108,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     whole = F.col("epochs") * F.col("size")
     settled = rows.where("band <> end_band").withColumn(
         "taken", whole + F.when(F.col("band") < F.col("end_band"), F.col("size")).otherwise(0))
-    order = Window.partitionBy("source").orderBy("waiting", "doc_id", "size")
+    order = Window.partitionBy("source").orderBy("waiting", "doc_id", "size", "text_hash")
     earlier = F.coalesce(F.sum("size").over(
         order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     sorted_band = rows.where("band = end_band").withColumn(
         "taken", whole + F.greatest(F.lit(0), F.least(F.col("size"), F.col("left") - earlier)))
     columns = ["doc_id", "source", "size", "source_size", "target",
-               F.col("taken").cast("long").alias("taken")]
+               F.col("taken").cast("long").alias("taken"), *(["row"] if with_rows else [])]
     return settled.select(columns).union(sorted_band.select(columns))
 
 
