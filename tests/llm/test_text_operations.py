@@ -26,6 +26,20 @@ def test_main_text_without_article_element():
     assert "Links" not in main_text.main_text(page)
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<article class="post category-cookies tag-social">', "</article>"),
+    ('<div class="elementor-widget elementor-widget-text-editor">', "</div>"),
+    ("<article><div class=elementor-widget>", "</div></article>")])
+def test_main_text_under_names_of_other_parts(before, after):
+    words = "Plain words of an article. " * 8
+    page = (f"<nav>Menu</nav>{before}<h2 class=section-header>Title</h2>{after}"
+            f"{before}<p>{words}<p>Short.<p>{words}<div class=share><a>Send</a> <a>Like</a></div>{after}")
+    one = page.replace(f"{after}{before}", "")
+    assert main_text.main_text(one) == f"Title {words}Short. {words}".strip()
+    if "<article" not in before:
+        assert main_text.main_text(page) == f"Title {words}Short. {words}".strip()
+
+
 @pytest.mark.parametrize("page", [None, "", "   ", "<p", "<script>x</script>", "<nav>a</nav>"])
 def test_main_text_of_empty_pages(page):
     assert main_text.main_text(page) == ""

@@ -4,8 +4,10 @@ The standard library's HTML parser streams tags and text; a page becomes a list
 one for each block element, each with its length of text per tag. Ratios are smoothed
 with a Gaussian over neighbouring lines, and lines above one standard deviation are
 content. The smallest element that holds all content lines is the page's main region,
-and every line in it is kept, short ones too, except those in menus, forms, adverts,
-reader comments and other parts that elements or their class names mark.
+and every line in it is kept, short ones too, except those in menus, forms and other parts
+that elements or their roles mark. Class names only hint at adverts, reader comments and
+the like, as articles and their layout bear such names too: what a page marks with such a
+name is left out if it has little text per tag.
 """
 
 from __future__ import annotations
@@ -31,12 +33,16 @@ SKIPPED = frozenset("aside button canvas dialog footer form head header iframe m
                     "noscript object script select style svg template textarea title".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar "
                           "navigation search toolbar".split())
-# Class names and ids of such parts, alone or as the first or last part of a longer name.
+# Class names and ids that such parts often have, alone or at either end of a longer name.
 _PART = (r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|"
          r"menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|"
          r"replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?")
-SKIPPED_NAME = re.compile(rf"(?:{_PART})(?:[-_].*)?|(?!(?:no|has|with|without)[-_]).*[-_](?:{_PART})",
+DOUBTED_NAME = re.compile(rf"(?:{_PART})(?:[-_].*)?|(?!(?:no|has|with|without)[-_]).*[-_](?:{_PART})",
                           re.IGNORECASE)
+# Elements that hold article text whatever their names are.
+TRUSTED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
+# Characters per tag that are enough for running text, on any page.
+DENSE = 25
 REGIONS = frozenset({"article", "main"})
 # A start tag of these ends an open paragraph; an item ends the item before it.
 ITEMS = frozenset("li dt dd tr td th option".split())
@@ -50,6 +56,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.regions: dict[int, int] = {}          # article and main elements, by depth
+        self.doubted: dict[int, tuple[str, ...]] = {}   # names that hint at other parts
         self._open: list[tuple[str, int, bool]] = []
         self._parts: list[str] = []
         self._tags = 0
@@ -96,9 +103,12 @@ class _Lines(HTMLParser):
         self._tags += 1
         self._count += 1
         skip = tag in SKIPPED or tag not in ("html", "body", "main") and any(
-            value and (name == "role" and value.lower() in SKIPPED_ROLES
-                       or name in ("class", "id") and any(map(SKIPPED_NAME.fullmatch, value.split())))
-            for name, value in attrs)
+            value and name == "role" and value.lower() in SKIPPED_ROLES for name, value in attrs)
+        names = () if tag in TRUSTED else tuple(
+            part.lower() for name, value in attrs if value and name in ("class", "id")
+            for part in value.split() if DOUBTED_NAME.fullmatch(part))
+        if names:
+            self.doubted[self._count] = names
         self._open.append((tag, self._count, skip))
         self._skipping += skip
         if tag in REGIONS and not self._skipping:
@@ -136,16 +146,38 @@ def smooth(ratios: list[float], sigma: float = SIGMA) -> list[float]:
     return smoothed
 
 
+def _without_sparse_parts(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """Lines except those under names that hint at other parts and mark little text per tag.
+
+    All elements of one name are judged together, so that headings and short paragraphs
+    stay where a layout gives each block of an article the same name.
+    """
+    if not page.doubted:
+        return page.lines
+    names = [next((page.doubted[e] for e in reversed(path) if e in page.doubted), None)
+             for _, _, path in page.lines]
+    sums: dict[tuple[str, ...] | None, list[int]] = {}
+    for name, (text, tags, _) in zip(names, page.lines):
+        total = sums.setdefault(name, [0, 0])
+        total[0] += len(text)
+        total[1] += tags
+    ratio = {name: size / max(tags, 1) for name, (size, tags) in sums.items()}
+    whole = sum(size for size, _ in sums.values()) / max(sum(tags for _, tags in sums.values()), 1)
+    return [line for name, line in zip(names, page.lines)
+            if name is None or ratio[name] >= min(DENSE, whole / 2)]
+
+
 def main_text(html: str | None) -> str:
     """Main text of one page: kept blocks in page order, joined by one space."""
     page = _Lines().read(html or "")
-    if not page.lines:
+    lines = _without_sparse_parts(page)
+    if not lines:
         return ""
-    smoothed = smooth([len(text) / max(tags, 1) for text, tags, _ in page.lines])
+    smoothed = smooth([len(text) / max(tags, 1) for text, tags, _ in lines])
     mean = sum(smoothed) / len(smoothed)
     spread = math.sqrt(sum((r - mean) ** 2 for r in smoothed) / len(smoothed))
     threshold = min(spread, max(smoothed))
-    content = [(len(text), path) for (text, _, path), ratio in zip(page.lines, smoothed)
+    content = [(len(text), path) for (text, _, path), ratio in zip(lines, smoothed)
                if ratio >= threshold]
     # An article or main element with the most content, else what all content lines share.
     weight = {region: sum(size for size, path in content if region in path)
@@ -154,7 +186,7 @@ def main_text(html: str | None) -> str:
     if best is None or weight[best] == 0:
         shared = [set(path) for _, path in content]
         best = max(set.intersection(*shared), default=None)
-    return " ".join(text for text, _, path in page.lines if best is None or best in path)
+    return " ".join(text for text, _, path in lines if best is None or best in path)
 
 
 @F.pandas_udf(T.StringType())
