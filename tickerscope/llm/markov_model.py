@@ -29,10 +29,10 @@ ROUNDS = 8
 VOCABULARY = 1 << 15        # frequent words; symbols are stored in 16 bits
 FOLDS, LEFT_OUT = 7, 2
 # Weight of the whole corpus' word frequencies in each state, in tokens.
-PRIOR_TOKENS = 50.0
+PRIOR_TOKENS = 3000.0
 SEGMENT = 512
 END, RARE, WORDS = 0, 1, 2  # symbols; frequent words follow from WORDS on
-_BATCH_TOKENS = 1 << 18
+_BATCH_TOKENS = 1 << 19
 _MOST_COUNTS = 1 << 20
 
 
@@ -50,22 +50,24 @@ def token_counts(texts: DataFrame) -> DataFrame:
     """``word, count`` of all texts: words in small letters (A to Z only), named by a 64-bit
     hash. Every task adds up its own first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
 
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)],
-                                              names=["word", "count"])
+            words, at = np.unique(np.concatenate([w for w, _ in parts]), return_inverse=True)
+            counts = np.bincount(at, np.concatenate([times for _, times in parts]), len(words))
+            parts.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(words.view(np.int64)), pa.array(counts.astype(np.int64))],
+                names=["word", "count"])
         for batch in batches:
             column = batch.column(0)
             for start, stop in text_slices(column):
-                new, times = np.unique(split_words(column.slice(start, stop - start), True).hashes,
-                                       return_counts=True)
-                words, at = np.unique(np.concatenate([words, new]), return_inverse=True)
-                counts = np.bincount(at, np.concatenate([counts, times]), len(words)).astype(np.int64)
-                if len(words) > _MOST_COUNTS:
+                parts.append(np.unique(split_words(column.slice(start, stop - start), True).hashes,
+                                       return_counts=True))
+                if sum(len(w) for w, _ in parts) > _MOST_COUNTS:
                     yield rows()
-                    words, counts = words[:0], counts[:0]
-        yield rows()
+        if parts:
+            yield rows()
     return (texts.select("text").mapInArrow(run, "word long, count long")
             .groupBy("word").agg(F.sum("count").alias("count")))
 
@@ -159,29 +161,33 @@ def expected_counts(model: Model, symbols: np.ndarray, lengths: np.ndarray) \
 def _piece_counts(model: Model, pieces: _Segments, is_first: np.ndarray) \
         -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     is_first = is_first[pieces.order]
-    visits = np.linalg.matrix_power(model.steps, 64).mean(axis=0)
-    chance = model.symbols[pieces.symbols]          # position, piece, state
-    forward, scale = np.zeros_like(chance), np.ones(chance.shape[:2])
+    visits = np.linalg.matrix_power(model.steps, 64).mean(axis=0).astype(np.float32)
+    # Half the precision is enough for counts, and every position is scaled anew.
+    model = Model(*(part.astype(np.float32) for part in model))
+    # Position, state, piece: the pieces, of which there are most, lie side by side in memory.
+    chance = np.ascontiguousarray(model.symbols[pieces.symbols].transpose(0, 2, 1))
+    forward, scale = np.zeros_like(chance), np.ones((len(chance), len(is_first)), np.float32)
     for t, b in enumerate(pieces.active):
-        before = forward[t - 1, :b] @ model.steps if t else np.where(is_first[:, None], model.start, visits)
-        now = before * chance[t, :b]
-        scale[t, :b] = now.sum(axis=1)
-        forward[t, :b] = now / scale[t, :b, None]
-    backward = np.ones(chance.shape[1:])
-    steps = np.zeros_like(model.steps)
+        before = model.steps.T @ forward[t - 1, :, :b] if t else \
+            np.where(is_first, model.start[:, None], visits[:, None])
+        now = before * chance[t, :, :b]
+        scale[t, :b] = now.sum(axis=0)
+        forward[t, :, :b] = now / scale[t, :b]
+    backward = np.ones(chance.shape[1:], np.float32)
+    steps = np.zeros(model.steps.shape)
     for t in range(len(pieces.active) - 1, -1, -1):
         b = pieces.active[t]
-        after = chance[t, :b] * backward[:b] / scale[t, :b, None]
-        forward[t, :b] *= backward[:b]              # now each state's chance given the whole piece
+        after = chance[t, :, :b] * backward[:, :b] / scale[t, :b]
+        forward[t, :, :b] *= backward[:, :b]        # now each state's chance given the whole piece
         if t:
             # The position before still holds its forward chances.
-            steps += forward[t - 1, :b].T @ after
-            backward[:b] = after @ model.steps.T
-    inside = np.arange(chance.shape[1]) < pieces.active[:, None]
-    seen, weight = pieces.symbols[inside], forward[inside]
-    emitted = np.stack([np.bincount(seen, weight[:, k], len(model.symbols))
+            steps += forward[t - 1, :, :b] @ after.T
+            backward[:, :b] = model.steps @ after
+    inside = np.arange(len(is_first)) < pieces.active[:, None]
+    seen = pieces.symbols[inside]
+    emitted = np.stack([np.bincount(seen, forward[:, k][inside], len(model.symbols))
                         for k in range(len(model.start))], axis=1)
-    return forward[0, is_first].sum(axis=0), steps * model.steps, emitted
+    return forward[0][:, is_first].sum(axis=1, dtype=float), steps * model.steps, emitted
 
 
 def _transfer(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
