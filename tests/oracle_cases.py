@@ -1,6 +1,6 @@
 """Queries paired with the SQL statement of what they return."""
 
-from tickerscope.operators import (audit, bars, compliance, coverage, filings, news, reports,
+from tickerscope.operators import (audit, backtest, bars, compliance, coverage, filings, news, reports,
                                    requests, risk, training)
 from tickerscope.plans import charts, jobs, research, series
 from tickerscope.sources import payloads
@@ -68,5 +68,9 @@ CASES = {
     "feed_quality": (jobs.feed_quality, bars.FEED_QUALITY_SQL),
     "bar_gaps": (jobs.bar_gaps, coverage.BAR_GAPS_SQL),
     "risk_history": (jobs.risk_history, risk.RISK_HISTORY_SQL),
+    "decision_outcomes": (jobs.decision_outcomes, backtest.DECISION_OUTCOMES_SQL),
+    "filing_reactions": (jobs.filing_reactions, backtest.FILING_REACTIONS_SQL),
+    "outdated_decisions": (jobs.outdated_decisions, backtest.OUTDATED_DECISIONS_SQL),
+    "news_mention_features": (jobs.news_mention_features, news.NEWS_MENTION_FEATURES_SQL),
     "news_activity": (jobs.news_activity, news.NEWS_ACTIVITY_SQL),
 }

@@ -48,8 +48,21 @@ def test_gain_and_loss(four):
     _approx(_col(out, "loss"), [None, 0, 0, 1])
 
 
-def test_ema_recursion():
-    _approx(list(I.ema(np.array([10.0, 11.0, 13.0, 12.0]), 3)), [10, 10.5, 11.75, 11.875])
+def _ema(values, span):
+    out = [values[0]]
+    for x in values[1:]:
+        out.append(out[-1] + 2.0 / (span + 1.0) * (x - out[-1]))
+    return out
+
+
+def test_ema_recursion_across_blocks(spark):
+    closes = (100 * np.exp(np.cumsum(np.random.default_rng(1).normal(0, 0.03, 1700)))).tolist()
+    out = I.add_ema(B.clean_bars(raw_bars(spark, {"AAA": closes})))
+    fast, slow = _ema(closes, 12), _ema(closes, 26)
+    line = [f - s for f, s in zip(fast, slow)]
+    for name, want in {"ema12": fast, "ema26": slow, "ema9": _ema(closes, 9), "macd_line": line,
+                       "macd_signal": _ema(line, 9)}.items():
+        _approx(_col(out, name), want, 1e-10)
 
 
 def test_macd_line_signal_histogram(spark):

@@ -1,8 +1,7 @@
 """Compliance: restricted list, per-signal risk limits and the PASS / FAILED / REVIEW rule.
 
-Both policy tables are small by nature (a list of symbols, one limit per signal), but
-they are only broadcast after their row count is checked; past the bound the joins
-fall back to ordinary shuffled joins.
+Both policy tables are small by nature (a list of symbols, one limit per signal). The joins are
+plain ones: Spark broadcasts a side whose size it knows to be small.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerscope.functions import rules
-from tickerscope.functions.joins import bounded_broadcast
 from tickerscope.functions.symbols import distinct_symbols
 from tickerscope.functions.text import risk_text, two_decimals
 
@@ -23,7 +21,7 @@ def restricted_list(restricted: DataFrame) -> DataFrame:
 
 def flag_restricted(df: DataFrame, restricted: DataFrame) -> DataFrame:
     """Adds ``restricted`` (never NULL) by symbol membership in the normalised list."""
-    flags = bounded_broadcast(restricted_list(restricted))
+    flags = restricted_list(restricted)
     return (df.join(flags, "symbol", "left")
             .withColumn("restricted", F.coalesce("restricted", F.lit(False))))
 
@@ -36,8 +34,7 @@ def attach_risk_limit(df: DataFrame, limits: DataFrame, signal: str = "signal",
                       default: float = rules.DEFAULT_RISK_LIMIT) -> DataFrame:
     """Adds ``risk_limit``: the signal's limit (exact match), HOLD's for a NULL signal,
     ``default`` for any other signal."""
-    lim = bounded_broadcast(limits.select(F.col("signal").alias("_limit_signal"),
-                                          F.col("risk_limit").alias("_limit")))
+    lim = limits.select(F.col("signal").alias("_limit_signal"), F.col("risk_limit").alias("_limit"))
     key = F.coalesce(F.col(signal), F.lit("HOLD"))
     return (df.join(lim, key == F.col("_limit_signal"), "left")
             .withColumn("risk_limit", F.coalesce("_limit", F.lit(default)))

@@ -1,16 +1,12 @@
 """Per-bar technical indicators over curated bars, one series per symbol.
 
-Everything except the exponential averages is a built-in window function over
-``partitionBy(symbol).orderBy(bar_date)`` with row frames, so frames count bars, not
-calendar days. Exponential averages are recursive, which no window aggregate
-expresses; they run as one grouped pandas pass per symbol (a symbol's history is
-bounded by its trading days, so a group never grows with data volume).
+Everything is a built-in window function over ``partitionBy(symbol).orderBy(bar_date)`` with
+row frames, so frames count bars, not calendar days. A symbol's history is bounded by its
+trading days, so a group never grows with data volume.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,51 +100,53 @@ def with_forward_return(bars: DataFrame) -> DataFrame:
 
 # ---- exponential averages -------------------------------------------------------
 
-def ema(values: np.ndarray, span: int) -> np.ndarray:
-    """e[0] = x[0]; e[t] = (1 - a) e[t-1] + a x[t] with a = 2 / (span + 1)."""
-    a = 2.0 / (span + 1.0)
-    keep = 1.0 - a
-    out = np.empty(len(values), dtype="float64")
-    if len(values) == 0:
-        return out
-    e = float(values[0])
-    out[0] = e
-    for i in range(1, len(values)):
-        e = keep * e + a * float(values[i])
-        out[i] = e
-    return out
+# Bars after which an exponential average has forgotten all before, to double precision: the
+# weight of what lies further back is under 1e-17 for every span up to SLOW_SPAN.
+EMA_BLOCK = 512
+EMA_COLUMNS = ["ema12", "ema26", "ema9", "macd_line", "macd_signal", "histogram"]
 
 
-EMA_COLUMNS = ["ema12", "ema26", "ema9", "macd_line", "macd_signal", "histogram"]
+def _with_ema(bars: DataFrame, **averages: tuple[str, int]) -> DataFrame:
+    """Adds exponential averages: e = x at the first bar, then (1 - a) e + a x with
+    a = 2 / (span + 1), for each ``name=(column, span)``.
+
+    Unrolled, an average is a sum of values with falling weights. Running sums add these up
+    within blocks of bars, weights counted from the block's start so that they stay in range,
+    and each block then takes over the end of the block before it.
+    """
+    at = F.row_number().over(by_symbol()) - 1
+    out = bars.withColumn("_bar", at).withColumn("_block", F.floor(F.col("_bar") / EMA_BLOCK))
+    offset = F.col("_bar") % EMA_BLOCK
+    block = (Window.partitionBy("symbol", "_block").orderBy("bar_date")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    keep = {name: 1.0 - 2.0 / (span + 1.0) for name, (_, span) in averages.items()}
 
+    def weighted(name: str) -> Column:
+        value = F.col(averages[name][0]) * F.when(F.col("_bar") == 0, 1.0).otherwise(1.0 - keep[name])
+        return F.sum(value * F.pow(F.lit(keep[name]), -offset)).over(block)
+    out = out.withColumns({name: weighted(name) * F.pow(F.lit(keep[name]), offset) for name in averages})
+    before = by_symbol().rowsBetween(Window.unboundedPreceding, -1)
 
-def _ema_frame(close: np.ndarray) -> dict[str, np.ndarray]:
-    fast, slow = ema(close, FAST_SPAN), ema(close, SLOW_SPAN)
-    line = fast - slow
-    signal = ema(line, SIGNAL_SPAN)
-    return {"ema12": fast, "ema26": slow, "ema9": ema(close, SIGNAL_SPAN),
-            "macd_line": line, "macd_signal": signal, "histogram": line - signal}
+    def carried(name: str) -> Column:
+        ends = F.last(F.when(offset == EMA_BLOCK - 1, F.col(name)), ignorenulls=True).over(before)
+        return F.coalesce(ends, F.lit(0.0)) * F.pow(F.lit(keep[name]), offset + 1)
+    return out.withColumns({name: F.col(name) + carried(name) for name in averages}).drop("_bar", "_block")
 
 
 def add_ema(bars: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``bars`` with EMA12, EMA26, EMA9 of closes and MACD line, signal and histogram.
 
-    Each series is seeded with its input's first value, so the MACD signal starts at 0.
-    One grouped pandas pass per symbol; the other columns pass through unchanged, so
-    no join back is needed and the pass reuses the symbol partitioning of earlier
-    windows (no extra exchange).
+    Each series is seeded with its input's first value, so the MACD signal starts at 0. All of
+    it are windows over the symbol's bars, so nothing is shuffled again.
     """
     wanted = columns or EMA_COLUMNS
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in bars.schema.fields]
-    schema = ", ".join(fields + [f"{c} double" for c in wanted])
-    names = bars.columns
-
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_date", kind="stable").reset_index(drop=True)
-        series = _ema_frame(pdf["close"].to_numpy(dtype="float64"))
-        out = pdf[names].copy()
-        for c in wanted:
-            out[c] = series[c]
-        return out
-
-    return bars.groupBy("symbol").applyInPandas(per_symbol, schema)
+    line = any(c.startswith("macd") or c == "histogram" for c in wanted)
+    spans = {"ema12": FAST_SPAN, "ema26": SLOW_SPAN, "ema9": SIGNAL_SPAN}
+    out = _with_ema(bars, **{name: ("close", span) for name, span in spans.items()
+                             if name in wanted or line and name != "ema9"})
+    if line:
+        out = out.withColumn("macd_line", F.col("ema12") - F.col("ema26"))
+    if "macd_signal" in wanted or "histogram" in wanted:
+        out = _with_ema(out, macd_signal=("macd_line", SIGNAL_SPAN))
+        out = out.withColumn("histogram", F.col("macd_line") - F.col("macd_signal"))
+    return out.select(*bars.columns, *wanted)

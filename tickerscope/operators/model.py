@@ -41,31 +41,45 @@ def _sorted(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values("bar_date", kind="stable").reset_index(drop=True)
 
 
+def _fit_and_score(pdf: pd.DataFrame, n_trees: int, seed: int) -> pd.DataFrame:
+    """One symbol's forest from its train rows, and what it says about the other rows."""
+    pdf = _sorted(pdf)
+    symbol = str(pdf["symbol"].iloc[0])
+    X = pdf[Z].to_numpy(dtype="float64")
+    y = pdf["label"].to_numpy(dtype=np.int64)
+    test = pdf["is_test"].to_numpy(dtype=bool)
+    trees = rf.fit_forest(X[~test], y[~test], seed, symbol, n_trees, MAX_FEATURES)
+    proba = rf.forest_proba(trees, X[test])
+    predicted = rf.predict_labels(proba)
+    correct = int((predicted == y[test]).sum())
+    last = proba[-1] if test[-1] else rf.forest_proba(trees, X[-1:])[0]
+    return pd.DataFrame({
+        "symbol": [symbol], "feature_date": [pdf["bar_date"].iloc[-1]],
+        "train_rows": [int((~test).sum())], "test_rows": [int(test.sum())],
+        "correct": [correct], "p_buy": [last[2]], "p_sell": [last[0]],
+        "p_hold": [last[1]], "predicted": [int(rf.predict_labels(last[None, :])[0])]})
+
+
 def fit_and_score(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
     """Per symbol: probabilities of its last labelled row and holdout counts.
 
     Input: rows of :func:`tickerscope.operators.training.standardize` (z-scores, label,
     is_test). The forest sees train rows only.
     """
-    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = _sorted(pdf)
-        symbol = str(pdf["symbol"].iloc[0])
-        X = pdf[Z].to_numpy(dtype="float64")
-        y = pdf["label"].to_numpy(dtype=np.int64)
-        test = pdf["is_test"].to_numpy(dtype=bool)
-        trees = rf.fit_forest(X[~test], y[~test], seed, symbol, n_trees, MAX_FEATURES)
-        proba = rf.forest_proba(trees, X[test])
-        predicted = rf.predict_labels(proba)
-        correct = int((predicted == y[test]).sum())
-        last = proba[-1] if test[-1] else rf.forest_proba(trees, X[-1:])[0]
-        return pd.DataFrame({
-            "symbol": [symbol], "feature_date": [pdf["bar_date"].iloc[-1]],
-            "train_rows": [int((~test).sum())], "test_rows": [int(test.sum())],
-            "correct": [correct], "p_buy": [last[2]], "p_sell": [last[0]],
-            "p_hold": [last[1]], "predicted": [int(rf.predict_labels(last[None, :])[0])]})
-
     cols = ["symbol", "bar_date", "label", "is_test", *Z]
-    return standardized.select(*cols).groupBy("symbol").applyInPandas(per_symbol, SCORE_SCHEMA)
+    return standardized.select(*cols).groupBy("symbol").applyInPandas(
+        lambda pdf: _fit_and_score(pdf, n_trees, seed), SCORE_SCHEMA)
+
+
+def fit_and_score_each(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
+    """:func:`fit_and_score` for several dates at once: ``symbol`` is a struct of ``symbol`` and
+    ``as_of``, and each pair gets the forest that its rows alone would give."""
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _fit_and_score(pdf, n_trees, seed).assign(as_of=pdf["as_of"].iloc[0])
+
+    rows = standardized.select(F.col("symbol").alias("_key"), "symbol.symbol", "symbol.as_of",
+                               "bar_date", "label", "is_test", *Z)
+    return rows.groupBy("_key").applyInPandas(run, f"{SCORE_SCHEMA}, as_of date")
 
 
 def fit_forests(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
@@ -88,18 +102,20 @@ def fit_forests(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEE
     return standardized.select(*cols).groupBy("symbol").applyInPandas(per_symbol, MODEL_SCHEMA)
 
 
-def predict_forests(models: DataFrame, rows: DataFrame, key: str = "bar_date") -> DataFrame:
+def predict_forests(models: DataFrame, rows: DataFrame, key: str = "bar_date",
+                    keep: list[str] | None = None) -> DataFrame:
     """Class probabilities and predicted label for ``rows`` (symbol, key, z-scores).
 
-    Rows of symbols without a stored forest are dropped.
+    Rows of symbols without a stored forest are dropped; ``keep`` names columns to carry along.
     """
-    key_type = dict(rows.dtypes)[key]
-    schema = (f"symbol string, {key} {key_type}, p_buy double, p_sell double, "
-              "p_hold double, predicted int")
+    kept = [key, *(keep or [])]
+    types = dict(rows.dtypes)
+    schema = ", ".join(["symbol string", *(f"{c} {types[c]}" for c in kept),
+                        "p_buy double, p_sell double, p_hold double, predicted int"])
 
     def per_symbol(trees_pdf: pd.DataFrame, rows_pdf: pd.DataFrame) -> pd.DataFrame:
         if trees_pdf.empty or rows_pdf.empty:
-            return pd.DataFrame(columns=["symbol", key, "p_buy", "p_sell", "p_hold",
+            return pd.DataFrame(columns=["symbol", *kept, "p_buy", "p_sell", "p_hold",
                                          "predicted"])
         trees_pdf = trees_pdf.sort_values("tree_id")
         trees = [rf.Tree(np.asarray(r.feature, dtype=np.int64),
@@ -109,17 +125,20 @@ def predict_forests(models: DataFrame, rows: DataFrame, key: str = "bar_date") -
                  for r in trees_pdf.itertuples(index=False)]
         proba = rf.forest_proba(trees, rows_pdf[Z].to_numpy(dtype="float64"))
         return pd.DataFrame({
-            "symbol": rows_pdf["symbol"].to_numpy(), key: rows_pdf[key].to_numpy(),
+            "symbol": rows_pdf["symbol"].to_numpy(), **{c: rows_pdf[c].to_numpy() for c in kept},
             "p_buy": proba[:, 2], "p_sell": proba[:, 0], "p_hold": proba[:, 1],
             "predicted": rf.predict_labels(proba).astype(np.int32)})
 
     return (models.groupBy("symbol")
-            .cogroup(rows.select("symbol", key, *Z).groupBy("symbol"))
+            .cogroup(rows.select("symbol", *kept, *Z).groupBy("symbol"))
             .applyInPandas(per_symbol, schema))
 
 
-def signals(scored: DataFrame, threshold: float = rules.SIGNAL_THRESHOLD) -> DataFrame:
-    """BUY / SELL / HOLD with confidence, holdout accuracy (%) and the strategy text."""
+def signals(scored: DataFrame, threshold: float = rules.SIGNAL_THRESHOLD,
+            keep: list[str] | None = None) -> DataFrame:
+    """BUY / SELL / HOLD with confidence, holdout accuracy (%) and the strategy text.
+
+    ``keep`` names further columns of ``scored`` to carry along."""
     sig = rules.decide_signal("p_buy", "p_sell", threshold)
     out = (scored.withColumn("signal", sig)
            .withColumn("confidence", round2(rules.signal_confidence(
@@ -129,7 +148,7 @@ def signals(scored: DataFrame, threshold: float = rules.SIGNAL_THRESHOLD) -> Dat
                         F.col("confidence").cast("string"), F.lit("%)"))
     return out.withColumn("strategy", strategy).select(
         "symbol", "feature_date", "train_rows", "test_rows", "p_buy", "p_sell", "p_hold",
-        "signal", "confidence", "accuracy", "strategy")
+        "signal", "confidence", "accuracy", "strategy", *(keep or []))
 
 
 def holdout_accuracy(scored: DataFrame) -> DataFrame:

@@ -157,6 +157,43 @@ def news_matches(tracked: DataFrame, articles: DataFrame) -> DataFrame:
                  F.coalesce(F.max("in_description"), F.lit(False)).alias("in_description")))
 
 
+def _daily_counts(rows: DataFrame, **counts: Column) -> DataFrame:
+    return rows.groupBy("symbol", "news_date").agg(
+        *[F.sum(value).alias(name) for name, value in counts.items()])
+
+
+def news_mention_features(tracked: DataFrame, articles: DataFrame) -> DataFrame:
+    """Counts of fetched and of mentioning articles per tracked symbol and UTC date.
+
+    ``new_articles`` were not fetched for the symbol before, ``new_mentions`` not for any. Each
+    count first reduces rows to one per fetch or article, keyed with that fetch or article, so
+    the rows of a symbol with much of the news stay spread over tasks until they are few.
+    """
+    wanted = distinct_symbols(tracked)
+    rows = articles.select(normalize_symbol("symbol").alias("symbol"), "fetch_id", "position",
+                           "article_id", F.to_date("fetched_at").alias("news_date"))
+    own = rows.join(wanted, "symbol", "left_semi")
+    fetches = (own.select("symbol", "news_date", "fetch_id", "position").distinct()
+               .groupBy("symbol", "news_date", "fetch_id").agg(F.count("*").alias("n")))
+    fetched = own.select("symbol", "article_id", "news_date").distinct()
+    first_fetched = fetched.groupBy("symbol", "article_id").agg(F.min("news_date").alias("news_date"))
+    seen = rows.select("article_id", "news_date").distinct()
+    first_seen = seen.groupBy("article_id").agg(F.min("news_date").alias("first_date"))
+    mentions = (news_matches(tracked, articles).select("article_id", "symbol")
+                .join(seen.join(first_seen, "article_id"), "article_id"))
+    one = F.lit(1)
+    parts = [_daily_counts(fetches, fetches=one, results=F.col("n")),
+             _daily_counts(fetched, articles=one), _daily_counts(first_fetched, new_articles=one),
+             _daily_counts(mentions, mentions=one,
+                           new_mentions=(F.col("news_date") == F.col("first_date")).cast("int"))]
+    names = ["fetches", "results", "articles", "new_articles", "mentions", "new_mentions"]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.groupBy("symbol", "news_date").agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+
+
 # ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
 
 def _tracked_sql() -> str:
@@ -265,3 +302,23 @@ SELECT symbol, fetch_date, count(DISTINCT fetch_id) AS fetches,
        count(DISTINCT article_id) AS articles,
        count(DISTINCT CASE WHEN first_day = fetch_date THEN article_id END) AS new_articles
 FROM a WHERE symbol IS NOT NULL GROUP BY symbol, fetch_date"""
+
+
+NEWS_MENTION_FEATURES_SQL = f"""
+WITH tracked AS ({_tracked_sql()}),
+a AS (SELECT {_norm('symbol')} AS symbol, fetch_id, position, article_id,
+             CAST(timezone('UTC', fetched_at) AS DATE) AS news_date FROM news_articles),
+o AS (SELECT *, min(news_date) OVER (PARTITION BY symbol, article_id) AS first_date
+      FROM a WHERE symbol IN (SELECT symbol FROM tracked)),
+f AS (SELECT symbol, news_date, count(DISTINCT fetch_id) AS fetches,
+             count(DISTINCT (fetch_id, position)) AS results, count(DISTINCT article_id) AS articles,
+             count(DISTINCT CASE WHEN first_date = news_date THEN article_id END) AS new_articles
+      FROM o GROUP BY ALL),
+m AS (SELECT n.symbol, news_date, count(DISTINCT article_id) AS mentions,
+             count(DISTINCT CASE WHEN first_date = news_date THEN article_id END) AS new_mentions
+      FROM (SELECT *, min(news_date) OVER (PARTITION BY article_id) AS first_date FROM a) b
+      JOIN ({NEWS_MATCHES_SQL}) n USING (article_id) GROUP BY ALL)
+SELECT symbol, news_date, coalesce(fetches, 0) AS fetches, coalesce(results, 0) AS results,
+       coalesce(articles, 0) AS articles, coalesce(new_articles, 0) AS new_articles,
+       coalesce(mentions, 0) AS mentions, coalesce(new_mentions, 0) AS new_mentions
+FROM f FULL JOIN m USING (symbol, news_date)"""

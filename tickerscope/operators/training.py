@@ -4,7 +4,7 @@ Features per bar (each series restarts at the two-year window's first bar): MA5
 MA20 over exactly 5 and 20 closes, strict 14-bar RSI, MACD line (EMA12 - EMA26),
 volatility over exactly 30 log returns. The label is the next bar's return cut at a
 +/-0.3% dead band. Rows with any missing value are dropped, so n bars give at most
-n - 31 rows. Everything is a per-symbol window except the EMA pass.
+n - 31 rows. Everything is a per-symbol window.
 """
 
 from __future__ import annotations
@@ -40,7 +40,11 @@ def feature_rows(bars: DataFrame) -> DataFrame:
 
 def training_set(bars: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Complete labelled feature rows over the 24 months to ``as_of``."""
-    rows = feature_rows(lookback(bars, TRAINING_PERIOD, as_of))
+    return complete_rows(feature_rows(lookback(bars, TRAINING_PERIOD, as_of)))
+
+
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Feature rows with all features and a label."""
     return rows.dropna(how="any", subset=FEATURES + ["next_ret", "label"])
 
 
@@ -97,12 +101,22 @@ def standardize(split: DataFrame) -> DataFrame:
     return out
 
 
-def scoring_rows(rows: DataFrame) -> DataFrame:
-    """Per symbol, the training row with the greatest bar_date (the last labelled bar)."""
+def scoring_rows(rows: DataFrame, row: str = "labelled") -> DataFrame:
+    """Per symbol, the row that the model scores.
+
+    Takes :func:`feature_rows` or :func:`training_set`. ``row="labelled"`` picks the last complete
+    row with a label, so the bar before the newest; ``row="latest"`` the newest bar, whose label
+    is NULL, and no row if one of its features is missing.
+    """
+    if row not in ("labelled", "latest"):
+        raise ValueError(f"invalid row {row!r}: expected 'labelled' or 'latest'")
+    if row == "labelled":
+        rows = rows.dropna(subset=[*FEATURES, "label"])
     latest = F.max_by(F.struct("bar_date", *FEATURES, "label"), "bar_date")
     return (rows.groupBy("symbol").agg(latest.alias("r"))
             .select("symbol", F.col("r.bar_date").alias("feature_date"),
-                    *[F.col(f"r.{c}").alias(c) for c in FEATURES], F.col("r.label").alias("label")))
+                    *[F.col(f"r.{c}").alias(c) for c in FEATURES], F.col("r.label").alias("label"))
+            .dropna(subset=FEATURES))
 
 
 # ---- expected-result SQL (DuckDB) over the raw ``daily_bars`` table -------------------------

@@ -9,6 +9,7 @@ and return the table they wrote, read back, so the result is computed once.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 
@@ -20,6 +21,7 @@ from tickerscope.functions import rules
 from tickerscope.functions.symbols import distinct_symbols
 from tickerscope.operators import advice as adv
 from tickerscope.operators import audit as aud
+from tickerscope.operators import backtest
 from tickerscope.operators import bars as bops
 from tickerscope.operators import compliance as comp
 from tickerscope.operators import coverage as cov
@@ -30,7 +32,7 @@ from tickerscope.operators import reports as rep
 from tickerscope.operators import requests as req
 from tickerscope.operators import risk
 from tickerscope.operators import training as tr
-from tickerscope.plans import charts, research, series
+from tickerscope.plans import backtests, charts, research, series
 from tickerscope.session import output_root, prepare
 from tickerscope.sources import payloads, sinks
 from tickerscope.sources.tables import Tables, stream_path
@@ -40,6 +42,7 @@ from tickerscope.streaming import requests as request_stream
 
 RUN_TS = "2026-12-31 23:00:00"
 MODEL_AS_OF = "2026-11-30"
+DRIFT_MODEL_AS_OF = "2026-06-30"
 
 
 def _key(data_dir: str, *params) -> str:
@@ -84,14 +87,13 @@ def bars_ingest(spark, data_dir, as_of=DEFAULT_AS_OF):
         "symbol", "bar_date",
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in ("open", "high", "low")],
         "close", "volume", "received_at", "feed")
-    return spark.read.parquet(sinks.publish(curated, root, "curated_bars"))
+    return sinks.publish(curated, root, "curated_bars")
 
 
 def bars_quarantine(spark, data_dir, as_of=DEFAULT_AS_OF):
     t = _tables(spark, data_dir)
     root = job_dir(spark, "bars_quarantine", data_dir, as_of)
-    return spark.read.parquet(sinks.publish(bops.bars_quarantine(t.daily_bars, as_of), root,
-                                            "bars_quarantine"))
+    return sinks.publish(bops.bars_quarantine(t.daily_bars, as_of), root, "bars_quarantine")
 
 
 def feed_quality(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -110,10 +112,8 @@ def lookback_bars(spark, data_dir, period="1y", as_of=DEFAULT_AS_OF):
 def market_snapshot(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Latest bar per symbol; appends the market_data stage log."""
     t = _tables(spark, data_dir)
-    snap = bops.market_snapshot(_clean(t, as_of))
     root = job_dir(spark, "market_snapshot", data_dir, as_of)
-    path = sinks.publish(snap, root, "snapshot")
-    snap = spark.read.parquet(path)
+    snap = sinks.publish(bops.market_snapshot(_clean(t, as_of)), root, "snapshot")
     logged = research.market_struct(snap)
     sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("market", data_dir, as_of),
                            RUN_TS, ["market_data"])
@@ -189,8 +189,7 @@ def risk_snapshot(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Risk per symbol; appends the feature_data stage log."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "risk_snapshot", data_dir, as_of)
-    snap = spark.read.parquet(sinks.publish(risk.risk_snapshot(_clean(t, as_of), as_of), root,
-                                            "snapshot"))
+    snap = sinks.publish(risk.risk_snapshot(_clean(t, as_of), as_of), root, "snapshot")
     logged = snap.select("symbol", risk.feature_struct().alias("feature_data"))
     sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("risk", data_dir, as_of),
                            RUN_TS, ["feature_data"])
@@ -244,49 +243,63 @@ def signal_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Signals per symbol; appends the signals stage log."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "signal_run", data_dir, as_of)
-    sig = spark.read.parquet(sinks.publish(research.signal_run(_clean(t, as_of), as_of), root,
-                                           "signals"))
+    sig = sinks.publish(research.signal_run(_clean(t, as_of), as_of), root, "signals")
     sinks.write_stage_logs(sig, output_root(spark), run_id or _stage_run_id("signal", data_dir, as_of),
                            RUN_TS, ["signals"])
     return sig
 
 
-def _model_paths(spark, data_dir, model_as_of):
-    root = job_dir(spark, "forest_models", data_dir)
-    return (os.path.join(root, "trees", f"model_as_of={model_as_of}"),
-            os.path.join(root, "scalers", f"model_as_of={model_as_of}"))
-
-
 def forest_models(spark, data_dir, model_as_of=MODEL_AS_OF):
     """Fits one forest per symbol at ``model_as_of`` and stores trees and scaler stats."""
     t = _tables(spark, data_dir)
-    clean = _clean(t, model_as_of)
-    split = tr.chronological_split(tr.training_set(clean, model_as_of)).checkpoint()
+    root = job_dir(spark, "forest_models", data_dir, model_as_of)
+    split = tr.chronological_split(tr.training_set(_clean(t, model_as_of), model_as_of)).checkpoint()
     split = research.spread_symbols(split)
-    trees_path, scaler_path = _model_paths(spark, data_dir, model_as_of)
-    tr.scaler_stats(split).write.mode("overwrite").parquet(scaler_path)
-    model.fit_forests(tr.apply_scaler(split, spark.read.parquet(scaler_path))).write.mode(
-        "overwrite").parquet(trees_path)
-    return spark.read.parquet(trees_path).withColumn(
-        "model_as_of", F.to_date(F.lit(model_as_of)))
+    scalers = sinks.publish(tr.scaler_stats(split), root, "scalers")
+    trees = sinks.publish(model.fit_forests(tr.apply_scaler(split, scalers)), root, "trees")
+    return trees.withColumn("model_as_of", F.to_date(F.lit(model_as_of)))
+
+
+def _stored_models(spark, data_dir, model_as_of) -> tuple[DataFrame, DataFrame]:
+    """Trees and scaler stats stored at ``model_as_of``, fitted only if there are none."""
+    root = job_dir(spark, "forest_models", data_dir, model_as_of)
+    if sinks.published(spark, root, "trees") is None:
+        forest_models(spark, data_dir, model_as_of)
+    return sinks.published(spark, root, "trees"), sinks.published(spark, root, "scalers")
 
 
 def model_rescore(spark, data_dir, model_as_of=MODEL_AS_OF, as_of=DEFAULT_AS_OF):
     """Scores each symbol's newest bar with its stored forest, fitting only if none is stored."""
-    trees_path, scaler_path = _model_paths(spark, data_dir, model_as_of)
-    if not sinks.path_exists(spark, os.path.join(trees_path, "_SUCCESS")):
-        forest_models(spark, data_dir, model_as_of)
-    t = _tables(spark, data_dir)
-    rows = tr.feature_rows(bops.lookback(_clean(t, as_of), tr.TRAINING_PERIOD, as_of))
-    newest = rows.groupBy("symbol").agg(
-        F.max_by(F.struct("bar_date", *tr.FEATURES), "bar_date").alias("r")).select(
-        "symbol", "r.*").dropna(subset=tr.FEATURES)
-    scaled = tr.apply_scaler(newest, spark.read.parquet(scaler_path))
-    probs = model.predict_forests(spark.read.parquet(trees_path), scaled)
+    trees, scalers = _stored_models(spark, data_dir, model_as_of)
+    bars = bops.lookback(_clean(_tables(spark, data_dir), as_of), tr.TRAINING_PERIOD, as_of)
+    newest = tr.scoring_rows(tr.feature_rows(bars), row="latest")
+    probs = model.predict_forests(trees, tr.apply_scaler(newest, scalers), key="feature_date")
     return probs.select(
-        "symbol", F.to_date(F.lit(model_as_of)).alias("model_as_of"),
-        F.col("bar_date").alias("feature_date"), "p_buy", "p_sell", "p_hold",
-        rules.decide_signal("p_buy", "p_sell").alias("signal"))
+        "symbol", F.to_date(F.lit(model_as_of)).alias("model_as_of"), "feature_date", "p_buy",
+        "p_sell", "p_hold", rules.decide_signal("p_buy", "p_sell").alias("signal"))
+
+
+def model_drift(spark, data_dir, model_as_of=DRIFT_MODEL_AS_OF, as_of=DEFAULT_AS_OF):
+    """Accuracy of stored forests on bars after their fit, to decide when to refit."""
+    trees, scalers = _stored_models(spark, data_dir, model_as_of)
+    return backtests.model_drift(_clean(_tables(spark, data_dir), as_of), trees, scalers, model_as_of)
+
+
+def signal_history(spark, data_dir, first_month=None, last_month="2026-12"):
+    """Signals of every month-end with the following month's return, to backtest them."""
+    return backtests.signal_history(_clean(_tables(spark, data_dir)), first_month, last_month)
+
+
+def decision_outcomes(spark, data_dir, as_of=DEFAULT_AS_OF, horizon=1):
+    """Recorded decisions beside what the price did next."""
+    t = _tables(spark, data_dir)
+    return backtest.decision_outcomes(t.audit_log, _clean(t, as_of), horizon)
+
+
+def outdated_decisions(spark, data_dir):
+    """Recorded decisions that rested on prices delivered late or corrected since."""
+    t = _tables(spark, data_dir)
+    return backtest.outdated_decisions(t.audit_log, t.daily_bars)
 
 
 # ---- news and filings --------------------------------------------------------------
@@ -299,8 +312,7 @@ def news_digest_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """News stage per tracked symbol; appends the financial_news stage log."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "news_digest_run", data_dir, as_of)
-    digest = spark.read.parquet(sinks.publish(
-        news.news_digest(t.tracked_symbols, t.news_articles, as_of), root, "digest"))
+    digest = sinks.publish(news.news_digest(t.tracked_symbols, t.news_articles, as_of), root, "digest")
     sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("news", data_dir, as_of),
                            RUN_TS, ["financial_news"])
     return digest
@@ -324,6 +336,12 @@ def news_matches(spark, data_dir):
     return news.news_matches(t.tracked_symbols, t.news_articles)
 
 
+def news_mention_features(spark, data_dir):
+    """Daily news counts per tracked symbol, as candidate model features."""
+    t = _tables(spark, data_dir)
+    return news.news_mention_features(t.tracked_symbols, t.news_articles)
+
+
 def news_payload_ingest(spark, data_dir):
     return payloads.news_payload_ingest(_tables(spark, data_dir).news_payloads)
 
@@ -357,6 +375,12 @@ def filings_filter(spark, data_dir, as_of=DEFAULT_AS_OF):
     return fil.filings_filter(t.tracked_symbols, t.filings, as_of=as_of)
 
 
+def filing_reactions(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Price moves around key filings, beside the symbol's usual volatility."""
+    t = _tables(spark, data_dir)
+    return backtest.filing_reactions(t.filings, _clean(t, as_of), as_of)
+
+
 def recent_filings(spark, data_dir, as_of=DEFAULT_AS_OF, k=fil.TOP_K):
     return fil.recent_filings(_tables(spark, data_dir).filings, as_of, k)
 
@@ -365,8 +389,7 @@ def filings_digest_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Filings stage per tracked symbol; appends the sec_filings stage log."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "filings_digest_run", data_dir, as_of)
-    digest = spark.read.parquet(sinks.publish(
-        fil.filings_digest(t.tracked_symbols, t.filings, as_of), root, "digest"))
+    digest = sinks.publish(fil.filings_digest(t.tracked_symbols, t.filings, as_of), root, "digest")
     sinks.write_stage_logs(digest, output_root(spark), run_id or _stage_run_id("filings", data_dir, as_of),
                            RUN_TS, ["sec_filings"])
     return digest.select("symbol", "filings", "filings_count")
@@ -409,8 +432,7 @@ def _validated(spark, data_dir, curated=None):
 def request_validation(spark, data_dir):
     """Validated requests; rejected ones are written to a quarantine table."""
     root = job_dir(spark, "request_validation", data_dir)
-    path = sinks.publish(_validated(spark, data_dir), root, "requests")
-    valid = spark.read.parquet(path)
+    valid = sinks.publish(_validated(spark, data_dir), root, "requests")
     sinks.publish(valid.where(F.col("status") != "ok"), root, "rejected_requests")
     return valid
 
@@ -435,12 +457,11 @@ def chart_requests_run(spark, data_dir):
 # ---- audit trail -----------------------------------------------------------------
 
 def audit_dedupe(spark, data_dir):
-    """Compacted audit trail, written by run_id (rewriting a run replaces it)."""
+    """Compacted audit trail, written as a whole, so that runs that left the log go too."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "audit_dedupe", data_dir)
-    path = os.path.join(root, "audit")
-    sinks.write_partitioned(aud.audit_dedupe(t.audit_log), path)
-    return spark.read.parquet(path).select(*aud.AUDIT_COLUMNS)
+    by_run = aud.audit_dedupe(t.audit_log).repartition("run_id").sortWithinPartitions("run_id")
+    return sinks.publish(by_run, root, "audit")
 
 
 def latest_decisions(spark, data_dir, as_of_ts=None):
@@ -453,7 +474,7 @@ def review_queue(spark, data_dir, as_of_ts=None, run_id=None):
     t = _tables(spark, data_dir)
     queue = aud.review_queue(aud.latest_decisions(t.audit_log, as_of_ts))
     root = job_dir(spark, "review_queue", data_dir, as_of_ts)
-    queue = spark.read.parquet(sinks.publish(queue, root, "queue"))
+    queue = sinks.publish(queue, root, "queue")
     run_id = run_id or _stage_run_id("review", data_dir, as_of_ts or "latest")
     sinks.write_stage_logs(queue, output_root(spark), run_id, RUN_TS, ["human_review"])
     return queue
@@ -481,17 +502,15 @@ def audit_json_export(spark, data_dir):
     """JSON Lines export of the whole audit trail (a folder of text files)."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "audit_json_export", data_dir)
-    lines = aud.audit_json_lines(t.audit_log)
-    staged = sinks.publish(lines, root, "lines_table")
-    lines = spark.read.parquet(staged)
+    lines = sinks.publish(aud.audit_json_lines(t.audit_log), root, "lines_table")
     sinks.export_json_lines(lines, os.path.join(root, "audit_jsonl"))
     return lines
 
 
 # ---- research run and its stages ---------------------------------------------------
 
-def _run(spark, data_dir, as_of, run_id, run_ts, generator=None) -> dict[str, str]:
-    """Runs the research flow with all its sinks; returns the written tables' paths."""
+def _run(spark, data_dir, as_of, run_id, run_ts, generator=None) -> dict[str, DataFrame]:
+    """Runs the research flow with all its sinks; returns the rows it wrote to each."""
     t = _tables(spark, data_dir)
     root = job_dir(spark, "research_run", data_dir)
     return research.run_research(_inputs(t), root, run_id, run_ts, as_of, generator)
@@ -501,8 +520,7 @@ def research_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_T
                  generator=None):
     """The whole flow for every tracked symbol; returns the run's audit rows."""
     run_id = run_id or f"research-{as_of}"
-    paths = _run(spark, data_dir, as_of, run_id, run_ts, generator)
-    return sinks.read_run(spark, paths["audit"], run_id).select(*aud.AUDIT_COLUMNS)
+    return _run(spark, data_dir, as_of, run_id, run_ts, generator)["audit"]
 
 
 def symbol_research(spark, data_dir, symbols=None, as_of=DEFAULT_AS_OF, run_id=None,
@@ -518,9 +536,9 @@ def symbol_research(spark, data_dir, symbols=None, as_of=DEFAULT_AS_OF, run_id=N
     else:
         inputs.tracked_symbols = spark.createDataFrame([(s,) for s in symbols], "symbol string")
     run_id = run_id or f"symbols-{as_of}"
-    root = job_dir(spark, "symbol_research", data_dir, as_of, symbols)
-    paths = research.run_research(inputs, root, run_id, run_ts, as_of, generator)
-    return sinks.read_run(spark, paths["decisions"], run_id).select(
+    root = job_dir(spark, "symbol_research", data_dir)
+    written = research.run_research(inputs, root, run_id, run_ts, as_of, generator)
+    return written["decisions"].select(
         "symbol", "market_data", "headlines", "summaries", "filings",
         F.col("filings_count").cast("int").alias("filings_count"), "feature_data", "signal",
         "confidence", "accuracy", "strategy", "risk", "compliance_status", "compliance_reason",
@@ -529,23 +547,18 @@ def symbol_research(spark, data_dir, symbols=None, as_of=DEFAULT_AS_OF, run_id=N
 
 def _decisions(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
                generator=None):
-    """A research run's written per-symbol decisions, the run's paths and its run_id."""
+    """A research run's written per-symbol decisions."""
     run_id = run_id or f"research-{as_of}"
-    paths = _run(spark, data_dir, as_of, run_id, run_ts, generator)
-    return sinks.read_run(spark, paths["decisions"], run_id), paths, run_id
+    return _run(spark, data_dir, as_of, run_id, run_ts, generator)["decisions"]
 
 
 def stage_logs_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
     """Rows each of the eight stage logs received in one research run."""
-    _, paths, run_id = _decisions(spark, data_dir, as_of, run_id, run_ts)
-    counts = None
-    for log in sinks.STAGE_LOG_NAMES:
-        rows = sinks.read_run(spark, paths[f"log_{log}"], run_id)
-        c = rows.groupBy().agg(F.count(F.lit(1)).alias("rows"), F.first("action").alias("a"))
-        c = c.select(F.lit(log).alias("log"), F.coalesce("a", F.lit(
-            sinks.stage_action(log))).alias("action"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    written = _run(spark, data_dir, as_of, run_id or f"research-{as_of}", run_ts)
+    counts = [written[f"log_{log}"].groupBy().agg(F.count("*").alias("rows")).select(
+        F.lit(log).alias("log"), F.lit(sinks.stage_action(log)).alias("action"), "rows")
+        for log in sinks.STAGE_LOG_NAMES]
+    return functools.reduce(DataFrame.unionByName, counts)
 
 
 def context_assembly(spark, data_dir, as_of=DEFAULT_AS_OF):
@@ -561,7 +574,7 @@ def compliance_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
                                   risk.risk_snapshot(clean, as_of), t.restricted_symbols,
                                   t.risk_limits)
     root = job_dir(spark, "compliance_run", data_dir, as_of)
-    out = spark.read.parquet(sinks.publish(out, root, "compliance"))
+    out = sinks.publish(out, root, "compliance")
     logged = out.withColumn("feature_data", F.struct(F.col("risk_score").alias("risk_score")))
     sinks.write_stage_logs(logged, output_root(spark), run_id or _stage_run_id("compliance", data_dir, as_of),
                            RUN_TS, ["compliance"])
@@ -570,22 +583,23 @@ def compliance_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
 
 def advice_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
                generator=None):
-    decisions, _, _ = _decisions(spark, data_dir, as_of, run_id, run_ts, generator)
+    decisions = _decisions(spark, data_dir, as_of, run_id, run_ts, generator)
     return decisions.select("symbol", "compliance_status", "route", "advice", "advice_source")
 
 
 def advice_prompts(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
-    decisions, _, _ = _decisions(spark, data_dir, as_of, run_id, run_ts)
+    decisions = _decisions(spark, data_dir, as_of, run_id, run_ts)
     return adv.advice_prompts(decisions).select("symbol", "prompt")
 
 
 def advice_generation(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS,
                       generator=None):
     """Advice for passing symbols; appends their financial_advice log rows."""
-    decisions, _, run_id = _decisions(spark, data_dir, as_of, run_id, run_ts)
+    run_id = run_id or f"research-{as_of}"
+    decisions = _decisions(spark, data_dir, as_of, run_id, run_ts)
     out = adv.generate_advice(adv.advice_prompts(decisions), generator)
     root = job_dir(spark, "advice_generation", data_dir, run_id)
-    out = spark.read.parquet(sinks.publish(out, root, "advice"))
+    out = sinks.publish(out, root, "advice")
     logged = out.withColumn("compliance_status", F.lit("PASS"))
     sinks.write_stage_logs(logged, output_root(spark), f"advice-{run_id}", run_ts,
                            ["financial_advice"])
@@ -593,7 +607,7 @@ def advice_generation(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=
 
 
 def research_reports(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None, run_ts=RUN_TS):
-    decisions, _, _ = _decisions(spark, data_dir, as_of, run_id, run_ts)
+    decisions = _decisions(spark, data_dir, as_of, run_id, run_ts)
     return rep.research_reports(decisions.withColumnRenamed("advice", "final_advice"))
 
 

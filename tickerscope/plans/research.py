@@ -7,8 +7,8 @@ feed risk, signal or compliance.
 
 The per-symbol ``decisions`` frame is written once per run (forests and advice run
 exactly once) and every sink then reads that table: eight stage logs, the review
-queue, the audit rows and their JSON Lines export. Each is partitioned by run_id and
-overwritten dynamically, so rerunning a run_id leaves one row per symbol.
+queue, the audit rows and their JSON Lines export. Each is kept by run_id and replaced as a
+whole, so rerunning a run_id leaves one row per symbol.
 """
 
 from __future__ import annotations
@@ -166,28 +166,25 @@ def audit_rows(decisions: DataFrame, run_id: str, run_ts) -> DataFrame:
 
 def run_research(inputs: ResearchInputs, root: str, run_id: str, run_ts,
                  as_of=DEFAULT_AS_OF, generator: Callable[[str], str] | None = None,
-                 n_trees: int = model.N_TREES, seed: int = model.SEED) -> dict[str, str]:
-    """Runs the whole flow and writes every sink under ``root``; returns table paths.
+                 n_trees: int = model.N_TREES, seed: int = model.SEED) -> dict[str, DataFrame]:
+    """Runs the whole flow and writes every sink under ``root``; returns the run's rows.
 
-    Order: decisions, stage logs, review queue, audit rows (last, so a crash before
-    it leaves no audit row for a half-written run), then the JSON Lines export.
+    Keys: decisions, log_<stage log>, review_queue and audit. Audit rows come last, so a crash
+    before them leaves none for a half-written run; then the JSON Lines export.
     """
-    spark = inputs.daily_bars.sparkSession
-    decisions_path = os.path.join(root, "decisions")
-    sinks.write_run(research_decisions(inputs, as_of, generator, n_trees, seed),
-                    decisions_path, run_id)
-    decisions = sinks.read_run(spark, decisions_path, run_id)
-    paths = {"decisions": decisions_path}
-    paths.update({f"log_{k}": v for k, v in
-                  sinks.write_stage_logs(decisions, root, run_id, run_ts).items()})
-    paths["review_queue"] = os.path.join(root, "review_queue")
-    sinks.write_run(sinks.review_rows(decisions, run_id, run_ts), paths["review_queue"], run_id)
-    paths["audit"] = os.path.join(root, "audit")
-    sinks.write_run(audit_rows(decisions, run_id, run_ts), paths["audit"], run_id)
-    paths["audit_json"] = os.path.join(root, "audit_json", f"run_id={run_id}")
-    audit = sinks.read_run(spark, paths["audit"], run_id).select(*AUDIT_COLUMNS)
-    sinks.export_json_lines(aud.audit_json_lines(audit), paths["audit_json"])
-    return paths
+    written = {"decisions": sinks.write_run(
+        research_decisions(inputs, as_of, generator, n_trees, seed), os.path.join(root, "decisions"),
+        run_id)}
+    decisions = written["decisions"]
+    for log, rows in sinks.write_stage_logs(decisions, root, run_id, run_ts).items():
+        written[f"log_{log}"] = rows
+    written["review_queue"] = sinks.write_run(sinks.review_rows(decisions, run_id, run_ts),
+                                              os.path.join(root, "review_queue"), run_id)
+    written["audit"] = sinks.write_run(audit_rows(decisions, run_id, run_ts),
+                                       os.path.join(root, "audit"), run_id).select(*AUDIT_COLUMNS)
+    sinks.export_json_lines(aud.audit_json_lines(written["audit"]),
+                            os.path.join(root, "audit_json", f"run_id={run_id}"))
+    return written
 
 
 # ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------

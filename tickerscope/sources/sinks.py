@@ -1,17 +1,24 @@
 """Sinks: stage logs, the audit table, JSON Lines exports and other published tables.
 
-Every table written per run is partitioned by ``run_id`` and written with dynamic
-partition overwrite, so a retried or repeated run replaces its own rows and nothing
-else: writes are idempotent, which is what makes task and job retries safe.
+A table, or a run's part of one, is written as a new version in a folder of its own, and the
+newest complete version counts. What a repeated run or an earlier call returned therefore
+stays readable, and a write that was cut off changes nothing. Old versions may be deleted
+once nobody reads them.
+
+Streams write one partition for each run or micro-batch with dynamic partition overwrite, so
+a repeated micro-batch replaces its own rows.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickerscope.functions import rules
 
@@ -89,35 +96,76 @@ def write_partitioned(df: DataFrame, path: str, by: str = "run_id") -> None:
      .partitionBy(by).parquet(path))
 
 
-def write_run(rows: DataFrame, path: str, run_id: str) -> None:
-    """Replace one run's rows in a table partitioned by ``run_id``, also by none at all."""
-    escape = rows.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
-    rows.drop("run_id").write.mode("overwrite").parquet(
-        os.path.join(path, f"run_id={escape.escapePathName(run_id)}"))
+def new_version(folder: str) -> str:
+    """A folder for the next version of a table; versions sort by the time they began."""
+    return os.path.join(folder, f"version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+
+
+def latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of a table, if there is one."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(os.path.join(folder, "version=*", "_SUCCESS"))
+    files = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath().getParent().toString() for f in files.globStatus(pattern) or []]
+    return max(found, default=None)
+
+
+def _write_version(df: DataFrame, folder: str) -> DataFrame:
+    path = new_version(folder)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def publish(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Writes a whole table as the newest version of ``<root>/<name>`` and reads it back."""
+    return _write_version(df, os.path.join(root, name))
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest version of a published table, if there is one."""
+    path = latest_version(spark, os.path.join(root, name))
+    return path and spark.read.parquet(path)
+
+
+def _run_folder(spark: SparkSession, path: str, run_id: str) -> str:
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return os.path.join(path, f"run_id={escape.escapePathName(run_id)}")
+
+
+def write_run(rows: DataFrame, path: str, run_id: str) -> DataFrame:
+    """Replaces one run's rows, also by none at all, in a table kept by run; returns them."""
+    written = _write_version(rows.drop("run_id"), _run_folder(rows.sparkSession, path, run_id))
+    return written.withColumn("run_id", F.lit(run_id))
+
+
+def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """The current rows of one run."""
+    return spark.read.parquet(latest_version(spark, _run_folder(spark, path, run_id))).withColumn(
+        "run_id", F.lit(run_id))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A table with a declared schema, without rows if it was never written."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_stage_logs(decisions: DataFrame, root: str, run_id: str, run_ts,
-                     logs: list[str] | None = None) -> dict[str, str]:
-    """Writes the stage logs of a run under ``<root>/logs/<log>``; returns their paths.
+                     logs: list[str] | None = None) -> dict[str, DataFrame]:
+    """Writes the stage logs of a run under ``<root>/logs/<log>``; returns its rows in each.
 
     The logs are independent projections of the same table, so their writes are
     submitted as concurrent Spark jobs and share the cluster instead of queueing.
     """
     logs = list(logs or STAGE_LOG_NAMES)
-    paths = {log: os.path.join(root, "logs", log) for log in logs}
 
-    def write(log: str) -> None:
-        write_run(stage_log_rows(decisions, log, run_id, run_ts), paths[log], run_id)
+    def write(log: str) -> DataFrame:
+        return write_run(stage_log_rows(decisions, log, run_id, run_ts),
+                         os.path.join(root, "logs", log), run_id)
 
     with ThreadPoolExecutor(max_workers=len(logs)) as pool:
-        for done in [pool.submit(write, log) for log in logs]:
-            done.result()
-    return paths
-
-
-def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
-    """Rows of one run from a run-partitioned table (partition pruning on run_id)."""
-    return spark.read.parquet(path).where(F.col("run_id") == run_id)
+        return dict(zip(logs, pool.map(write, logs)))
 
 
 def write_audit(audit: DataFrame, root: str) -> str:
@@ -127,15 +175,10 @@ def write_audit(audit: DataFrame, root: str) -> str:
     return path
 
 
-def export_json_lines(lines: DataFrame, path: str) -> None:
-    """Writes the ``line`` column as JSON Lines text files (a folder), replacing it."""
-    lines.select("line").write.mode("overwrite").text(path)
-
-
-def publish(df: DataFrame, root: str, name: str) -> str:
-    """Writes a whole table under ``<root>/<name>``, replacing the previous version."""
-    path = os.path.join(root, name)
-    df.write.mode("overwrite").parquet(path)
+def export_json_lines(lines: DataFrame, folder: str) -> str:
+    """Writes the ``line`` column as a new version of a folder of JSON Lines files."""
+    path = new_version(folder)
+    lines.select("line").write.text(path)
     return path
 
 

@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickerscope import schemas
-from tickerscope.functions.joins import bounded_broadcast
 from tickerscope.functions.symbols import normalize_symbol
 from tickerscope.operators.bars import BAR_COLUMNS, bad_close
-from tickerscope.sources.sinks import path_exists
+from tickerscope.sources.sinks import path_exists, read_or_empty
 
 STATE = "state"
 MARKERS = "_batches"
@@ -65,7 +64,7 @@ def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     if path_exists(spark, state_path):
         months = incoming.select("bar_month").distinct()
         current = spark.read.schema(STATE_SCHEMA).parquet(state_path).join(
-            bounded_broadcast(months), "bar_month", "left_semi")
+            months, "bar_month", "left_semi")
         merged = _newest(current.select(*incoming.columns).unionByName(incoming))
         merged = merged.join(months, "bar_month", "left_semi").checkpoint()
     else:
@@ -78,7 +77,7 @@ def merge_batch(batch: DataFrame, table: str, batch_id: int) -> None:
 
 def published(spark: SparkSession, table: str) -> DataFrame:
     """The curated table: current version of every key whose close is usable."""
-    state = spark.read.schema(STATE_SCHEMA).parquet(_state_path(table))
+    state = read_or_empty(spark, _state_path(table), STATE_SCHEMA)
     return state.where(~bad_close(F.col("close"))).select(
         "symbol", "bar_date",
         *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) for c in ("open", "high", "low")],

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from tickerscope import schemas
 from tickerscope.sources import payloads
+from tickerscope.sources.sinks import read_or_empty
 
 ARTICLE_COLUMNS = ["fetch_id", "symbol", "requested_at", "source_rank", "title", "description",
                    "source_name", "url", "published_at", "error"]
+ARTICLE_SCHEMA = ("fetch_id long, symbol string, requested_at timestamp, source_rank int, title string, "
+                  "description string, source_name string, url string, published_at timestamp, "
+                  "error string")
 
 
 def _write_batch(batch: DataFrame, batch_id: int, table: str) -> None:
@@ -57,4 +61,4 @@ def stream_news_payloads(spark: SparkSession, source_path: str, table: str,
 
 
 def read_flattened(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*ARTICLE_COLUMNS)
+    return read_or_empty(spark, table, ARTICLE_SCHEMA).select(*ARTICLE_COLUMNS)
