@@ -152,3 +152,32 @@ def test_news_stream_with_bounded_dedupe_state(spark, sf0001):
     out = NS.stream_news_payloads(spark, os.path.join(land, "*"), os.path.join(root, "t"),
                                   os.path.join(root, "c"), dedupe_horizon="3650 days")
     assert _rows(out) == _rows(P.news_payload_ingest(raw))
+
+
+def test_new_input_and_new_generator_give_new_decisions(spark, sf0001):
+    from tickerscope.plans import research
+    from tickerscope.streaming import requests as RS
+    t = jobs._tables(spark, sf0001)
+    inputs = research.ResearchInputs(t.tracked_symbols, t.daily_bars, t.news_articles, t.filings,
+                                     t.restricted_symbols, t.risk_limits)
+    symbol = B.clean_bars(t.daily_bars).groupBy("symbol").count().orderBy(F.desc("count")).first()[0]
+    root = _scratch()
+
+    def ask(request_id, generator=None):
+        batch = spark.createDataFrame([(request_id, symbol)], "request_id long, symbol string").withColumn(
+            "requested_at", F.current_timestamp())
+        RS.answer_batch(batch, request_id, inputs, root, "r", generator=generator)
+        audit = spark.read.parquet(os.path.join(root, "audit")).where(F.col("run_id") == f"r-{request_id}")
+        return audit.select("market_data.last_close", "final_advice").first()
+
+    first = ask(1)
+    assert ask(2) == first
+    assert len(os.listdir(os.path.join(root, "decisions_cache"))) == 1
+    newest = t.daily_bars.where(F.upper(F.trim("symbol")) == symbol).orderBy(
+        F.desc("bar_date"), F.desc("received_at")).limit(1)
+    inputs.daily_bars = t.daily_bars.unionByName(newest.withColumn("close", F.lit(77.0)).withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY")))
+    assert ask(3).last_close == 77.0
+    advice = ask(4, lambda prompt: "Buy none.").final_advice, ask(5, lambda prompt: "Buy all.").final_advice
+    assert advice[0] != advice[1] or "review" in advice[0]
+    assert len(os.listdir(os.path.join(root, "decisions_cache"))) == 4

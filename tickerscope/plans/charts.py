@@ -3,8 +3,9 @@ full 20- and 50-bar moving averages, for one setting or for every chart request.
 
 Requests often repeat the same chart (same symbol, period, interval and day), and
 one symbol can draw a large share of them. Series are therefore computed once per
-distinct chart key and joined back to the requests; the per-key window holds at most
-the period's bars, and only the final answer join grows with the request count.
+distinct chart key; the per-key window holds at most the period's bars. Requests are dealt
+into slots by their id, and each chart goes to the slots that ask for it, so the answers of a
+popular chart are written by many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from tickerscope.functions.periods import (bucket_start_col, check_interval, per
 from tickerscope.operators.bars import lookback
 
 CHART_KEY = ["symbol", "period", "bar_interval", "as_of"]
+# Tasks over which the requests for one chart are spread at most.
+REQUEST_SLOTS = 64
 
 
 def _with_averages(series: DataFrame, keys: list[str]) -> DataFrame:
@@ -58,7 +61,9 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
     ``valid`` holds validated requests (status 'ok'); ``bars`` curated bars of all dates.
     """
     req = (valid.where((F.col("status") == "ok") & (F.col("action") == "chart"))
-           .withColumn("as_of", F.to_date("requested_at")))
+           .withColumn("as_of", F.to_date("requested_at"))
+           .select("request_id", *CHART_KEY,
+                   F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_SLOTS)).alias("_slot")))
     keys = req.select(*CHART_KEY).distinct().withColumn(
         "_months", period_months_col(F.col("period")))
     # Range join binned by calendar month: each key lists the months its window
@@ -72,12 +77,14 @@ def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
     window_bars = keys.join(monthly, ["symbol", "_month"]).where(
         (F.col("bar_date") <= F.col("as_of"))
         & (F.col("bar_date") > F.add_months(F.col("as_of"), -F.col("_months"))))
-    # One exchange on the chart key serves the bucket aggregate, the moving-average
-    # window and the join back to the requests.
+    # One exchange on the chart key serves the bucket aggregate, the moving-average window,
+    # the packing of each chart into one row and the join with the slots that ask for it.
     bucketed = _buckets(window_bars.repartition(*CHART_KEY), CHART_KEY, F.col("bar_interval"))
     series = _with_averages(bucketed, CHART_KEY)
-    return req.select("request_id", *CHART_KEY).join(series, CHART_KEY).select(
-        "request_id", "symbol", "bar_date", "close", "ma20", "ma50")
+    packed = series.groupBy(*CHART_KEY).agg(
+        F.collect_list(F.struct("bar_date", "close", "ma20", "ma50")).alias("_bars"))
+    slots = packed.join(req.select(*CHART_KEY, "_slot").distinct(), CHART_KEY)
+    return req.join(slots, [*CHART_KEY, "_slot"]).select("request_id", "symbol", F.inline("_bars"))
 
 
 # ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------

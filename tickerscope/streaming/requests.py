@@ -2,10 +2,11 @@
 
 Only 'insights' requests with a usable symbol are processed. Redelivered request_ids
 are dropped on the state store (across batches and restarts); late requests are
-processed like any other. The job's ``as_of`` is fixed, so a symbol's research result
-never changes within the job: each micro-batch runs the research flow only for
-symbols it has not seen before and keeps their decisions in a cache table, so a
-symbol requested in every batch is assessed (and its forest fitted) once. Each batch
+processed like any other. Each micro-batch runs the research flow only for symbols without
+a stored decision, so a symbol requested in every batch is assessed (and its forest fitted)
+once. Decisions are stored by version of what they rest on: rows of the input tables and the
+advice generator. A corrected bar or another generator therefore gives new decisions, while
+answers given before stay as they were. Each batch
 writes its audit rows and answered requests under run_id ``<job>-<batch_id>``,
 replacing that run's partitions if the micro-batch is re-run, so a retry adds no
 duplicate rows.
@@ -14,6 +15,7 @@ duplicate rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 from collections.abc import Callable
 
@@ -40,17 +42,41 @@ def insight_requests(requests: DataFrame) -> DataFrame:
             .where(F.col("symbol").isNotNull()))
 
 
+def _generator_text(generator: Callable[[str], str] | None) -> str:
+    """Tells generators apart by name, code and the plain values that they hold on to."""
+    if generator is None:
+        return ""
+    code = getattr(generator, "__code__", None)
+    held = [cell.cell_contents for cell in getattr(generator, "__closure__", None) or ()]
+    plain = [x for x in [*getattr(code, "co_consts", ()), *held] if isinstance(x, (str, int, float))]
+    name = getattr(generator, "__qualname__", type(generator).__qualname__)
+    return repr((name, getattr(code, "co_code", b""), getattr(code, "co_names", ()), plain))
+
+
+def inputs_version(inputs: research.ResearchInputs,
+                   generator: Callable[[str], str] | None = None) -> str:
+    """Short name for the rows that decisions rest on, in any order, and the generator."""
+    def rows(table: DataFrame) -> str:
+        return str(table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+    tables = [inputs.daily_bars, inputs.news_articles, inputs.filings, inputs.restricted_symbols,
+              inputs.risk_limits]
+    text = "\n".join([*map(rows, tables), _generator_text(generator)])
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
+
+
 def answer_batch(batch: DataFrame, batch_id: int, inputs: research.ResearchInputs,
                  root: str, job: str, as_of=DEFAULT_AS_OF,
-                 generator: Callable[[str], str] | None = None) -> None:
-    """Research for one micro-batch of requests; writes audit rows and answers."""
+                 generator: Callable[[str], str] | None = None, version: str = "") -> None:
+    """Research for one micro-batch of requests; writes audit rows and answers.
+
+    ``version`` is :func:`inputs_version` of the inputs and the generator."""
     spark = batch.sparkSession
     run_id = f"{job}-{int(batch_id)}"
     requests = batch.select("request_id", "symbol", "requested_at").checkpoint()
     if requests.isEmpty():
         return
     symbols = requests.select("symbol").distinct()
-    cache = os.path.join(root, "decisions_cache")
+    cache = os.path.join(root, "decisions_cache", version or inputs_version(inputs, generator))
     if sinks.has_partitions(spark, cache, "batch_id"):
         seen = spark.read.parquet(cache).select("symbol")
         symbols_new = symbols.join(seen, "symbol", "left_anti").checkpoint()
@@ -93,9 +119,10 @@ def stream_requests(spark: SparkSession, source_path: str, inputs: research.Rese
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = dedupe(insight_requests(reader.parquet(source_path)), "request_id",
                     "received_at", dedupe_horizon)
+    version = inputs_version(inputs, generator)
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: answer_batch(df, bid, inputs, root, job, as_of,
-                                                           generator))
+                                                        generator, version))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return answered(spark, root)
