@@ -131,3 +131,10 @@ def test_classifiers_learn_planted_rules(documents, labels):
         assert np.mean([got[m[0]].predicted == m[column] for m in held]) > 0.95
     assert toxicity.score_toxicity(documents((1, "you idiot"), (2, "fine")), truth.limit(0)) \
         .orderBy("doc_id").toPandas()["predicted"].tolist() == [1, 0]
+
+
+def test_quality_without_labelled_rows(documents, labels):
+    docs = documents((1, "some words"), (2, None))
+    for given in (labels((1, None, 0)).limit(0), labels((9, 1, 0)), labels((1, None, 0))):
+        assert {r.score for r in quality.score_quality(docs, given).collect()} == {0.5}
+    assert quality.score_quality(docs.limit(0), labels((1, None, 0))).isEmpty()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickerscope.llm import main_text, secrets, warc
 
@@ -106,3 +108,68 @@ def test_archives_round_trip_in_any_split(spark, tmp_path):
             (name + "6", "response", None, 999, "x" * 999),
             (name, "response", None, 6000, "é" * 3000)}
     assert warc.read_archives(warc.write_archives(pages.limit(0), str(tmp_path / "none"))).isEmpty()
+
+
+def test_records_of_other_archives():
+    # Records as other writers make them, made up for the test.
+    def record(kind: str, block: bytes, *fields: str) -> dict:
+        head = "\r\n".join(["WARC/1.0", f"WARC-Type: {kind}", "warc-record-id: <urn:uuid:1>", *fields,
+                            f"Content-Length: {len(block)}"])
+        found = warc.parse_record(head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+        assert found["record_type"] == kind and found["record_id"] == "urn:uuid:1"
+        return found
+    http = "Content-Type: application/http; msgtype=response"
+    assert record("warcinfo", b"software: x\r\n", "Content-Type: application/warc-fields")["payload"] \
+        == b"software: x\r\n"
+    request = record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", "Content-Type: application/http")
+    assert request["payload"] == b"" and request["intact"] is None
+    for digest, intact in (("sha1:" + hashlib.sha1(b"hello world").hexdigest(), True), ("sha1:" + "0" * 40, False),
+                           ("md5:00", None)):
+        chunked = record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n"
+                         b"6\r\nhello \r\n5;x=1\r\nworld\r\n0\r\n\r\n", http, f"WARC-Payload-Digest: {digest}")
+        assert (chunked["payload"], chunked["payload_bytes"], chunked["intact"]) == (b"hello world", 11, intact)
+    plain = record("response", b"HTTP/1.0 200 OK\r\n\r\nbody", http)
+    assert plain["payload"] == b"body" and plain["payload_digest"] == hashlib.sha1(b"body").hexdigest()
+    revisit = record("revisit", b"", http, "WARC-Refers-To:\r\n <urn:uuid:0>")
+    assert (revisit["refers_to_id"], revisit["payload"], revisit["payload_bytes"]) == ("urn:uuid:0", None, None)
+
+
+def test_archives_are_read_in_parallel(spark, tmp_path):
+    pages = spark.range(40).selectExpr("id page_id", "'u' url", "repeat(uuid(), 300) html").coalesce(1)
+    archives = warc.write_archives(pages, str(tmp_path / "out"))
+    size = archives.first().bytes
+    read = warc.read_archives(archives, size // 20).withColumn("task", F.spark_partition_id())
+    assert read.count() == 40 and read.select("task").distinct().count() > 5
+
+
+def test_keys_in_other_files_are_found():
+    # A key of made-up numbers, as JSON, YAML and an encoded PEM file hold it.
+    numbers = b"".join(_der(2, bytes([7]) * n) for n in (64, 3, 64, 32, 32, 32, 32, 34))
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + numbers)).decode()
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", *(key[k:k + 64] for k in range(0, len(key), 64)),
+             "-----END RSA PRIVATE KEY-----"]
+    pem = "\n".join(lines)
+    for shown in (json.dumps({"key": pem}), "key: |\n" + "".join(f"    {line}\n" for line in lines),
+                  json.dumps({"key": pem.replace("\n", "\r\n")})):
+        masked = secrets.mask_secrets(shown)
+        assert "BEGIN RSA" in masked and masked.count("[SECRET]") == 1 and not any(line in masked for line in lines[1:-1])
+    encoded = base64.b64encode(pem.encode()).decode()
+    wrapped = "\n".join(encoded[k:k + 76] for k in range(0, len(encoded), 76))
+    for shown in (encoded, wrapped):
+        assert secrets.mask_secrets(f"data: {shown}\nother words") == "data: [SECRET]\nother words"
+    public = base64.b64encode(pem.replace("PRIVATE", "PUBLIC").encode()).decode()
+    assert secrets.find_secrets(public) == []
+
+
+def test_whole_pages_keep_their_text():
+    part = "<p>" + "Plain running text about markets, long enough to count as content. " * 3 + "</p>"
+    text = " ".join(["Plain running text about markets, long enough to count as content." * 1] * 3)
+    pages = {"<html><head><title>T</title><body>" + part * 2: f"{text} {text}",
+             "<head><meta charset=x>" + part: text,
+             "<body><form action=/><nav>Home</nav>" + part * 2 + "<input></form>": f"{text} {text}",
+             "<body>" + part + "<form><p>Leave a reply here</p><input></form>": text,
+             "<article><header><h1>Big news</h1><a>Ann</a> <a>Share</a></header>" + part + "</article>":
+                 f"Big news {text}"}
+    for page, expected in pages.items():
+        assert main_text.main_text(page) == expected, page
+    assert len(main_text.main_text("<div>open words " * 20_000)) > 200_000

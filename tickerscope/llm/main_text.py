@@ -7,15 +7,18 @@ content. The smallest element that holds all content lines is the page's main re
 and every line in it is kept, short ones too, except those in menus, forms and other parts
 that elements or their roles mark. Class names only hint at adverts, reader comments and
 the like, as articles and their layout bear such names too: what a page marks with such a
-name is left out if it has little text per tag.
+name is left out if it has little text per tag. The same goes for an article's own header, but
+for its headings. A form is left out unless it wraps most of the page.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +32,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br"
                    .split())
 # Elements that are never part of the main text.
-SKIPPED = frozenset("aside button canvas dialog footer form head header iframe math menu nav "
+SKIPPED = frozenset("aside button canvas dialog footer head header iframe math menu nav "
                     "noscript object script select style svg template textarea title".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu menubar "
                           "navigation search toolbar".split())
@@ -44,20 +47,43 @@ TRUSTED = frozenset("html body main article h1 h2 h3 h4 h5 h6".split())
 # Characters per tag that are enough for running text, on any page.
 DENSE = 25
 REGIONS = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that leave a page's head open; any other one and any text ends it.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 # A start tag of these ends an open paragraph; an item ends the item before it.
 ITEMS = frozenset("li dt dd tr td th option".split())
 SIGMA = 1.0
 
 
+class _Element(NamedTuple):
+    """An open element. Elements are numbered in page order, so those inside one follow it."""
+
+    tag: str
+    number: int
+    skip: bool
+    block: int              # the nearest block element: itself or one around it
+    region: int             # the nearest article or main element, or 0
+    form: int               # the nearest form, or 0
+    names: tuple[str, ...]  # the nearest names that hint at other parts
+
+
+class _Line(NamedTuple):
+    text: str
+    tags: int
+    within: _Element
+
+
 class _Lines(HTMLParser):
-    """Collects (text, tags, enclosing elements) for every block outside skipped parts."""
+    """Collects text, tags and the enclosing element of every block outside skipped parts."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.regions: dict[int, int] = {}          # article and main elements, by depth
-        self.doubted: dict[int, tuple[str, ...]] = {}   # names that hint at other parts
-        self._open: list[tuple[str, int, bool]] = []
+        self.lines: list[_Line] = []
+        self.outer: dict[int, int] = {}            # the region around each region
+        self.last: dict[int, int] = {}             # the last element inside each closed block
+        self.around: dict[int, int] = {}           # the block around each block
+        self._open = [_Element("", 0, False, 0, 0, 0, ())]
+        self._tags_open: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = 0
         self._count = 0
@@ -66,25 +92,36 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            path = tuple(number for tag, number, _ in self._open if tag not in INLINE)
-            self.lines.append((text, self._tags, path))
+            self.lines.append(_Line(text, self._tags, self._open[-1]))
         self._parts, self._tags = [], 0
 
     def _close(self, at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self._open[at:]):
+        if any(e.tag not in INLINE for e in self._open[at:]):
             self._end_line()
-        self._skipping -= sum(skip for _, _, skip in self._open[at:])
+        for element in self._open[at:]:
+            self._skipping -= element.skip
+            self._tags_open[element.tag] -= 1
+            self.last[element.number] = self._count
         del self._open[at:]
 
     def _last(self, tags: frozenset[str] | set[str], stops: set[str]) -> int | None:
-        for at in range(len(self._open) - 1, -1, -1):
-            if self._open[at][0] in tags:
+        if not any(self._tags_open[tag] for tag in tags):
+            return None
+        for at in range(len(self._open) - 1, 0, -1):
+            if self._open[at].tag in tags:
                 return at
-            if self._open[at][0] in stops:
+            if self._open[at].tag in stops:
                 return None
         return None
 
+    def _end_head(self) -> None:
+        at = self._last({"head"}, {"body"})
+        if at is not None:
+            self._close(at)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD and tag != "head" and self._tags_open["head"]:
+            self._end_head()
         if tag == "br":
             self._parts.append(" ")
         if tag in VOID:
@@ -102,17 +139,26 @@ class _Lines(HTMLParser):
                     self._close(at)
         self._tags += 1
         self._count += 1
-        skip = tag in SKIPPED or tag not in ("html", "body", "main") and any(
+        parent, number = self._open[-1], self._count
+        own_header = tag == "header" and parent.region > 0
+        skip = tag in SKIPPED and not own_header or tag not in ("html", "body", "main") and any(
             value and name == "role" and value.lower() in SKIPPED_ROLES for name, value in attrs)
         names = () if tag in TRUSTED else tuple(
             part.lower() for name, value in attrs if value and name in ("class", "id")
             for part in value.split() if DOUBTED_NAME.fullmatch(part))
-        if names:
-            self.doubted[self._count] = names
-        self._open.append((tag, self._count, skip))
+        if own_header:
+            names = ("<header>",)
+        elif tag in HEADINGS and parent.names == ("<header>",):
+            names = ("<heading>",)
+        region, block = parent.region, parent.block
+        if tag not in INLINE:
+            block, self.around[number] = number, parent.block
+        if tag in REGIONS and not self._skipping and not skip:
+            region, self.outer[number] = number, parent.region
+        self._open.append(_Element(tag, number, skip, block, region,
+                                   number if tag == "form" else parent.form, names or parent.names))
+        self._tags_open[tag] += 1
         self._skipping += skip
-        if tag in REGIONS and not self._skipping:
-            self.regions[self._count] = len(self._open)
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -121,6 +167,8 @@ class _Lines(HTMLParser):
             self._close(at)
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1].tag == "head" and data.strip():
+            self._end_head()
         if not self._skipping:
             self._parts.append(data)
 
@@ -131,6 +179,8 @@ class _Lines(HTMLParser):
         self.feed(html)
         self.close()
         self._end_line()
+        self._close(1)
+        self.last[0] = self._count
         return self
 
 
@@ -146,47 +196,64 @@ def smooth(ratios: list[float], sigma: float = SIGMA) -> list[float]:
     return smoothed
 
 
-def _without_sparse_parts(page: _Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+def _without_small_forms(lines: list[_Line]) -> list[_Line]:
+    """Lines outside forms, and those in a form that holds most of the page's text."""
+    sizes: Counter[int] = Counter()
+    for line in lines:
+        sizes[line.within.form] += len(line.text)
+    most = sum(sizes.values()) / 2
+    return [line for line in lines if line.within.form == 0 or sizes[line.within.form] > most]
+
+
+def _without_sparse_parts(lines: list[_Line]) -> list[_Line]:
     """Lines except those under names that hint at other parts and mark little text per tag.
 
     All elements of one name are judged together, so that headings and short paragraphs
     stay where a layout gives each block of an article the same name.
     """
-    if not page.doubted:
-        return page.lines
-    names = [next((page.doubted[e] for e in reversed(path) if e in page.doubted), None)
-             for _, _, path in page.lines]
-    sums: dict[tuple[str, ...] | None, list[int]] = {}
-    for name, (text, tags, _) in zip(names, page.lines):
-        total = sums.setdefault(name, [0, 0])
+    sums: dict[tuple[str, ...], list[int]] = {}
+    for text, tags, within in lines:
+        total = sums.setdefault(within.names, [0, 0])
         total[0] += len(text)
         total[1] += tags
-    ratio = {name: size / max(tags, 1) for name, (size, tags) in sums.items()}
+    ratio = {names: size / max(tags, 1) for names, (size, tags) in sums.items()}
     whole = sum(size for size, _ in sums.values()) / max(sum(tags for _, tags in sums.values()), 1)
-    return [line for name, line in zip(names, page.lines)
-            if name is None or ratio[name] >= min(DENSE, whole / 2)]
+    kept = {names for names in sums if names in ((), ("<heading>",))
+            or ratio[names] >= min(DENSE, whole / 2)}
+    return [line for line in lines if line.within.names in kept]
+
+
+def _shared_block(page: _Lines, first: int, last: int) -> int:
+    """The innermost block that holds two others, and so all between them."""
+    while first and page.last[first] < last:
+        first = page.around[first]
+    return first
 
 
 def main_text(html: str | None) -> str:
     """Main text of one page: kept blocks in page order, joined by one space."""
     page = _Lines().read(html or "")
-    lines = _without_sparse_parts(page)
+    lines = _without_sparse_parts(_without_small_forms(page.lines))
     if not lines:
         return ""
-    smoothed = smooth([len(text) / max(tags, 1) for text, tags, _ in lines])
+    smoothed = smooth([len(line.text) / max(line.tags, 1) for line in lines])
     mean = sum(smoothed) / len(smoothed)
     spread = math.sqrt(sum((r - mean) ** 2 for r in smoothed) / len(smoothed))
     threshold = min(spread, max(smoothed))
-    content = [(len(text), path) for (text, _, path), ratio in zip(lines, smoothed)
-               if ratio >= threshold]
+    content = [line for line, ratio in zip(lines, smoothed) if ratio >= threshold]
     # An article or main element with the most content, else what all content lines share.
-    weight = {region: sum(size for size, path in content if region in path)
-              for region in page.regions}
-    best = max(weight, key=lambda r: (weight[r], page.regions[r]), default=None)
-    if best is None or weight[best] == 0:
-        shared = [set(path) for _, path in content]
-        best = max(set.intersection(*shared), default=None)
-    return " ".join(text for text, _, path in lines if best is None or best in path)
+    weight: Counter[int] = Counter()
+    for line in content:
+        weight[line.within.region] += len(line.text)
+    for region in sorted(page.outer, reverse=True):        # inner regions count for outer ones
+        if page.outer[region]:
+            weight[page.outer[region]] += weight[region]
+    del weight[0]
+    best = max(weight, key=lambda r: (weight[r], r), default=0)
+    if not weight[best]:
+        blocks = [line.within.block for line in content]
+        best = _shared_block(page, min(blocks), max(blocks))
+    return " ".join(line.text for line in lines if best <= line.within.number <= page.last[best])
 
 
 @F.pandas_udf(T.StringType())
