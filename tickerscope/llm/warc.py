@@ -28,10 +28,11 @@ from tickerscope.llm.corpus import keep, read_corpus, work_folder
 
 MIN_REVISIT_BYTES = 1000
 SPLIT_BYTES = 16 << 20
+MOST_TASKS = 20_000
 MAGIC = b"\x1f\x8b\x08"
 ARCHIVE_SCHEMA = "path string, bytes long, records long"
 RECORD_SCHEMA = ("record_type string, record_id string, refers_to_id string, url string, "
-                 "payload_digest string, payload_bytes long, payload binary")
+                 "payload_digest string, payload_bytes long, payload binary, intact boolean")
 _CHUNK = 1 << 20
 
 
@@ -128,21 +129,68 @@ def records_in_range(source: pa.NativeFile, start: int, stop: int) -> Iterator[b
             at += max(len(data) - len(MAGIC) + 1, 1)
 
 
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields by name in small letters; a line that starts with space goes on the last."""
+    lines = re.sub(r"\r?\n[ \t]+", " ", head.decode("utf-8", "replace")).splitlines()[1:]
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
+def _unchunked(body: bytes) -> bytes:
+    """A body sent in chunks, put together; what doesn't follow the format stays as it is."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.fullmatch(rb"([0-9A-Fa-f]+)[ \t]*(?:;.*)?", body[at:end])
+        if size is None:
+            return body
+        length = int(size[1], 16)
+        if length == 0:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 2 + length + 2
+    return b"".join(parts) if parts else body
+
+
+def _sha1_of(stated: str | None) -> str | None:
+    """A stated SHA-1 in hexadecimal, whichever of both customary ways it is written in."""
+    name, _, value = (stated or "").partition(":")
+    if name.lower() != "sha1":
+        return None
+    if re.fullmatch("[0-9A-Fa-f]{40}", value):
+        return value.lower()
+    return base64.b32decode(value.upper()).hex() if re.fullmatch("[A-Za-z2-7]{32}", value) else None
+
+
 def parse_record(content: bytes) -> dict:
-    """Fields of one record. The digest of a response is computed from its payload."""
+    """Fields of one record of any type.
+
+    The payload is what an HTTP message carries, else the whole block. Its digest is computed;
+    ``intact`` tells whether it is the stated one, null if none is stated. A revisit has no
+    payload, so its digest and length are those stated, if any.
+    """
     head, _, block = content.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = block[:int(fields["Content-Length"])]
-    http, _, payload = block.partition(b"\r\n\r\n")
-    length = int(re.search(rb"(?mi)^Content-Length: *(\d+)", http)[1])
-    stated = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-    if fields["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != stated:
-        raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
-    refers_to = fields.get("WARC-Refers-To")
-    return {"record_type": fields["WARC-Type"], "record_id": fields["WARC-Record-ID"][1:-1],
-            "refers_to_id": refers_to and refers_to[1:-1], "url": fields.get("WARC-Target-URI"),
-            "payload_digest": stated, "payload_bytes": length,
-            "payload": payload if fields["WARC-Type"] == "response" else None}
+    fields = _fields(head)
+    size = fields.get("content-length", "")
+    payload = block[:int(size)] if size.isdecimal() else block
+    stated, length = _sha1_of(fields.get("warc-payload-digest")), None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http_head, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(http_head)
+        length = int(http["content-length"]) if http.get("content-length", "").isdecimal() else None
+        if "chunked" in http.get("transfer-encoding", "").lower():
+            sent = payload
+            payload = _unchunked(sent)
+            if stated == hashlib.sha1(sent).hexdigest():   # some writers digest the chunks
+                stated = hashlib.sha1(payload).hexdigest()
+    revisit = fields.get("warc-type") == "revisit"
+    digest = stated if revisit else hashlib.sha1(payload).hexdigest()
+
+    def name(field: str) -> str | None:
+        return fields[field].strip("<>") if field in fields else None
+    return {"record_type": fields.get("warc-type"), "record_id": name("warc-record-id"),
+            "refers_to_id": name("warc-refers-to"), "url": name("warc-target-uri"),
+            "payload_digest": digest, "payload_bytes": length if revisit else len(payload),
+            "payload": None if revisit else payload,
+            "intact": None if revisit or stated is None else digest == stated}
 
 
 def _read_ranges(schema: pa.Schema):
@@ -167,7 +215,9 @@ def _read_ranges(schema: pa.Schema):
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """Records of WARC archives (gzip, one member each) given as ``path`` and ``bytes``."""
+    """Records of WARC archives (gzip, one member each) given as ``path`` and ``bytes``.
+
+    All record types are read; see ``parse_record`` for what their columns hold."""
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)),
                                   F.lit(split_bytes)))
     ranges = (archives.select("path", "bytes", starts.alias("start"))
@@ -175,9 +225,11 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     schema = pa.schema([("record_type", pa.string()), ("record_id", pa.string()),
                         ("refers_to_id", pa.string()), ("url", pa.string()),
                         ("payload_digest", pa.string()), ("payload_bytes", pa.int64()),
-                        ("payload", pa.binary())])
-    # A hash of the range deals few and many ranges alike.
-    return (ranges.repartition(F.xxhash64("path", "start"))
+                        ("payload", pa.binary()), ("intact", pa.bool_())])
+    # The rows are tiny, so their number says nothing: a task for each range, up to a bound, is
+    # asked for by count, which stays.
+    count = archives.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0]
+    return (ranges.repartition(min(max(count or 1, 1), MOST_TASKS), F.xxhash64("path", "start"))
             .mapInArrow(_read_ranges(schema), RECORD_SCHEMA))
 
 
@@ -219,6 +271,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def page(column: str) -> Column:
         return F.expr(f"try_cast(substring({column}, 10) as long)")
-    return read_archives(archives).select(
+    records = read_archives(archives).withColumn(
+        "payload_digest", F.when(F.coalesce("intact", F.lit(True)), F.col("payload_digest")).otherwise(
+            F.raise_error(F.concat(F.lit("payload doesn't match its digest: "), "record_id"))))
+    return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to_id").alias("refers_to"))
