@@ -29,10 +29,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ANY_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
 SIGNED_TOKEN = re.compile(r"(?<![\w.-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]*)", re.ASCII)
-# Lines of one wrapped value belong together; other words may come before and after it.
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-
-BASE64_LINE = re.compile(r"[A-Za-z0-9+/]+")
+# Lines of one wrapped value belong together, indented ones and those with written-out line
+# breaks (as in JSON) too; other words may come before and after it.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+BREAK = re.compile(_BREAK)
+BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/=\\])|(?<=\\n))[A-Za-z0-9+/]{40,}"
+                    rf"(?:{_BREAK}[A-Za-z0-9+/]+)*={{0,2}}")
+
+PEM = re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+PEM_START = base64.b64encode(b"-----BEGIN ").decode()[:14]
 OPENSSH = b"openssh-key-v1\0"
 OPENSSH_START = base64.b64encode(OPENSSH).decode()
 
@@ -63,7 +68,11 @@ def _der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are an RSA, EC, PKCS#8 or OpenSSH private key, judged by structure."""
+    """Whether bytes are an RSA, EC, PKCS#8 or OpenSSH private key, judged by structure, or the
+    text of a PEM file with one."""
+    if data.startswith(b"-----BEGIN "):
+        pem = PEM.match(data)
+        return pem is not None and is_private_key(_decoded(b"".join(pem[1].split()).decode().rstrip("=")))
     if data.startswith(OPENSSH):
         at = len(OPENSSH)
         for _ in range(3):                         # cipher, key derivation and its options
@@ -106,6 +115,9 @@ def _stated_length(value: str, start: int) -> int:
         while parts and at < len(data):            # public keys, then the private part
             parts, at = parts - 1, at + 4 + int.from_bytes(data[at:at + 4], "big")
         size = min(at, len(data))                  # a key that is cut off is still one
+    elif value.startswith(PEM_START, start):
+        pem = PEM.match(_decoded(value[start:]))
+        size = pem.end() if pem else 0
     else:
         head = _decoded(value[start:start + 8])
         if head[0] != 0x30:
@@ -121,7 +133,9 @@ def _base64_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
     A key starts with a long line and ends with the line that its own lengths lead to, so
     words and other values in the lines before and after it don't hide it.
     """
-    lines = [m.span() for m in BASE64_LINE.finditer(text, start, end)]
+    stop = start + len(text[start:end].rstrip("="))
+    breaks = [m.span() for m in BREAK.finditer(text, start, stop)]
+    lines = list(zip([start, *(b for _, b in breaks)], [*(a for a, _ in breaks), stop]))
     value = "".join(text[a:b] for a, b in lines)
     upto = list(accumulate(b - a for a, b in lines))
     at = 0
