@@ -84,7 +84,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
 
     The ranking is fitted on up to ``max_rows`` labelled documents outside the left-out
     fold and sees texts only. Null texts score as empty ones; rows without an id and
-    repeated rows are each scored.
+    repeated rows are each scored. Without labelled rows every score is 0.5.
     """
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def measured(texts: pd.Series) -> pd.Series:
@@ -94,13 +94,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = FOLDS,
             .select("label", measured("text").alias("measures")).toPandas())
     # In one order whatever the tasks', so that the same rows give the same scores.
     table = np.array(sorted((label, *found) for label, found in zip(rows["label"], rows["measures"])))
-    table = table.reshape(len(rows), -1)
-    scorer = fit_ranking(table[:, 1:], table[:, 0] if len(rows) else np.empty(0))
+    table = table.reshape(len(rows), -1 if len(rows) else 1)
+    scorer = fit_ranking(table[:, 1:], table[:, 0])
 
     @F.pandas_udf(T.DoubleType())
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
-            yield pd.Series(scorer(np.stack([measures(t) for t in batch])))
+            yield pd.Series(scorer(np.array([measures(t) for t in batch])), dtype=float)
     return (docs.select("doc_id", held_out(F.col("doc_id"), folds, left_out).alias("held_out"),
                         score(F.col("text").cast("string")).alias("score"))
             .withColumn("predicted", (F.col("score") >= CUT_SCORE).cast("int")))
