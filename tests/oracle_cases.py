@@ -1,7 +1,7 @@
 """Queries paired with the SQL statement of what they return."""
 
-from tickerscope.operators import (audit, backtest, bars, compliance, coverage, filings, news, reports,
-                                   requests, risk, training)
+from tickerscope.operators import (audit, backtest, bars, compliance, coverage, filings, news,
+                                   portfolio, reports, requests, risk, training)
 from tickerscope.plans import charts, jobs, research, series
 from tickerscope.sources import payloads
 
@@ -72,5 +72,8 @@ CASES = {
     "filing_reactions": (jobs.filing_reactions, backtest.FILING_REACTIONS_SQL),
     "outdated_decisions": (jobs.outdated_decisions, backtest.OUTDATED_DECISIONS_SQL),
     "news_mention_features": (jobs.news_mention_features, news.NEWS_MENTION_FEATURES_SQL),
+    "decision_changes": (jobs.decision_changes, audit.DECISION_CHANGES_SQL),
+    "return_correlations": (jobs.return_correlations, portfolio.RETURN_CORRELATIONS_SQL),
+    "portfolio_simulation": (jobs.portfolio_simulation, portfolio.PORTFOLIO_SIMULATION_SQL),
     "news_activity": (jobs.news_activity, news.NEWS_ACTIVITY_SQL),
 }

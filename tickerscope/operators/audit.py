@@ -49,6 +49,30 @@ def latest_decisions(audit: DataFrame, as_of_ts=None) -> DataFrame:
             .select("symbol", *[F.col(f"d.{c}").alias(c) for c in LATEST_COLUMNS[1:]]))
 
 
+def decision_changes(audit: DataFrame) -> DataFrame:
+    """Records whose signal or compliance status differs from the symbol's record before.
+
+    Records are compared within a month; the first of a month looks back at the last of an earlier
+    one. A symbol in very many runs is therefore spread over its months.
+    """
+    fields = ["run_id", "logged_at", "signal", "compliance_status", "compliance_reason",
+              F.col("feature_data.risk_score").alias("risk_score")]
+    records = audit_dedupe(audit).select("symbol", F.trunc("logged_at", "month").alias("month"),
+                                         F.struct(*fields).alias("now"))
+    ends = records.groupBy("symbol", "month").agg(
+        F.max_by("now", F.struct("now.logged_at", "now.run_id")).alias("last"))
+    ends = ends.withColumn("earlier", F.lag("last").over(Window.partitionBy("symbol").orderBy("month")))
+    in_month = Window.partitionBy("symbol", "month").orderBy("now.logged_at", "now.run_id")
+    pairs = (records.withColumn("before", F.lag("now").over(in_month))
+             .join(ends.drop("last"), ["symbol", "month"])
+             .withColumn("before", F.coalesce("before", "earlier")).where("before is not null"))
+    same = (F.col("now.signal").eqNullSafe(F.col("before.signal"))
+            & F.col("now.compliance_status").eqNullSafe(F.col("before.compliance_status")))
+    previous = ["run_id", "logged_at", "signal", "compliance_status", "risk_score"]
+    return pairs.where(~same).select("symbol", "now.*", *[F.col(f"before.{c}").alias(f"previous_{c}")
+                                                          for c in previous])
+
+
 def review_queue(latest: DataFrame) -> DataFrame:
     """Symbols whose latest decision is not exactly PASS, with the fixed review text."""
     return (latest.where(~F.col("compliance_status").eqNullSafe(F.lit("PASS")))
@@ -109,6 +133,17 @@ SELECT symbol, run_id, logged_at, signal, compliance_status, risk, decision_sour
 FROM audit_log
 QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY logged_at DESC, run_id DESC) = 1"""
 
+DECISION_CHANGES_SQL = f"""
+SELECT * FROM (
+  SELECT symbol, run_id, logged_at, signal, compliance_status, compliance_reason,
+         feature_data.risk_score AS risk_score, lag(run_id) OVER w AS previous_run_id,
+         lag(logged_at) OVER w AS previous_logged_at, lag(signal) OVER w AS previous_signal,
+         lag(compliance_status) OVER w AS previous_compliance_status,
+         lag(feature_data.risk_score) OVER w AS previous_risk_score
+  FROM ({AUDIT_DEDUPE_SQL}) d WINDOW w AS (PARTITION BY symbol ORDER BY logged_at, run_id)) x
+WHERE previous_run_id IS NOT NULL AND (signal IS DISTINCT FROM previous_signal
+      OR compliance_status IS DISTINCT FROM previous_compliance_status)"""
+
 REVIEW_QUEUE_SQL = """
 SELECT symbol, run_id, logged_at, signal, compliance_status, compliance_reason,
        'Manual review required due to compliance.' AS advice

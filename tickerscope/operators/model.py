@@ -82,6 +82,40 @@ def fit_and_score_each(standardized: DataFrame, n_trees: int = N_TREES, seed: in
     return rows.groupBy("_key").applyInPandas(run, f"{SCORE_SCHEMA}, as_of date")
 
 
+def feature_importance(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEED,
+                       repeats: int = 10) -> DataFrame:
+    """How much holdout accuracy a symbol's forest loses when one feature is shuffled.
+
+    The forest is that of :func:`fit_and_score`. Each repeat puts the feature's values in random
+    order among the symbol's test rows and leaves all else alone; the draw depends on the seed,
+    the symbol and the feature only.
+    """
+    def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = _sorted(pdf)
+        symbol = str(pdf["symbol"].iloc[0])
+        X, y = pdf[Z].to_numpy(dtype="float64"), pdf["label"].to_numpy(dtype=np.int64)
+        test = pdf["is_test"].to_numpy(dtype=bool)
+        trees = rf.fit_forest(X[~test], y[~test], seed, symbol, n_trees, MAX_FEATURES)
+        rows, labels = X[test], y[test]
+        draw = rf.symbol_rng(seed, symbol)
+        shuffled = np.tile(rows, (len(Z) * repeats + 1, 1, 1))     # the first copy stays as it is
+        for k in range(len(Z) * repeats):
+            shuffled[k + 1, :, k // repeats] = draw.permutation(rows[:, k // repeats])
+        predicted = rf.predict_labels(rf.forest_proba(trees, shuffled.reshape(-1, len(Z))))
+        right = (predicted.reshape(-1, len(rows)) == labels).sum(axis=1)
+        accuracy = right[0] / len(rows)
+        after = right[1:].reshape(len(Z), repeats).sum(axis=1) / (repeats * len(rows))
+        out = pd.DataFrame({"symbol": symbol, "feature": FEATURES, "test_rows": len(rows),
+                            "accuracy": accuracy, "shuffled_accuracy": after, "importance": accuracy - after})
+        out = out.sort_values(["importance", "feature"], ascending=[False, True])
+        return out.assign(importance_rank=np.arange(1, len(Z) + 1))
+
+    cols = ["symbol", "bar_date", "label", "is_test", *Z]
+    return standardized.select(*cols).groupBy("symbol").applyInPandas(
+        per_symbol, "symbol string, feature string, test_rows int, accuracy double, "
+                    "shuffled_accuracy double, importance double, importance_rank int")
+
+
 def fit_forests(standardized: DataFrame, n_trees: int = N_TREES, seed: int = SEED) -> DataFrame:
     """The fitted trees as node arrays, one row per (symbol, tree_id)."""
     def per_symbol(pdf: pd.DataFrame) -> pd.DataFrame:

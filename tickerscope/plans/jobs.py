@@ -28,6 +28,7 @@ from tickerscope.operators import coverage as cov
 from tickerscope.operators import filings as fil
 from tickerscope.operators import model
 from tickerscope.operators import news
+from tickerscope.operators import portfolio
 from tickerscope.operators import reports as rep
 from tickerscope.operators import requests as req
 from tickerscope.operators import risk
@@ -239,6 +240,12 @@ def holdout_accuracy(spark, data_dir, as_of=DEFAULT_AS_OF):
     return model.holdout_accuracy(_scored(spark, data_dir, as_of))
 
 
+def feature_importance(spark, data_dir, as_of=DEFAULT_AS_OF, repeats=10):
+    """What each symbol's forest relies on, measured on its holdout rows."""
+    std = research.standardized_rows(_clean(_tables(spark, data_dir), as_of), as_of).checkpoint()
+    return model.feature_importance(research.spread_symbols(std), repeats=repeats)
+
+
 def signal_run(spark, data_dir, as_of=DEFAULT_AS_OF, run_id=None):
     """Signals per symbol; appends the signals stage log."""
     t = _tables(spark, data_dir)
@@ -296,12 +303,36 @@ def decision_outcomes(spark, data_dir, as_of=DEFAULT_AS_OF, horizon=1):
     return backtest.decision_outcomes(t.audit_log, _clean(t, as_of), horizon)
 
 
+def decision_changes(spark, data_dir):
+    """Recorded decisions that changed a symbol's signal or compliance status."""
+    return aud.decision_changes(_tables(spark, data_dir).audit_log)
+
+
 def outdated_decisions(spark, data_dir):
     """Recorded decisions that rested on prices delivered late or corrected since."""
     t = _tables(spark, data_dir)
     return backtest.outdated_decisions(t.audit_log, t.daily_bars)
 
 
+# ---- several symbols at once ---------------------------------------------------------
+
+def return_correlations(spark, data_dir, period="1y", as_of=DEFAULT_AS_OF):
+    """How closely the daily returns of every two symbols move together."""
+    return portfolio.return_correlations(_clean(_tables(spark, data_dir), as_of), period, as_of)
+
+
+def portfolio_simulation(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """A portfolio that follows recorded decisions, beside holding every assessed symbol."""
+    t = _tables(spark, data_dir)
+    return portfolio.portfolio_simulation(t.audit_log, _clean(t, as_of))
+
+
+def portfolio_optimization(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The split over tracked, unrestricted symbols whose daily returns vary least."""
+    t = _tables(spark, data_dir)
+    return portfolio.portfolio_optimization(t.tracked_symbols, _clean(t, as_of), t.restricted_symbols, as_of)
+
+
 # ---- news and filings --------------------------------------------------------------
 
 def top_news(spark, data_dir, k=news.TOP_K):
