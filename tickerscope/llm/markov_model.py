@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +73,19 @@ def token_counts(texts: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("count").alias("count")))
 
 
+def _most_frequent(counts: DataFrame, most: int) -> pd.DataFrame:
+    """The ``most`` words with the highest counts. How many words reach each of a few levels
+    tells which ones can be among them, so that only those meet for sorting."""
+    level = F.floor(F.log2("count") * 8)
+    levels = counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    reached, least = 0, 0
+    for least, words in levels:
+        reached += words
+        if reached >= most:
+            break
+    return counts.where(level >= least).orderBy(F.desc("count"), "word").limit(most).toPandas()
+
+
 def encode_texts(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     """Adds ``symbols`` (16 bits a token, the end last) and ``rare``, the distinct other words
     of each text with their number. ``frequent`` holds the hashes of symbols from WORDS on."""
@@ -298,7 +312,7 @@ def score_texts(docs: DataFrame, is_held_out: Column, states: int = STATES, roun
     sums = counts.agg(F.sum("count").alias("tokens"), F.count("*").alias("words")).first()
     ends = texts.where("not held_out").count()
     tokens, words = (sums["tokens"] or 0) + ends, sums["words"] + (ends > 0)
-    top = counts.orderBy(F.desc("count"), "word").limit(vocabulary).toPandas()
+    top = _most_frequent(counts, vocabulary)
     frequent = top["word"].to_numpy(dtype=np.int64).view(np.uint64)
     known = np.concatenate([[ends], top["count"].to_numpy(dtype=np.int64)])
     # Other words and the unknown one have what is left of all raised counts.
