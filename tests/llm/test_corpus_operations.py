@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -78,8 +79,37 @@ def test_benchmark_passages(spark, documents):
     docs = documents((1, "x y z " + item.upper() + " end"), (2, item.replace("w5 ", "v ")),
                      (3, " ".join(item.split()[:20])), (4, None), (5, ""), (None, item))
     found = decontamination.find_benchmark_passages(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id, r.start, round(r.similarity, 3)) for r in found) == [
-        (1, 1, 3, 1.0)] or {r.doc_id for r in found} == {1}
+    assert [tuple(r) for r in found] == [(1, 1, 3, 1.0)]
+
+
+def test_edited_benchmark_passages_near_the_limit(spark, documents):
+    draw = random.Random(8)
+    items = [[f"{chr(97 + k)}{draw.randrange(500)}" for _ in range(draw.randrange(60, 160))] for k in range(12)]
+    rows = []
+    for i in range(120):
+        text = list(items[i % 12])
+        for at in draw.sample(range(len(text)), i % 5):
+            text[at] = "edited"
+        rows.append((i, ["before"] * (i % 9) + text + ["after"] * 3))
+
+    def shingles(words: list[str]) -> Counter:
+        return Counter(tuple(words[k:k + 5]) for k in range(len(words) - 4))
+    expected = {}
+    for i, words in rows:
+        for k, item in enumerate(items):
+            for start in range(len(words) - len(item) + 1):
+                a, b = shingles(words[start:start + len(item)]), shingles(item)
+                similarity = (a & b).total() / (a | b).total()
+                if similarity >= 0.8:
+                    expected[i, k] = max(expected.get((i, k), 0), similarity)
+    assert sum(s < 0.87 for s in expected.values()) > 10 and len(expected) < len(rows)
+    found = decontamination.find_benchmark_passages(
+        documents(*((i, " ".join(words)) for i, words in rows)),
+        spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.similarity for r in found.collect()}
+    assert {k: round(v, 9) for k, v in got.items()} == {k: round(v, 9) for k, v in expected.items()}
+    assert decontamination.find_benchmark_passages(documents((1, "a")).limit(0), spark.createDataFrame(
+        [(1, "a b c d e f")], "item_id long, text string")).isEmpty()
 
 
 def test_vector_search_is_exact(spark):

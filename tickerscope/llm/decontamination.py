@@ -20,8 +20,9 @@ from tickerscope.llm.corpus import keep, read_corpus
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-# Fingerprint bits that may differ; texts of similarity 0.8 differ in about 10.
-RADIUS = 15
+# Fingerprint bits that may differ. Texts of similarity 0.8 differ in about 10; one pair in a
+# thousand in more than 18, and none of 20,000 drawn at random in more than 22.
+RADIUS = 22
 _LANES = 0x0001000100010001
 
 
