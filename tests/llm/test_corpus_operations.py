@@ -54,6 +54,17 @@ def test_repeated_long_row_keeps_its_words(documents):
     assert [(r.doc_id, r.n_words, r.n_removed) for r in got] == [(7, 30_000, 0)] * 2
 
 
+def test_rows_of_one_id_lose_only_what_others_hold(documents):
+    def words(name, n=20):
+        return " ".join(f"{name}{k}" for k in range(n))
+    a, b = words("a"), words("b")
+    docs = documents((3, a), (7, a), (7, b), (7, f"{b} {a}"), (8, b), (8, None), (8, "b0 b1"), (9, a), (9, a))
+    got = sorted((r.doc_id, r.n_words, r.n_removed, r.kept_text)
+                 for r in substring_dedup.remove_repeats(docs).collect())
+    assert got == sorted([(3, 20, 0, a), (7, 20, 20, ""), (7, 20, 0, b), (7, 40, 20, b), (8, 20, 20, ""),
+                          (8, 0, 0, ""), (8, 2, 0, "b0 b1"), (9, 20, 20, ""), (9, 20, 20, "")])
+
+
 def test_near_duplicate_groups(documents):
     rows = _texts()
     sets = {i: {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if (w := (t or "").split())

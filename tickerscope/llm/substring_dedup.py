@@ -18,6 +18,7 @@ document holds are removed. Texts travel compressed, once for both later steps.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,13 +182,17 @@ def candidate_rows(size: int):
     return run
 
 
-def _keep_words(text: str, repeated: np.ndarray | None, is_copy: bool, size: int) -> tuple[int, int, str]:
-    """Number of words, number removed, and the kept words of one text."""
+def _keep_words(text: str, repeated: np.ndarray | None, copied: list[str] | None,
+                size: int) -> tuple[int, int, str]:
+    """Number of words, number removed, and the kept words of one text.
+
+    ``copied`` holds digests of the document's texts that a smaller document has, too.
+    """
     words = text.encode().split()                  # on the six white-space bytes
-    if repeated is None or len(words) < size:
-        return len(words), 0, b" ".join(words).decode()
-    if is_copy:
+    if len(words) >= size and copied and hashlib.sha256(text.encode()).hexdigest() in copied:
         return len(words), len(words), ""
+    if len(words) < size or repeated is None:
+        return len(words), 0, b" ".join(words).decode()
     keys = sequence_hashes(split_words(pa.array([text])).hashes, size, seed=1).view(np.int64)
     found = np.flatnonzero(np.isin(keys, repeated))
     change = np.zeros(len(words) + 1, dtype=np.int64)
@@ -204,7 +209,7 @@ def remove_rows(size: int):
         for batch in batches:
             for start, stop, texts in unpacked_texts(batch):
                 rows = [_keep_words(text.as_py(), keys.values.to_numpy() if keys.is_valid else None,
-                                    bool(is_copy.as_py()), size) for text, keys, is_copy in
+                                    copied.as_py(), size) for text, keys, copied in
                         zip(texts, batch.column(3)[start:stop], batch.column(4)[start:stop])]
                 n_words, n_removed, kept = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -229,19 +234,20 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     hashed = usable.select("doc_id", F.sha2("text", 256).alias("digest"))
     first = keep(hashed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
                  .where("n > 1"), "equal-texts")
-    copies = keep(hashed.join(first, "digest").where("first < doc_id").select("doc_id").distinct(),
-                  "copies")
+    is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
+    # A repeated id can hold copies and texts of its own; only ids without the latter are done.
+    copies = keep(hashed.join(first, "digest", "left").groupBy("doc_id").agg(
+        F.collect_set(F.when(is_copy, F.col("digest"))).alias("copied"),
+        F.bool_and(is_copy).alias("done")).where(F.size("copied") > 0), "copies")
     marked = (held_elsewhere(usable.mapInArrow(anchor_rows(window), KEY_SCHEMA))
               .where("shared").groupBy("doc_id").agg(F.collect_list("key").alias("held"))
-              .join(copies, "doc_id", "left_anti"))
-    # Both joins are left ones on the same rows, so that Spark deals them out once.
+              .join(copies.where("done"), "doc_id", "left_anti"))
+    # All joins are left ones on the same rows, so that Spark deals them out once.
     packed = docs.mapInArrow(pack_texts, PACKED_SCHEMA)
     candidates = packed.join(marked, "doc_id", "left").mapInArrow(candidate_rows(window), KEY_SCHEMA)
     repeated = (held_elsewhere(candidates).where("smaller")
-                .groupBy("doc_id").agg(F.collect_list("key").alias("repeated"))
-                .select("doc_id", "repeated", F.lit(False).alias("is_copy"))
-                .union(copies.select("doc_id", F.array().cast("array<bigint>"), F.lit(True))))
-    return packed.join(repeated, "doc_id", "left").mapInArrow(
+                .groupBy("doc_id").agg(F.collect_list("key").alias("repeated")))
+    return packed.join(repeated, "doc_id", "left").join(copies.drop("done"), "doc_id", "left").mapInArrow(
         remove_rows(window), "doc_id long, n_words long, n_removed long, kept_text string")
 
 
