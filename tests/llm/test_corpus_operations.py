@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tickerscope.llm import (decontamination, mixing, near_duplicates, quality, substring_dedup,
@@ -65,8 +66,20 @@ def test_rows_of_one_id_lose_only_what_others_hold(documents):
                           (8, 0, 0, ""), (8, 2, 0, "b0 b1"), (9, 20, 20, ""), (9, 20, 20, "")])
 
 
-def test_near_duplicate_groups(documents):
-    rows = _texts()
+def _form_letters(seed: int = 2) -> list[tuple[int, str]]:
+    """Copies of two long forms with a few words filled in, so that most shingles are common
+    and many pairs lie near the limit of similarity."""
+    draw, rows = random.Random(seed), []
+    for i in range(1, 161):
+        text = [f"form{i % 2}word{k}" for k in range(150)]
+        for _ in range(draw.randrange(8)):
+            text[draw.randrange(150)] = draw.choice("abcdefghijklmnopqrstuvwxyz") * (1 + i % 3)
+        rows.append((i, " ".join(text[draw.randrange(12):150 - draw.randrange(12)])))
+    return rows + [(None, rows[0][1])]
+
+
+@pytest.mark.parametrize("rows", [_texts(), _form_letters()])
+def test_near_duplicate_groups(documents, rows):
     sets = {i: {tuple(w[k:k + 4]) for k in range(max(1, len(w) - 3))} if (w := (t or "").split())
             else set() for i, t in rows if i is not None}
     group = {i: i for i in sets}
@@ -83,6 +96,15 @@ def test_near_duplicate_groups(documents):
     assert near_duplicates.link_near_duplicates(documents((1, "a")).limit(0)).isEmpty()
 
 
+def test_a_common_shingle_makes_no_neighbourhood(spark):
+    common = 10_000
+    alone = [(i, [i, i + 1000, common], 3, 2) for i in range(300)]
+    pairs = [(i, [i // 2 + 2000, i // 2 + 3000, common], 3, 2) for i in range(300, 400)]
+    docs = spark.createDataFrame(alone + pairs, "doc_id long, shingles array<long>, upto int, matches int")
+    near = near_duplicates.neighbourhoods(docs).groupBy("near").agg(F.sort_array(F.collect_list("doc_id")).alias("ids"))
+    assert sorted(r.ids for r in near.collect()) == [[i, i + 1] for i in range(300, 400, 2)]
+
+
 def test_benchmark_passages(spark, documents):
     item = " ".join(f"w{k}" for k in range(40))
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short"), (None, item)],

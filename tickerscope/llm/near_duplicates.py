@@ -10,8 +10,9 @@ any fixed order of shingles. Three filters follow from this, none of which loses
 3. The rest order shared shingles from rare to common. A document whose prefix holds common
    ones lengthens it and asks for as many more matches before a pair is compared.
 
-Documents that share prefix shingles form neighbourhoods, which are compared in blocks of
-bounded size; a task reports only the links that join its documents into groups.
+Documents whose prefixes meet too few others' are done. The rest form neighbourhoods by the
+rarest of their prefix shingles, which are compared in blocks of bounded size; a task reports
+only the links that join its documents into groups.
 """
 
 from __future__ import annotations
@@ -189,14 +190,33 @@ def block_links(block: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def neighbourhoods(documents: DataFrame) -> DataFrame:
+    """Documents that can have a similar one, with ``near``, the same for similar ones.
+
+    Two similar documents have as many prefix shingles in common as the less demanding one
+    asks for. So a document is left out if fewer of its prefix shingles lie in other
+    prefixes. Without the last ones, which are there for the further matches, two similar
+    documents still have one in common: only these, the rarest, tie a neighbourhood.
+    """
+    starts = documents.select("doc_id", "matches", "upto", F.posexplode(
+        F.slice("shingles", 1, F.col("upto"))).alias("place", "key"))
+    met = starts.groupBy("key").agg(F.count("*").alias("docs"), F.min("matches").alias("least"))
+    able = keep(starts.join(met.where("docs > 1"), "key").groupBy("doc_id", "matches")
+                .agg(F.count("*").alias("found"), F.min("least").alias("least"))
+                .where("found >= least(matches, least)").select("doc_id"), "able")
+    ties = starts.where("place <= upto - matches").join(able, "doc_id", "left_semi")
+    first = ties.groupBy("key").agg(F.min("doc_id").alias("b"))
+    near = components(ties.join(first, "key").select(F.col("doc_id").alias("a"), "b"))
+    # A root has no link of its own.
+    return (documents.join(able, "doc_id", "left_semi")
+            .join(near, F.col("doc_id") == F.col("vertex"), "left")
+            .withColumn("near", F.coalesce("component", "doc_id")).drop("vertex", "component"))
+
+
 def _similar_links(documents: DataFrame, percent: int, block: int) -> DataFrame:
     """Links between documents given with shared shingles and prefixes."""
-    starts = documents.select("doc_id", F.explode(F.slice("shingles", 1, F.col("upto"))).alias("key"))
-    first = starts.groupBy("key").agg(F.min("doc_id").alias("b"))
-    near = components(starts.join(first, "key").select(F.col("doc_id").alias("a"), "b"))
-    placed = documents.join(near, F.col("doc_id") == F.col("vertex"), "left").withColumn(
-        "near", F.coalesce("component", "doc_id")).drop("vertex", "component")
-    # A root has no link of its own; neighbourhoods of one document have nothing to compare.
+    placed = neighbourhoods(documents)
+    # Neighbourhoods of one document have nothing to compare.
     sizes = keep(placed.groupBy("near").agg(F.count("*").alias("docs"),
                                             F.sum(F.size("shingles")).alias("shingles_held"))
                  .where("docs > 1").withColumn("parts", F.ceil(F.greatest(
