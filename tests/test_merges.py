@@ -143,6 +143,23 @@ def test_feed_labels_keep_one_row_per_bar(spark):
     labelled.unpersist()
 
 
+def test_feed_labels_of_a_delivery_repeated_often(spark):
+    # A made-up feed: one bar delivered 25 times and corrected ones, in an order that changes.
+    raw = spark.sql("""
+        select ' abc' symbol, date'2026-01-05' bar_date, 1d open, 1d high, 1d low, 1d close, 5L volume,
+               timestamp'2026-01-05 22:00:00' received_at, 'eod' feed from range(25)
+        union all
+        select 'ABC', date'2026-01-06', 1d, 1d, 1d, 2d + id div 12, 5L,
+               timestamp'2026-01-06 22:00:00' + make_interval(0, 0, 0, id div 12), 'eod' from range(24)
+        """).orderBy(F.rand())
+    for at_once in (1, 10, 100):
+        labelled = B.label_feed(raw, "2026-12-31", at_once)
+        found = {(r.symbol, r.close, r.reason): r["count"]
+                 for r in labelled.groupBy("symbol", "close", "reason").count().collect()}
+        assert found == {("ABC", 1.0, None): 1, ("ABC", 1.0, "repeat"): 24, ("ABC", 2.0, "superseded"): 12,
+                         ("ABC", 3.0, None): 1, ("ABC", 3.0, "repeat"): 11}
+
+
 def test_news_stream_with_bounded_dedupe_state(spark, sf0001):
     raw = read_table(spark, sf0001, "news_payloads")
     land = os.path.join(_scratch(), "landing")

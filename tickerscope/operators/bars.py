@@ -45,54 +45,54 @@ def _versions(raw: DataFrame) -> DataFrame:
     per-column aggregates let the scan read only the columns a query uses. Versions of
     a bar are then ordered by ``received_at`` (and the close, for a stable pick) and
     hash-partitioned on ``symbol`` (one row per trading day and version), so later
-    per-symbol windows reuse that exchange. ``_raw_symbol`` keeps the symbol as
-    delivered, and ``_first_row`` the smallest ``_row`` id of the copies when the
-    input carries one.
+    per-symbol windows reuse that exchange.
     """
     by_bar = Window.partitionBy("symbol", "bar_date")
     newest_first = by_bar.orderBy(F.col("received_at").desc(),
                                   F.col("close").desc_nulls_last())
     keys = ["symbol", "bar_date", "received_at"]
     values = [c for c in BAR_COLUMNS if c not in keys]
-    extra = [F.min("_row").alias("_first_row")] if "_row" in raw.columns else []
-    distinct = raw.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values], *extra,
+    distinct = raw.groupBy(*keys).agg(*[F.max(c).alias(c) for c in values],
                                       F.count(F.lit(1)).alias("_copies"))
-    return (distinct.withColumn("_raw_symbol", F.col("symbol"))
-            .withColumn("symbol", normalize_symbol("symbol"))
+    return (distinct.withColumn("symbol", normalize_symbol("symbol"))
             .repartition("symbol")
             .withColumn("_version", F.row_number().over(newest_first))
             .withColumn("_latest_at", F.max("received_at").over(by_bar)))
 
 
-def label_feed(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _each_copy(deliveries: DataFrame, at_once: int) -> DataFrame:
+    """One row per copy of each delivery, numbered from 0 in ``_copy``.
+
+    A delivery with more than ``at_once`` copies is split into parts of that size, which
+    spread over the cluster before they are written out.
+    """
+    few = deliveries.where(F.col("_copies") <= at_once).withColumn("_start", F.lit(0).cast("long"))
+    parts = F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(at_once).cast("long"))
+    many = (deliveries.where(F.col("_copies") > at_once).withColumn("_start", F.explode(parts))
+            .repartition("symbol", "bar_date", "received_at", "_start"))
+    last = F.least(F.col("_copies"), F.col("_start") + at_once) - 1
+    return few.union(many).withColumn("_copy", F.explode(F.sequence(F.col("_start"), last)))
+
+
+def label_feed(raw: DataFrame, as_of=DEFAULT_AS_OF, at_once: int = 1_000_000) -> DataFrame:
     """Every raw row with ``reason``: NULL for the kept row of its bar, else why it is unused.
 
     Reasons, first match wins: 'future' (bar_date after as_of), 'superseded' (a later
     version of the bar exists), 'bad_close' (latest version with an unusable close),
-    'repeat' (a copy of the kept row beyond the first). Deliveries are labelled once,
-    on their collapsed form, and the labels are joined back to the raw rows, which
-    stay spread over the cluster (adaptive skew-join splitting handles a delivery
-    repeated very many times); of the copies of the kept delivery the one with the
-    smallest row id is kept. The output has the input's row count; the symbol is
+    'repeat' (a copy of the kept row beyond the first). The feed is read once: copies are
+    collapsed to one delivery with their count, labelled, and written out again, in
+    parts of ``at_once`` copies. The output has the input's row count; the symbol is
     normalised and the other columns are copied.
     """
-    rows = raw.select(*BAR_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
-    v = _versions(rows)
     reason = (F.when(F.col("bar_date") > _date(as_of), F.lit("future"))
               .when(F.col("received_at") < F.col("_latest_at"), F.lit("superseded"))
               .when(F.max(F.when(F.col("_version") == 1, bad_close(F.col("close"))))
                     .over(Window.partitionBy("symbol", "bar_date")), F.lit("bad_close"))
               .when(F.col("_version") > 1, F.lit("repeat")))
-    labels = v.select(F.col("_raw_symbol"), F.col("bar_date").alias("_bar_date"),
-                      F.col("received_at").alias("_received_at"), "_first_row",
-                      F.col("symbol").alias("_symbol"), reason.alias("_reason"))
-    joined = rows.join(labels, (rows["symbol"] == labels["_raw_symbol"])
-                       & (rows["bar_date"] == labels["_bar_date"])
-                       & (rows["received_at"] == labels["_received_at"]))
-    final = F.when(F.col("_reason").isNull() & (F.col("_row") != F.col("_first_row")),
-                   F.lit("repeat")).otherwise(F.col("_reason"))
-    return joined.select(F.col("_symbol").alias("symbol"),
-                         *[c for c in BAR_COLUMNS if c != "symbol"], final.alias("reason"))
+    deliveries = _versions(raw).select(*BAR_COLUMNS, "_copies", reason.alias("_reason"))
+    further = F.when(F.col("_copy") > 0, F.lit("repeat"))
+    return _each_copy(deliveries, at_once).select(
+        *BAR_COLUMNS, F.coalesce("_reason", further).alias("reason"))
 
 
 def clean_bars(raw: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
