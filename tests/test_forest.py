@@ -62,3 +62,29 @@ def test_same_output_whatever_the_partitioning(spark):
     for r in one.values():
         assert abs(r["p_buy"] + r["p_sell"] + r["p_hold"] - 1) < 1e-9
         assert r["test_rows"] == 12 and r["train_rows"] == 48
+
+
+def test_growing_sorts_rows_once(monkeypatch):
+    """A level moves the rows of split nodes in order, so only the nodes' own draws are sorted there."""
+    sort, sizes = np.argsort, []
+
+    def counted(a, *args, **kwargs):
+        sizes.append(np.size(a))
+        return sort(a, *args, **kwargs)
+
+    X = _data()
+    y = np.random.default_rng(5).integers(-1, 2, len(X))
+    monkeypatch.setattr(np, "argsort", counted)
+    trees = rf.fit_forest(X, y, 42, "AAA", 20)
+    nodes = sum(len(t.feature) for t in trees)
+    assert sum(sizes) <= X.size + (X.shape[1] + 1) * nodes
+
+
+def test_a_seed_keeps_its_forest():
+    """Stored signals can be had again: the same rows and seed give these trees."""
+    X = _data().round(1)
+    y = np.random.default_rng(5).integers(-1, 2, len(X))
+    trees = rf.fit_forest(X, y, 42, "AAA", 20)
+    assert sum(len(t.feature) for t in trees) == 3920
+    assert np.isclose(sum(t.threshold.sum() for t in trees), -33.4)
+    assert np.allclose(rf.forest_proba(trees, _data(4, 1))[:, 2], [0.4, 0.15, 0.15, 0.5])
