@@ -1,11 +1,11 @@
 """Price charts: closes over a trailing period at daily, weekly or monthly bars with
 full 20- and 50-bar moving averages, for one setting or for every chart request.
 
-Requests often repeat the same chart (same symbol, period, interval and day), and
-one symbol can draw a large share of them. Series are therefore computed once per
-distinct chart key; the per-key window holds at most the period's bars. Requests are dealt
-into slots by their id, and each chart goes to the slots that ask for it, so the answers of a
-popular chart are written by many tasks.
+Charts of one symbol overlap: they differ in where they start and end, not in the bars and
+averages between. The series of a symbol and interval is therefore computed once, with what
+tells for each bar whether a chart shows it, and every request cuts its chart out of it.
+Requests are dealt into slots by their id, as many as a series has requests for, so the
+answers for a popular symbol are written by many tasks.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerscope import DEFAULT_AS_OF
-from tickerscope.functions.periods import (bucket_start_col, check_interval, period_months,
+from tickerscope.functions.periods import (INTERVALS, bucket_start_col, check_interval, period_months,
                                            period_months_col)
 from tickerscope.operators.bars import lookback
 
-CHART_KEY = ["symbol", "period", "bar_interval", "as_of"]
-# Tasks over which the requests for one chart are spread at most.
-REQUEST_SLOTS = 64
+# Requests answered from one copy of a series.
+REQUESTS_PER_SLOT = 64
 
 
 def _with_averages(series: DataFrame, keys: list[str]) -> DataFrame:
@@ -55,36 +54,55 @@ def price_chart(bars: DataFrame, period: str = "2y", interval: str = "1d",
                                                      "ma50")
 
 
+def _dated_series(bars: DataFrame) -> DataFrame:
+    """Per symbol and interval, what a chart that ends at a bar shows for that bar's bucket.
+
+    ``until`` is the next bar of the bucket, from which on that one is shown instead. An average
+    over n buckets comes with the last bar of the first of them (``since20``, ``since50``): a chart
+    that starts before it holds all n.
+    """
+    key = ["symbol", "bar_interval"]
+    by_date = Window.partitionBy(*key).orderBy("bar_date")
+    by_bucket = Window.partitionBy(*key).orderBy("_no")
+    following = F.lead(F.struct("_bucket", "bar_date")).over(by_date)
+    rows = (bars.select("symbol", "bar_date", "close", F.explode(F.lit(list(INTERVALS))).alias("bar_interval"))
+            .withColumn("_bucket", bucket_start_col(F.col("bar_date"), F.col("bar_interval")))
+            .withColumn("_next", following)
+            .withColumn("until", F.when(F.col("_next._bucket") == F.col("_bucket"), F.col("_next.bar_date")))
+            .withColumn("_no", F.dense_rank().over(Window.partitionBy(*key).orderBy("_bucket"))))
+    last_close = F.when(F.col("until").isNull(), F.col("close"))
+    for n in (20, 50):
+        earlier = F.sum(last_close).over(by_bucket.rangeBetween(-(n - 1), -1))
+        rows = (rows.withColumn(f"ma{n}", (earlier + F.col("close")) / n)
+                .withColumn(f"since{n}", F.max("bar_date").over(by_bucket.rangeBetween(-(n - 1), -(n - 1)))))
+    return rows.select(*key, "bar_date", "close", "until", "ma20", "since20", "ma50", "since50")
+
+
 def chart_requests(valid: DataFrame, bars: DataFrame) -> DataFrame:
     """price_chart rows for every valid chart request, as of its UTC request date.
 
     ``valid`` holds validated requests (status 'ok'); ``bars`` curated bars of all dates.
     """
+    key = ["symbol", "bar_interval"]
+    as_of = F.to_date("requested_at")
     req = (valid.where((F.col("status") == "ok") & (F.col("action") == "chart"))
-           .withColumn("as_of", F.to_date("requested_at"))
-           .select("request_id", *CHART_KEY,
-                   F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_SLOTS)).alias("_slot")))
-    keys = req.select(*CHART_KEY).distinct().withColumn(
-        "_months", period_months_col(F.col("period")))
-    # Range join binned by calendar month: each key lists the months its window
-    # touches and meets the bars of those months on an equi-join, so a key never
-    # pairs with bars outside its window's months.
-    keys = keys.withColumn("_month", F.explode(F.sequence(
-        F.trunc(F.add_months(F.col("as_of"), -F.col("_months")), "month"),
-        F.trunc(F.col("as_of"), "month"), F.expr("INTERVAL 1 MONTH"))))
-    monthly = bars.select("symbol", "bar_date", "close",
-                          F.trunc("bar_date", "month").alias("_month"))
-    window_bars = keys.join(monthly, ["symbol", "_month"]).where(
-        (F.col("bar_date") <= F.col("as_of"))
-        & (F.col("bar_date") > F.add_months(F.col("as_of"), -F.col("_months"))))
-    # One exchange on the chart key serves the bucket aggregate, the moving-average window,
-    # the packing of each chart into one row and the join with the slots that ask for it.
-    bucketed = _buckets(window_bars.repartition(*CHART_KEY), CHART_KEY, F.col("bar_interval"))
-    series = _with_averages(bucketed, CHART_KEY)
-    packed = series.groupBy(*CHART_KEY).agg(
-        F.collect_list(F.struct("bar_date", "close", "ma20", "ma50")).alias("_bars"))
-    slots = packed.join(req.select(*CHART_KEY, "_slot").distinct(), CHART_KEY)
-    return req.join(slots, [*CHART_KEY, "_slot"]).select("request_id", "symbol", F.inline("_bars"))
+           .select("request_id", *key, as_of.alias("_end"),
+                   F.add_months(as_of, -period_months_col(F.col("period"))).alias("_start")))
+    slots = req.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / REQUESTS_PER_SLOT).alias("_slots"))
+    dealt = (req.join(slots, key)
+             .withColumn("_slot", F.pmod(F.xxhash64("request_id"), F.col("_slots"))).drop("_slots"))
+    shown = ["bar_date", "close", "until", "ma20", "since20", "ma50", "since50"]
+    series = (_dated_series(bars).groupBy(*key).agg(F.collect_list(F.struct(*shown)).alias("_bars"))
+              .join(slots, key)
+              .select(*key, "_bars", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slots") - 1)).alias("_slot")))
+    # Only requests and series are shuffled; the rows of a chart are made where they are returned.
+    rows = (dealt.join(series, [*key, "_slot"])
+            .select("request_id", *key, "_start", "_end", F.inline("_bars"))
+            .where((F.col("bar_date") > F.col("_start")) & (F.col("bar_date") <= F.col("_end"))
+                   & (F.col("until").isNull() | (F.col("until") > F.col("_end")))))
+    return rows.select(
+        "request_id", "symbol", bucket_start_col(F.col("bar_date"), F.col("bar_interval")).alias("bar_date"),
+        "close", *[F.when(F.col(f"since{n}") > F.col("_start"), F.col(f"ma{n}")).alias(f"ma{n}") for n in (20, 50)])
 
 
 # ---- expected-result SQL (DuckDB) over the raw tables ---------------------------------------
