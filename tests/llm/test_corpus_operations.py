@@ -159,6 +159,21 @@ def test_vector_search_is_exact(spark):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+@pytest.mark.parametrize("longest", [3, 2**40])
+def test_queries_go_down_a_tree_together(longest):
+    """Equal scores, repeated ids, and products beyond the whole numbers that floats hold."""
+    draw = np.random.default_rng(4)
+    vectors, ids = draw.integers(-3, 4, (900, 4)), draw.integers(0, 700, 900)
+    vectors[5] = longest
+    vectors[6] = longest - 1
+    asked = np.arange(0, 900, 3)
+    rows, queries = vector_search._as_floats(vectors, vectors[asked])
+    got = vector_search.MTree(ids, rows).search(ids[asked], queries, 5)
+    expected = Counter((int(ids[q]), int(i), -int(least)) for q in asked for least, i in sorted(
+        (-int(score), int(i)) for score, i in zip(vectors @ vectors[q], ids) if i != ids[q])[:5])
+    assert Counter(got.itertuples(index=False, name=None)) == expected
+
+
 def test_mix_meets_targets_and_caps(spark):
     rows = [(i, "w " * (i % 7), "abc"[i % 3] if i % 20 else None) for i in range(300)]
     rows += [(1000, "w " * 3, "ab"), (1001, None, "ab")]
