@@ -92,13 +92,17 @@ def payload_news_digest(tracked: DataFrame, responses: DataFrame, as_of=DEFAULT_
 
 
 def article_catalog(articles: DataFrame) -> DataFrame:
-    """One row per article_id: text of its first row, first sighting, fetch count, symbols."""
-    first = F.min(F.struct("fetched_at", "fetch_id", "position", "title", "description", "url",
-                           "source_name", "published_at"))
-    return (articles.groupBy("article_id")
-            .agg(first.alias("f"),
-                 F.count_distinct("fetch_id").alias("fetches"),
-                 F.array_sort(F.collect_set(normalize_symbol("symbol"))).alias("symbols"))
+    """One row per article_id: text of its first row, first sighting, fetch count, symbols.
+
+    Distinct fetches are found in rows that hold only ids, so texts are shuffled once.
+    """
+    first = F.struct("fetched_at", "fetch_id", "position", "title", "description", "url",
+                     "source_name", "published_at")
+    rows = articles.select("article_id", first.alias("f"), normalize_symbol("symbol").alias("symbol"))
+    fetches = articles.select("article_id", F.col("fetch_id").alias("fetch")).distinct()
+    return (rows.unionByName(fetches, allowMissingColumns=True).groupBy("article_id")
+            .agg(F.min("f").alias("f"), F.count("fetch").alias("fetches"),
+                 F.array_sort(F.collect_set("symbol")).alias("symbols"))
             .select("article_id", "f.title", "f.description", "f.url", "f.source_name",
                     "f.published_at", F.col("f.fetched_at").alias("first_fetched_at"),
                     "fetches", "symbols"))
